@@ -387,7 +387,7 @@ QUALIFY position <= 10 ORDER BY position
 
 def _sql_top(report_sql: str, n: int, order: str, columns: str) -> str:
     """Numbered top ``n`` rows of a report statement built by :func:`_over_fact`."""
-    body = report_sql.split("\n", 1)[1].rsplit("ORDER BY", 1)[0]
+    body = report_sql[len(_over_fact("")):].rsplit("ORDER BY", 1)[0]
     return _over_fact(
         f"SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position, {columns} FROM report "
         f"QUALIFY position <= {n} ORDER BY position",

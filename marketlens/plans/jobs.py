@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import cleaning as C
 from marketlens.operators import fact as Fa
+from marketlens.operators import ranking as K
 from marketlens.operators import reports as R
 from marketlens.sources.tables import load_tables
 
@@ -202,10 +203,36 @@ def approx_unique_customers_monthly(spark: SparkSession, root: str) -> DataFrame
     return R.approx_unique_customers_monthly(fact(spark, root))
 
 
+# ---------------------------------------------------------------- ranking
+
+def _abc(spark: SparkSession, root: str) -> DataFrame:
+    return K.abc_classification(R.product_revenue(fact(spark, root)))
+
+
+def revenue_dense_rank(spark: SparkSession, root: str) -> DataFrame:
+    return _abc(spark, root).select("product_id", "revenue", "rank")
+
+
+def revenue_percent_rank(spark: SparkSession, root: str) -> DataFrame:
+    return _abc(spark, root).select("product_id", "revenue", "pct_rank")
+
+
+def revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    return _abc(spark, root).select("product_id", "revenue", "revenue_pct")
+
+
+def abc_classification(spark: SparkSession, root: str) -> DataFrame:
+    return _abc(spark, root)
+
+
+def abc_summary(spark: SparkSession, root: str) -> DataFrame:
+    return K.abc_summary(_abc(spark, root))
+
+
 def missing_values(spark: SparkSession, root: str) -> DataFrame:
     from marketlens.operators.profiling import missing_values as profile
 
     return profile(load_tables(spark, root))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "C", "Fa", "R"}]
+__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "C", "Fa", "K", "R"}]
