@@ -9,11 +9,16 @@ summary of what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.operators import cleaning as C
 from marketlens.operators import fact as Fa
+from marketlens.operators import clustering as KM
+from marketlens.operators import features as FE
+from marketlens.operators import profiling as P
 from marketlens.operators import ranking as K
+from marketlens.operators import segments as S
+from marketlens.plans import pipeline as PL
+from marketlens.plans.workspace import job_dir
 from marketlens.operators import reports as R
 from marketlens.sources.tables import load_tables
 
@@ -23,7 +28,12 @@ FACT_TABLES = (
 
 
 def tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
-    return load_tables(spark, root, names=names)
+    """The named raw tables with their declared schemas.
+
+    Single-report jobs skip the header check (it costs one footer read per
+    table); the loading, cleaning and full-run jobs perform it.
+    """
+    return load_tables(spark, root, names=names, check=False)
 
 
 def fact(spark: SparkSession, root: str) -> DataFrame:
@@ -229,10 +239,165 @@ def abc_summary(spark: SparkSession, root: str) -> DataFrame:
     return K.abc_summary(_abc(spark, root))
 
 
+# ---------------------------------------------------------------- profiling and loading
+
+def load_tables_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Read and check all nine raw tables; one row per table with rows and declared columns."""
+    from marketlens.sources.tables import load_table_summary
+
+    return load_table_summary(spark, root)
+
+
+def table_overview(spark: SparkSession, root: str) -> DataFrame:
+    return P.table_overview(load_tables(spark, root))
+
+
 def missing_values(spark: SparkSession, root: str) -> DataFrame:
-    from marketlens.operators.profiling import missing_values as profile
+    return P.missing_values(load_tables(spark, root))
+
+
+def row_audit(spark: SparkSession, root: str) -> DataFrame:
+    return P.row_audit(tables(spark, root, *FACT_TABLES))
+
+
+# ---------------------------------------------------------------- features
+
+def _features(spark: SparkSession, root: str) -> DataFrame:
+    return FE.product_features(fact(spark, root))
+
+
+def product_features(spark: SparkSession, root: str) -> DataFrame:
+    return _features(spark, root)
+
+
+def log_features(spark: SparkSession, root: str) -> DataFrame:
+    return FE.log_features(_features(spark, root))
+
+
+def assemble_features(spark: SparkSession, root: str) -> DataFrame:
+    return FE.assemble_features(FE.with_log_features(_features(spark, root)))
+
+
+def standardize_features(spark: SparkSession, root: str) -> DataFrame:
+    return FE.standardized_features(fact(spark, root))
+
+
+def feature_summary(spark: SparkSession, root: str) -> DataFrame:
+    return FE.feature_summary(_features(spark, root))
+
+
+# ---------------------------------------------------------------- fixed-centre clustering
+
+def _fixed_assignment(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Product features, standardized points with clusters, and the five fixed centres."""
+    features = _features(spark, root)
+    points = FE.standardize(FE.assemble_features(FE.with_log_features(features)))
+    centres = KM.centres_from_points(points, 5)
+    return features, KM.assign_nearest(points, centres), centres
+
+
+def _clustered(spark: SparkSession, root: str) -> DataFrame:
+    features, assigned, _ = _fixed_assignment(spark, root)
+    return features.join(assigned.select("product_id", "cluster"), "product_id", "inner")
+
+
+def nearest_centre_assign(spark: SparkSession, root: str) -> DataFrame:
+    return _fixed_assignment(spark, root)[1].select("product_id", "cluster")
+
+
+def silhouette(spark: SparkSession, root: str) -> DataFrame:
+    return KM.silhouette(_fixed_assignment(spark, root)[1])
+
+
+def wssse(spark: SparkSession, root: str) -> DataFrame:
+    _, assigned, centres = _fixed_assignment(spark, root)
+    return KM.wssse(assigned, centres)
+
+
+def cluster_summary(spark: SparkSession, root: str) -> DataFrame:
+    return S.cluster_summary(_clustered(spark, root))
+
+
+def label_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return KM.label_clusters(_clustered(spark, root))
+
+
+def cluster_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return S.cluster_distribution(KM.label_clusters(_clustered(spark, root)))
+
+
+def cluster_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    return S.cluster_box_stats(_clustered(spark, root))
+
+
+def approx_cluster_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    return S.approx_cluster_box_stats(_clustered(spark, root))
+
+
+def top_categories_per_cluster(spark: SparkSession, root: str) -> DataFrame:
+    return S.top_categories_per_cluster(_clustered(spark, root))
+
+
+def scatter_sample(spark: SparkSession, root: str) -> DataFrame:
+    return S.scatter_sample(FE.log_features(_features(spark, root)))
+
+
+# ---------------------------------------------------------------- fitted clustering
+
+def kmeans_fit(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Fit K-Means with ``k`` clusters; one row per non-empty cluster with its size and centre."""
+    points = FE.standardized_features(fact(spark, root))
+    prepared = KM.arranged(points).persist()
+    try:
+        model = KM.fit_kmeans(prepared, k)
+        rows = [tuple(r) for r in KM.kmeans_clusters(prepared, model).collect()]
+    finally:
+        prepared.unpersist()
+    return spark.createDataFrame(rows, "cluster int, size bigint, centre array<double>")
+
+
+def select_k(spark: SparkSession, root: str) -> DataFrame:
+    points = FE.standardized_features(fact(spark, root))
+    scores, _, prepared = KM.select_k(points)
+    prepared.unpersist()
+    return scores
+
+
+def segment_products(spark: SparkSession, root: str) -> DataFrame:
+    out = job_dir(spark, root, "segment_products")
+    segments, _ = PL.segment_products(spark, fact(spark, root), out)
+    return segments
+
+
+# ---------------------------------------------------------------- reconciliation, exports, full run
+
+def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return PL.checked_reconciliation(spark, fact(spark, root))
+
+
+def export_reports(spark: SparkSession, root: str) -> DataFrame:
+    f = fact(spark, root)
+    out = job_dir(spark, root, "export_reports")
+    return PL.export_reports(spark, {name: build(f) for name, build in PL.REPORTS.items()}, out)
+
+
+def export_abc(spark: SparkSession, root: str) -> DataFrame:
+    return PL.export_abc(spark, _abc(spark, root), job_dir(spark, root, "export_abc"))
+
+
+def export_fact(spark: SparkSession, root: str) -> DataFrame:
+    return PL.export_fact(spark, fact(spark, root), job_dir(spark, root, "export_fact"))
+
+
+def export_product_clusters(spark: SparkSession, root: str) -> DataFrame:
+    out = job_dir(spark, root, "export_product_clusters")
+    segments, _ = PL.segment_products(spark, fact(spark, root), out)
+    return spark.createDataFrame([("product_clusters", segments.count())], "output string, row_count bigint")
+
 
-    return profile(load_tables(spark, root))
+def clean_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return PL.clean_dataset(spark, root, job_dir(spark, root, "clean_dataset"))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "C", "Fa", "K", "R"}]
+def full_report_run(spark: SparkSession, root: str) -> DataFrame:
+    return PL.full_report_run(spark, root, job_dir(spark, root, "full_report_run"))
