@@ -19,6 +19,7 @@ from marketlens.operators import ranking as K
 from marketlens.operators import segments as S
 from marketlens.plans import pipeline as PL
 from marketlens.plans.workspace import job_dir
+from marketlens.streaming import orders_stream as OS
 from marketlens.operators import reports as R
 from marketlens.sources.tables import load_tables
 
@@ -401,3 +402,29 @@ def clean_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 def full_report_run(spark: SparkSession, root: str) -> DataFrame:
     return PL.full_report_run(spark, root, job_dir(spark, root, "full_report_run"))
+
+
+# ---------------------------------------------------------------- streaming
+
+STATIC_TABLES = ("order_payments", "customers", "products", "category_translation", "sellers")
+
+
+def streaming_clean_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the order files under ``root`` into the keyed orders table and return it."""
+    return OS.run_clean_orders(spark, root, job_dir(spark, root, "streaming_clean_orders"))
+
+
+def streaming_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Stream order and item files under ``root`` and return the current monthly revenue report."""
+    static = tables(spark, root, *STATIC_TABLES)
+    return OS.run_report_stream(
+        spark, root, static, OS.MONTHLY_REVENUE, job_dir(spark, root, "streaming_monthly_revenue")
+    )
+
+
+def streaming_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Stream order and item files under ``root`` and return the current delivery performance report."""
+    static = tables(spark, root, *STATIC_TABLES)
+    return OS.run_report_stream(
+        spark, root, static, OS.DELIVERY_PERFORMANCE, job_dir(spark, root, "streaming_delivery_performance")
+    )
