@@ -243,3 +243,76 @@ def full_report_run(spark: SparkSession, root: str, out_dir: str, fmt: str = "pa
         raise RuntimeError(f"fact export wrote {written} rows, the fact has {fact_rows}")
     outputs.append(("fact_orders", written))
     return _summary(spark, outputs, "output string, row_count bigint")
+
+
+# ================================================================ DuckDB statements
+
+def _count_of(name: str, sql: str, col: str) -> str:
+    return f"SELECT '{name}' AS {col}, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+
+
+def _sql_statements():
+    from marketlens.operators import clustering as _KM
+    from marketlens.operators import features as _FE
+    from marketlens.operators import fact as _Fa
+    from marketlens.operators import ranking as _K
+    from marketlens.operators import reports as _R
+
+    reports = {
+        "monthly_revenue": _R.MONTHLY_REVENUE_SQL,
+        "category_revenue": _R.CATEGORY_REVENUE_SQL,
+        "seller_state_revenue": _R.SELLER_STATE_REVENUE_SQL,
+        "customer_state_revenue": _R.CUSTOMER_STATE_REVENUE_SQL,
+        "delivery_performance": _R.DELIVERY_PERFORMANCE_SQL,
+        "seller_performance": _R.SELLER_PERFORMANCE_SQL,
+        "product_analysis": _R.PRODUCT_ANALYSIS_SQL,
+    }
+    export_reports = " UNION ALL ".join(_count_of(n, s, "report") for n, s in reports.items())
+    export_abc = _count_of("abc_classification", _K.ABC_CLASSIFICATION_SQL, "output")
+    export_fact = (
+        f"SELECT 'fact_orders' AS output, CAST(count(*) AS BIGINT) AS row_count, CAST(21 AS INTEGER) AS column_count"
+        f" FROM ({_Fa.FACT_SQL})"
+    )
+    clusters = _count_of("product_clusters", _FE.PRODUCT_FEATURES_SQL, "output")
+    full = " UNION ALL ".join(
+        [_count_of(n, s, "output") for n, s in reports.items()]
+        + [export_abc, clusters, _count_of("fact_orders", _Fa.FACT_SQL, "output")]
+    )
+    cleaned = {
+        "orders": C.DEDUP_ORDERS_SQL,
+        "order_items": C.VALID_ITEMS_SQL,
+        "products": C.DEDUP_PRODUCTS_SQL,
+        "sellers": "SELECT * FROM sellers",
+        "customers": "SELECT * FROM customers",
+        "payments": C.VALID_PAYMENTS_SQL,
+        "reviews": "SELECT * FROM order_reviews",
+        "geolocation": C.DEDUP_GEOLOCATION_SQL,
+    }
+    clean = " UNION ALL ".join(_count_of(n, s, "table_name") for n, s in cleaned.items())
+    cents_sum = "sum(round({c} * 100)::HUGEINT)"
+    sources = {"fact": (_Fa.FACT_SQL, "total_item_value")}
+    sources.update({n: (reports[n], "revenue") for n in (
+        "monthly_revenue", "category_revenue", "seller_state_revenue", "customer_state_revenue",
+        "seller_performance", "product_analysis")})
+    sources["product_revenue"] = (_R.PRODUCT_REVENUE_SQL, "revenue")
+    sources["abc_summary"] = (_K.ABC_SUMMARY_SQL, "total_revenue")
+    totals = " UNION ALL ".join(
+        f"SELECT '{n}' AS source, {cents_sum.format(c=col)} AS c FROM ({s})" for n, (s, col) in sources.items()
+    )
+    reconcile = (
+        f"WITH t AS ({totals}) SELECT source, c::DOUBLE / 100.0 AS total_revenue,"
+        f" abs(coalesce(c, 0) - coalesce((SELECT c FROM t WHERE source = 'fact'), 0)) <= 0.5 AS agrees FROM t"
+    )
+    del _KM
+    return export_reports, export_abc, export_fact, clusters, full, clean, reconcile
+
+
+(
+    EXPORT_REPORTS_SQL,
+    EXPORT_ABC_SQL,
+    EXPORT_FACT_SQL,
+    EXPORT_PRODUCT_CLUSTERS_SQL,
+    FULL_REPORT_RUN_SQL,
+    CLEAN_DATASET_SQL,
+    REPORT_RECONCILIATION_SQL,
+) = _sql_statements()
