@@ -65,7 +65,7 @@ def close(a, b, rel=1e-9, abs_=1e-9) -> bool:
 def compare(spark_df, sql: str, root: str, rel: float = 1e-9) -> None:
     """Assert equal column names and equal multisets of rows (floats within ``rel``)."""
     got = spark_df.toArrow()
-    want = duck(root).sql(sql).fetch_arrow_table()
+    want = duck(root).sql(sql).to_arrow_table()
     assert list(got.column_names) == list(want.column_names), (got.column_names, want.column_names)
     g = sorted(_rows(got), key=_key)
     w = sorted(_rows(want), key=_key)
