@@ -14,7 +14,13 @@ from pyspark.sql import types as T
 
 
 def _writer(df: DataFrame):
-    return df.write.mode("overwrite").option("header", True).option("escape", '"')
+    return (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
 
 
 def write_csv(
@@ -25,8 +31,9 @@ def write_csv(
 ) -> int:
     """Write ``df`` as a headered CSV folder at ``path``, replacing it; return the rows written.
 
-    Text with quotes or line breaks is quoted; NULL is written as an empty
-    field and empty text as ``""``, so the two stay apart on reading back.
+    Text with quotes or line breaks is quoted and padding is kept; NULL is
+    written as an empty field and empty text as ``""``, so the two stay apart
+    on reading back.
     ``single_file`` coalesces to one part for small extracts only.
     """
     obs = Observation(f"rows_{abs(hash(path))}")
@@ -40,12 +47,21 @@ def write_csv(
     return int(obs.get["rows"])
 
 
+# Marks a field as missing on reading. Written files hold NULL as an unquoted
+# empty field and empty text as a quoted one; with this marker (a value no
+# field holds) the reader maps the first to NULL and the second to "".
+_READ_NULL_MARK = "\u0001\u0002NULL"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`write_csv` back with its declared types."""
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
+        .option("nullValue", _READ_NULL_MARK)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
