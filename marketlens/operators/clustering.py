@@ -144,17 +144,20 @@ def wssse(assigned: DataFrame, centres: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- fitting
 
-def arranged(points: DataFrame, partitions: int | None = None) -> DataFrame:
+def arranged(points: DataFrame, partitions: int | None = None, rows_per_partition: int = 250_000) -> DataFrame:
     """Points as ML vectors in a fixed arrangement: hashed by id, sorted within partitions.
 
     K-Means with a seed is repeatable only for a fixed arrangement of its
-    input; this pins it independently of how the input was produced.
+    input; this pins it independently of how the input was produced. The
+    partition count follows the number of points (about ``rows_per_partition``
+    each) unless given, so every iteration runs as many tasks as the data
+    needs and no more.
     """
-    spark = points.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is None:
+        partitions = max(1, -(-points.count() // rows_per_partition))
     return (
         points.select("product_id", "features", array_to_vector("features").alias("_vec"))
-        .repartition(n, "product_id")
+        .repartition(partitions, "product_id")
         .sortWithinPartitions("product_id")
     )
 
@@ -182,11 +185,15 @@ def kmeans_clusters(prepared: DataFrame, model) -> DataFrame:
 
 
 def evaluate_k(prepared: DataFrame, k: int, seed: int = 42, max_iter: int = 100) -> tuple:
-    """Fit one k and return ``(k, silhouette, wssse, model)``."""
+    """Fit one k and return ``(k, silhouette, wssse, model)``; both scores come from one job."""
     model = fit_kmeans(prepared, k, seed, max_iter)
-    assigned = fitted_assignment(prepared, model)
     spark = prepared.sparkSession
-    row = silhouette(assigned).crossJoin(wssse(assigned, model_centres(spark, model))).first()
+    centres = model_centres(spark, model)
+    assigned = fitted_assignment(prepared, model).persist()
+    try:
+        row = silhouette(assigned).crossJoin(wssse(assigned, centres)).first()
+    finally:
+        assigned.unpersist()
     return k, row["silhouette"], row["wssse"], model
 
 
@@ -195,7 +202,7 @@ def select_k(
     k_values=range(2, 9),
     seed: int = 42,
     max_iter: int = 100,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ):
     """Fit every k on one cached, arranged copy of the points; pick the best silhouette.
 

@@ -90,15 +90,19 @@ def _whiskers(values: DataFrame, quartiles: DataFrame, weight: str | None = None
     ).orderBy("cluster", "metric")
 
 
-def cluster_box_stats(clustered: DataFrame, metrics=BOX_METRICS) -> DataFrame:
+def cluster_box_stats(clustered: DataFrame, metrics=BOX_METRICS, steps_per_decade: int = 2000) -> DataFrame:
     """Exact box-plot numbers per (cluster, metric): quartiles, whiskers and outlier count.
 
     Quantile p is the linear interpolation at position (n - 1) p of the
     group's sorted values; whiskers are the furthest values within 1.5 IQR of
-    the box; outliers are the values beyond.
+    the box; outliers are the values beyond. Metrics such as mean prices are
+    not whole cents, so the value buckets are finer than for revenue ranking
+    (``steps_per_decade``), which keeps each sorted bucket small.
     """
     values = _metric_values(clustered, metrics)
-    ranked = rank_values(values, "v", by=["cluster", "metric"], ascending=True).select(
+    ranked = rank_values(
+        values, "v", steps_per_decade=steps_per_decade, by=["cluster", "metric"], ascending=True
+    ).select(
         "cluster", "metric", "v", "_n",
         (F.col("gap_rank") - 1).alias("_start"),
         (F.col("gap_rank") - 2 + F.col("_n")).alias("_end"),
@@ -174,15 +178,22 @@ def scatter_sample(logged: DataFrame, size: int = 10_000, seed: int = 42) -> Dat
     """At most ``size`` products for scatter charts, the same set for the same seed on any partitioning.
 
     Products are ordered by a seeded 64-bit hash of their id (ties by id) and
-    the first ``size`` kept, a distributed top-k; with ``size`` or fewer
-    products every one appears.
+    the first ``size`` kept; with ``size`` or fewer products every one appears.
+    The hash is uniform, so only products whose hash lies in the lowest part
+    of its range (about three times ``size`` of them) are candidates for the
+    distributed top-k; if the cut ever leaves fewer than ``size`` candidates,
+    all products compete. Only two counts reach the driver.
     """
+    columns = ["product_id", "log_revenue", "log_times_sold", "avg_price", "avg_freight", "log_weight"]
     key = F.xxhash64(F.lit(seed), F.col("product_id"))
-    return (
-        logged.orderBy(key, F.col("product_id"))
-        .limit(size)
-        .select("product_id", "log_revenue", "log_times_sold", "avg_price", "avg_freight", "log_weight")
-    )
+    n = logged.count()
+    if n <= size:
+        return logged.select(*columns)
+    cut = -(2**63) + int(min(1.0, 3.0 * size / n) * (2**64 - 1))
+    candidates = logged.filter(key <= F.lit(cut)) if cut < 2**63 - 1 else logged
+    if candidates.count() < size:
+        candidates = logged
+    return candidates.orderBy(key, F.col("product_id")).limit(size).select(*columns)
 
 
 # ================================================================ DuckDB statements

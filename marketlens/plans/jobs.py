@@ -18,7 +18,7 @@ from marketlens.operators import profiling as P
 from marketlens.operators import ranking as K
 from marketlens.operators import segments as S
 from marketlens.plans import pipeline as PL
-from marketlens.plans.workspace import job_dir
+from marketlens.plans.workspace import job_dir, materialize
 from marketlens.streaming import orders_stream as OS
 from marketlens.operators import reports as R
 from marketlens.sources.tables import load_tables
@@ -289,9 +289,14 @@ def feature_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fixed-centre clustering
 
+def _written_features(spark: SparkSession, root: str) -> DataFrame:
+    """Product features, written once: they feed standardization, centres, assignment and reports."""
+    return materialize(_features(spark, root), spark, root, "product_features")
+
+
 def _fixed_assignment(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Product features, standardized points with clusters, and the five fixed centres."""
-    features = _features(spark, root)
+    features = _written_features(spark, root)
     points = FE.standardize(FE.assemble_features(FE.with_log_features(features)))
     centres = KM.centres_from_points(points, 5)
     return features, KM.assign_nearest(points, centres), centres
@@ -340,14 +345,15 @@ def top_categories_per_cluster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scatter_sample(spark: SparkSession, root: str) -> DataFrame:
-    return S.scatter_sample(FE.log_features(_features(spark, root)))
+    return S.scatter_sample(FE.log_features(_written_features(spark, root)))
 
 
 # ---------------------------------------------------------------- fitted clustering
 
 def kmeans_fit(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """Fit K-Means with ``k`` clusters; one row per non-empty cluster with its size and centre."""
-    points = FE.standardized_features(fact(spark, root))
+    features = _written_features(spark, root)
+    points = FE.standardize(FE.assemble_features(FE.with_log_features(features)))
     prepared = KM.arranged(points).persist()
     try:
         model = KM.fit_kmeans(prepared, k)
@@ -358,7 +364,8 @@ def kmeans_fit(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
 
 
 def select_k(spark: SparkSession, root: str) -> DataFrame:
-    points = FE.standardized_features(fact(spark, root))
+    features = _written_features(spark, root)
+    points = FE.standardize(FE.assemble_features(FE.with_log_features(features)))
     scores, _, prepared = KM.select_k(points)
     prepared.unpersist()
     return scores

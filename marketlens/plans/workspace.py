@@ -29,3 +29,16 @@ def job_dir(spark: SparkSession, input_root: str, name: str) -> str:
     """A stable folder for one job over one input root, so reruns replace their own outputs."""
     tag = hashlib.sha1(input_root.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/marketlens/{tag}/{name}"
+
+
+def materialize(df, spark: SparkSession, input_root: str, name: str):
+    """Write ``df`` as Parquet under the job folder and return it read back.
+
+    Used where one intermediate feeds several branches of a plan (for
+    example the per-product features behind standardization, centres and
+    assignment): it is computed once, survives the loss of executors, and the
+    lineage of later stages starts at the written table.
+    """
+    path = job_dir(spark, input_root, f"tables/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -151,3 +151,5 @@ def test_scatter_sample_is_whole_below_cap_and_stable_above(spark):
     assert len(a) == 50 and a == b
     c = {r.product_id for r in S.scatter_sample(df, size=50, seed=43).collect()}
     assert c != a
+    brute = df.orderBy(F.xxhash64(F.lit(42), F.col("product_id")), "product_id").limit(50)
+    assert a == {r.product_id for r in brute.collect()}
