@@ -50,7 +50,7 @@ def write_csv(
 # Marks a field as missing on reading. Written files hold NULL as an unquoted
 # empty field and empty text as a quoted one; with this marker (a value no
 # field holds) the reader maps the first to NULL and the second to "".
-_READ_NULL_MARK = "\u0001\u0002NULL"
+READ_NULL_MARK = "\u0001\u0002NULL"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -59,7 +59,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
-        .option("nullValue", _READ_NULL_MARK)
+        .option("nullValue", READ_NULL_MARK)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)

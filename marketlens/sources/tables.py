@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.schemas import RAW_SCHEMAS, RAW_TABLES
+from marketlens.sources.sinks import READ_NULL_MARK
 
 
 class MissingTablesError(FileNotFoundError):
@@ -33,42 +34,40 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def _csv_reader(spark: SparkSession, schema=None):
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-    reader = reader.option("mode", "PERMISSIVE").option("nullValue", None)
+def _csv_reader(spark: SparkSession, name: str, schema=None):
+    reader = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("nullValue", READ_NULL_MARK)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    # Review texts may span lines; only that table pays for an unsplittable read.
+    reader = reader.option("multiLine", name == "order_reviews")
     return reader.schema(schema) if schema is not None else reader
 
 
-def _open(spark: SparkSession, path: str, fmt: str, schema=None) -> DataFrame:
+def _open(spark: SparkSession, name: str, path: str, fmt: str, schema=None) -> DataFrame:
     if fmt == "parquet":
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
     if fmt == "csv":
-        # Review texts may span lines; only that table pays for an unsplittable read.
-        return _csv_reader(spark, schema).csv(path)
+        return _csv_reader(spark, name, schema).csv(path)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def _open_csv(spark: SparkSession, name: str, path: str, schema=None) -> DataFrame:
-    reader = _csv_reader(spark, schema)
-    if name == "order_reviews":
-        reader = reader.option("multiLine", True)
-    return reader.csv(path)
-
-
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", check: bool = True) -> DataFrame:
     """Read one raw table with its declared schema, checking its header first."""
     schema = RAW_SCHEMAS[name]
     path = table_path(root, name, fmt)
     if check:
-        found = (_open_csv(spark, name, path) if fmt == "csv" else _open(spark, path, fmt)).columns
+        found = _open(spark, name, path, fmt).columns
         if list(found) != schema.fieldNames():
             raise SchemaMismatchError(
                 f"table {name} at {path} has columns {list(found)}, expected {schema.fieldNames()}"
             )
-    if fmt == "csv":
-        return _open_csv(spark, name, path, schema)
-    return _open(spark, path, fmt, schema)
+    return _open(spark, name, path, fmt, schema)
 
 
 def load_tables(

@@ -112,3 +112,31 @@ def test_streaming_orders_upsert_is_order_independent(spark, data_dir):
     OS.run_clean_orders(spark, f"{target}/in", state)
     _move_in(target, "shop_orders", 1)
     compare(OS.run_clean_orders(spark, f"{target}/in", state), C.CLEAN_ORDERS_SQL, root)
+
+
+def test_csv_inputs_give_the_same_fact(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    csv_root = tempfile.mkdtemp(prefix="csv-input-")
+    raw = load_tables(spark, root)
+    for name, df in raw.items():
+        write_csv(df, f"{csv_root}/{name}.csv")
+    from_csv = load_tables(spark, csv_root, fmt="csv")
+    assert sorted(Fa.order_fact(from_csv).collect(), key=str) == sorted(Fa.order_fact(raw).collect(), key=str)
+    assert from_csv["customers"].filter(F.col("customer_zip_code_prefix").startswith("0")).count() > 0
+    for name in ("shop_orders", "order_reviews"):
+        assert sorted(from_csv[name].collect(), key=str) == sorted(raw[name].collect(), key=str)
+
+
+def test_full_run_writes_ten_outputs_and_reruns_cleanly(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    out = tempfile.mkdtemp(prefix="full-run-")
+    first = {r.output: r.row_count for r in PL.full_report_run(spark, root, out).collect()}
+    assert set(first) == {"monthly_revenue", "category_revenue", "seller_state_revenue", "customer_state_revenue",
+                          "delivery_performance", "seller_performance", "product_analysis", "abc_classification",
+                          "product_clusters", "fact_orders"}
+    fact = Fa.order_fact(load_tables(spark, root))
+    assert first["fact_orders"] == fact.count()
+    second = {r.output: r.row_count for r in PL.full_report_run(spark, root, out).collect()}
+    assert second == first
+    back = spark.read.option("header", True).csv(f"{out}/bi/monthly_revenue").count()
+    assert back == first["monthly_revenue"]
