@@ -13,9 +13,10 @@ changes nothing.
   changed into a table partitioned by batch id, and :func:`current_orders`
   reads the newest row per id.
 * :func:`start_report` lands order and item rows as they arrive, no row being
-  dropped for lateness, and after every batch rebuilds a report (monthly
-  revenue or delivery performance) from everything landed so far, with
-  repeated and conflicting order rows resolved by the cleaning rule.
+  dropped for lateness, and rebuilds a report (monthly revenue or delivery
+  performance) from everything landed so far, with repeated and conflicting
+  order rows resolved by the cleaning rule: after every micro-batch of a
+  running stream, once per catch-up run.
 """
 
 from __future__ import annotations
@@ -126,6 +127,15 @@ def landed_fact(spark: SparkSession, landing_dir: str, static: dict[str, DataFra
     return Fa.order_fact({**static, "shop_orders": orders, "order_items": items})
 
 
+def rebuild_report(
+    spark: SparkSession, static: dict[str, DataFrame], report: Callable[[DataFrame], DataFrame], state_dir: str
+) -> DataFrame:
+    """Recompute ``report`` from everything landed so far and replace ``state_dir/report``."""
+    result = report(landed_fact(spark, f"{state_dir}/landing", static))
+    result.write.mode("overwrite").parquet(f"{state_dir}/report")
+    return read_report(spark, state_dir)
+
+
 def start_report(
     spark: SparkSession,
     source_dir: str,
@@ -133,13 +143,19 @@ def start_report(
     report: Callable[[DataFrame], DataFrame],
     state_dir: str,
     available_now: bool = True,
+    rebuild_every_batch: bool | None = None,
 ) -> StreamingQuery:
-    """Start a stream that lands orders and items and keeps ``report(fact)`` current in ``state_dir/report``.
+    """Start a stream that lands orders and items and keeps ``report(fact)`` in ``state_dir/report``.
 
     ``static`` holds the non-streamed tables (payments, customers, products,
-    category names, sellers).
+    category names, sellers). Landing costs only the batch's rows. A running
+    stream (``available_now=False``) rebuilds the report after every
+    micro-batch so it stays current as files arrive; a catch-up run
+    (``available_now=True``) lands every pending file first and leaves one
+    rebuild to :func:`run_report_stream`, instead of one per file.
     """
     landing = f"{state_dir}/landing"
+    rebuild = (not available_now) if rebuild_every_batch is None else rebuild_every_batch
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -148,8 +164,8 @@ def start_report(
             _write_batch(batch.filter(F.col("_kind") == "item").select("i.*"), f"{landing}/items", batch_id)
         finally:
             batch.unpersist()
-        result = report(landed_fact(spark, landing, static))
-        result.write.mode("overwrite").parquet(f"{state_dir}/report")
+        if rebuild:
+            rebuild_report(spark, static, report, state_dir)
 
     writer = (
         _tagged_union(spark, source_dir)
@@ -171,9 +187,13 @@ def run_report_stream(
     report: Callable[[DataFrame], DataFrame],
     state_dir: str,
 ) -> DataFrame:
-    """Process every file available now, then return the current report."""
+    """Land every file available now, then rebuild and return the report.
+
+    The rebuild also runs when no file is new, so a run that stopped after
+    landing and before rebuilding is completed by the next one.
+    """
     start_report(spark, source_dir, static, report, state_dir).awaitTermination()
-    return read_report(spark, state_dir)
+    return rebuild_report(spark, static, report, state_dir)
 
 
 def run_clean_orders(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
