@@ -295,11 +295,12 @@ def _written_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fixed_assignment(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Product features, standardized points with clusters, and the five fixed centres."""
+    """Product features, standardized points with clusters (written once), and the five fixed centres."""
     features = _written_features(spark, root)
     points = FE.standardize(FE.assemble_features(FE.with_log_features(features)))
-    centres = KM.centres_from_points(points, 5)
-    return features, KM.assign_nearest(points, centres), centres
+    centres = materialize(KM.centres_from_points(points, 5), spark, root, "fixed_centres")
+    assigned = materialize(KM.assign_nearest(points, centres), spark, root, "fixed_assignment")
+    return features, assigned, centres
 
 
 def _clustered(spark: SparkSession, root: str) -> DataFrame:
