@@ -47,7 +47,7 @@ def money_sum(col: Column | str) -> Column:
 
 def money_mean(col: Column | str) -> Column:
     """Mean of the non-NULL values of a money column: exact sum over count, as double."""
-    return F.sum(to_money(col)).cast("double") / F.count(to_money(col))
+    return F.try_divide(F.sum(to_money(col)).cast("double"), F.count(to_money(col)))
 
 
 def round_half_up_ratio(numerator: Column, denominator: Column, scale: int, factor: int = 100) -> Column:

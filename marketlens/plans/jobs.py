@@ -11,17 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import cleaning as C
-from marketlens.operators import fact as Fa
 from marketlens.operators import clustering as KM
+from marketlens.operators import fact as Fa
 from marketlens.operators import features as FE
 from marketlens.operators import profiling as P
 from marketlens.operators import ranking as K
+from marketlens.operators import reports as R
 from marketlens.operators import segments as S
 from marketlens.plans import pipeline as PL
 from marketlens.plans.workspace import job_dir, materialize
-from marketlens.streaming import orders_stream as OS
-from marketlens.operators import reports as R
 from marketlens.sources.tables import load_tables
+from marketlens.streaming import orders_stream as OS
 
 FACT_TABLES = (
     "shop_orders", "order_items", "order_payments", "customers", "products", "category_translation", "sellers",
@@ -38,27 +38,32 @@ def tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
 
 
 def fact(spark: SparkSession, root: str) -> DataFrame:
+    """The item-grain order fact built from the seven tables it needs."""
     return Fa.order_fact(tables(spark, root, *FACT_TABLES))
 
 
 # ---------------------------------------------------------------- cleaning
 
 def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Every order row with its five milestones parsed; bad text becomes NULL."""
     orders = tables(spark, root, "shop_orders")["shop_orders"]
     return C.parse_order_timestamps(orders).select("order_id", *C.ORDER_TIMESTAMP_COLUMNS)
 
 
 def dedup_orders(spark: SparkSession, root: str) -> DataFrame:
+    """One row per order id, the smallest of its repeated or conflicting rows."""
     return C.dedup_orders(tables(spark, root, "shop_orders")["shop_orders"])
 
 
 def delivery_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery days and delay in calendar days per deduplicated order."""
     return C.clean_orders(tables(spark, root, "shop_orders")["shop_orders"]).select(
         "order_id", "delivery_days", "delivery_delay_days"
     )
 
 
 def calendar_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase year, month, weekday (Sunday 1) and year-month per order."""
     orders = C.clean_orders(tables(spark, root, "shop_orders")["shop_orders"])
     return C.with_calendar_columns(orders).select(
         "order_id", "order_year", "order_month", "order_dayofweek", "order_yearmonth"
@@ -66,19 +71,23 @@ def calendar_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_value(spark: SparkSession, root: str) -> DataFrame:
+    """Every item row with price plus freight rounded to cents."""
     items = tables(spark, root, "order_items")["order_items"]
     return C.with_item_value(items).select("order_id", "order_item_id", "total_item_value")
 
 
 def valid_items(spark: SparkSession, root: str) -> DataFrame:
+    """Items with a positive price, parsed shipping limit and item value."""
     return C.valid_items(tables(spark, root, "order_items")["order_items"])
 
 
 def valid_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payment rows with a positive value."""
     return C.valid_payments(tables(spark, root, "order_payments")["order_payments"])
 
 
 def translate_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Products with the English name of their category (left join)."""
     t = tables(spark, root, "products", "category_translation")
     return C.translate_categories(t["products"], t["category_translation"]).select(
         "product_id", "product_category_name", "product_category_name_english"
@@ -86,6 +95,7 @@ def translate_categories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Products with 'unknown' for a missing English category and zero for missing sizes."""
     t = tables(spark, root, "products", "category_translation")
     translated = C.translate_categories(t["products"], t["category_translation"])
     return C.product_defaults(translated).select(
@@ -94,123 +104,152 @@ def product_defaults(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Volume of every product row from its three sides."""
     return C.product_volume(tables(spark, root, "products")["products"]).select("product_id", "product_volume_cm3")
 
 
 def dedup_products(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned product table, one row per product id."""
     t = tables(spark, root, "products", "category_translation")
     return C.clean_products(t["products"], t["category_translation"])
 
 
 def dedup_geolocation(spark: SparkSession, root: str) -> DataFrame:
+    """One whole geolocation row per zip prefix."""
     return C.dedup_geolocation(tables(spark, root, "geolocation")["geolocation"])
 
 
 # ---------------------------------------------------------------- joins and fact
 
 def payment_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per order: total paid, payment methods, primary type and installments."""
     return Fa.payment_rollup(tables(spark, root, "order_payments")["order_payments"])
 
 
 def join_item_products(spark: SparkSession, root: str) -> DataFrame:
+    """Valid items with their cleaned product attributes."""
     return Fa.join_item_products(tables(spark, root, "order_items", "products", "category_translation"))
 
 
 def join_item_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Valid items with their seller's zip, city and state."""
     return Fa.join_item_sellers(tables(spark, root, "order_items", "sellers"))
 
 
 def join_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated orders joined to their valid items."""
     return Fa.join_order_items(tables(spark, root, "shop_orders", "order_items"))
 
 
 def join_order_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated orders with their customer's identity and location."""
     return Fa.join_order_customers(tables(spark, root, "shop_orders", "customers"))
 
 
 def join_order_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated orders with their payment rollup (NULL without valid payments)."""
     return Fa.join_order_payments(tables(spark, root, "shop_orders", "order_payments"))
 
 
 def order_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The 42-column item-grain order fact."""
     return fact(spark, root)
 
 
 # ---------------------------------------------------------------- reports
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, items, distinct persons, mean item value and freight per purchase month."""
     return R.monthly_revenue(fact(spark, root))
 
 
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and item measures per English category."""
     return R.category_revenue(fact(spark, root))
 
 
 def seller_state_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, items, sellers and mean delivery days per seller state."""
     return R.seller_state_revenue(fact(spark, root))
 
 
 def customer_state_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, persons and mean item value per customer state."""
     return R.customer_state_revenue(fact(spark, root))
 
 
 def delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery time, delay and late rate per seller state over delivered items."""
     return R.delivery_performance(fact(spark, root))
 
 
 def seller_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, items, products, orders and means per seller."""
     return R.seller_performance(fact(spark, root))
 
 
 def product_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, units, means, weight and volume per product."""
     return R.product_analysis(fact(spark, root))
 
 
 def product_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, units and mean freight per product, the input of ABC."""
     return R.product_revenue(fact(spark, root))
 
 
 def distinct_seller_states(spark: SparkSession, root: str) -> DataFrame:
+    """The seller states present in the fact."""
     return R.distinct_seller_states(fact(spark, root))
 
 
 def item_counts_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Items per English category."""
     return R.item_counts(fact(spark, root), "product_category_name_english")
 
 
 def item_counts_by_seller_state(spark: SparkSession, root: str) -> DataFrame:
+    """Items per seller state."""
     return R.item_counts(fact(spark, root), "seller_state")
 
 
 def lookup_join(spark: SparkSession, root: str) -> DataFrame:
+    """The fact joined to its distinct seller states."""
     return R.lookup_join(fact(spark, root))
 
 
 def top_delivered_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The ten categories with the most delivered revenue."""
     return R.top_delivered_categories(fact(spark, root))
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen categories with the most revenue."""
     return R.top_categories(fact(spark, root))
 
 
 def top_seller_states(spark: SparkSession, root: str) -> DataFrame:
+    """The ten seller states with the most revenue."""
     return R.top_seller_states(fact(spark, root))
 
 
 def top_delivery_states(spark: SparkSession, root: str) -> DataFrame:
+    """The ten seller states with the most delivered items."""
     return R.top_delivery_states(fact(spark, root))
 
 
 def top_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """The 500 sellers with the most revenue."""
     return R.top_sellers(fact(spark, root))
 
 
 def top_states_with_others(spark: SparkSession, root: str) -> DataFrame:
+    """Top five seller states by revenue plus the rest, with shares."""
     return R.top_states_with_others(fact(spark, root))
 
 
 def approx_unique_customers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct persons and exact items per purchase month."""
     return R.approx_unique_customers_monthly(fact(spark, root))
 
 
@@ -221,22 +260,27 @@ def _abc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_dense_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Dense rank of every product by revenue."""
     return _abc(spark, root).select("product_id", "revenue", "rank")
 
 
 def revenue_percent_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Percent rank of every product by revenue."""
     return _abc(spark, root).select("product_id", "revenue", "pct_rank")
 
 
 def revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's share of all revenue, in percent."""
     return _abc(spark, root).select("product_id", "revenue", "revenue_pct")
 
 
 def abc_classification(spark: SparkSession, root: str) -> DataFrame:
+    """ABC class of every product by its position in the revenue ranking."""
     return _abc(spark, root)
 
 
 def abc_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Products, revenue and units per ABC class."""
     return K.abc_summary(_abc(spark, root))
 
 
@@ -250,14 +294,17 @@ def load_tables_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, columns and schema of each raw table."""
     return P.table_overview(load_tables(spark, root))
 
 
 def missing_values(spark: SparkSession, root: str) -> DataFrame:
+    """Missing-value counts and shares per column of each raw table."""
     return P.missing_values(load_tables(spark, root))
 
 
 def row_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts through cleaning and each join of the fact."""
     return P.row_audit(tables(spark, root, *FACT_TABLES))
 
 
@@ -268,22 +315,27 @@ def _features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per-product sales features for segmentation."""
     return _features(spark, root)
 
 
 def log_features(spark: SparkSession, root: str) -> DataFrame:
+    """Log transforms of the skewed product features."""
     return FE.log_features(_features(spark, root))
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
+    """The raw six-value feature array per product."""
     return FE.assemble_features(FE.with_log_features(_features(spark, root)))
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
+    """The standardized six-value feature array per product."""
     return FE.standardized_features(fact(spark, root))
 
 
 def feature_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, deviation, min and max of every product feature."""
     return FE.feature_summary(_features(spark, root))
 
 
@@ -309,43 +361,53 @@ def _clustered(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nearest_centre_assign(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's nearest of five fixed centres (the five smallest product ids)."""
     return _fixed_assignment(spark, root)[1].select("product_id", "cluster")
 
 
 def silhouette(spark: SparkSession, root: str) -> DataFrame:
+    """Mean silhouette of the fixed-centre clustering."""
     return KM.silhouette(_fixed_assignment(spark, root)[1])
 
 
 def wssse(spark: SparkSession, root: str) -> DataFrame:
+    """Within-cluster squared error of the fixed-centre clustering."""
     _, assigned, centres = _fixed_assignment(spark, root)
     return KM.wssse(assigned, centres)
 
 
 def cluster_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Products and rounded means per fixed-centre cluster."""
     return S.cluster_summary(_clustered(spark, root))
 
 
 def label_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue-ordered labels of the fixed-centre clusters, per product."""
     return KM.label_clusters(_clustered(spark, root))
 
 
 def cluster_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Products and shares per fixed-centre cluster and label."""
     return S.cluster_distribution(KM.label_clusters(_clustered(spark, root)))
 
 
 def cluster_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Exact box-plot numbers per fixed-centre cluster and metric."""
     return S.cluster_box_stats(_clustered(spark, root))
 
 
 def approx_cluster_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based box-plot numbers per fixed-centre cluster and metric."""
     return S.approx_cluster_box_stats(_clustered(spark, root))
 
 
 def top_categories_per_cluster(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest-revenue categories of each fixed-centre cluster."""
     return S.top_categories_per_cluster(_clustered(spark, root))
 
 
 def scatter_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A repeatable sample of at most 10,000 products for scatter charts."""
     return S.scatter_sample(FE.log_features(_written_features(spark, root)))
 
 
@@ -373,6 +435,7 @@ def select_k(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_products(spark: SparkSession, root: str) -> DataFrame:
+    """K-Means segments with k chosen by silhouette, labelled by revenue and written."""
     out = job_dir(spark, root, "segment_products")
     segments, _ = PL.segment_products(spark, fact(spark, root), out)
     return segments
@@ -381,34 +444,41 @@ def segment_products(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reconciliation, exports, full run
 
 def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue totals of every report against the fact; fails on a mismatch."""
     return PL.checked_reconciliation(spark, fact(spark, root))
 
 
 def export_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Write the seven reports as CSV folders."""
     f = fact(spark, root)
     out = job_dir(spark, root, "export_reports")
     return PL.export_reports(spark, {name: build(f) for name, build in PL.REPORTS.items()}, out)
 
 
 def export_abc(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ABC classification as a CSV folder."""
     return PL.export_abc(spark, _abc(spark, root), job_dir(spark, root, "export_abc"))
 
 
 def export_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Write the fact's 21 BI columns as a CSV folder."""
     return PL.export_fact(spark, fact(spark, root), job_dir(spark, root, "export_fact"))
 
 
 def export_product_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Segment products and write them as a CSV folder."""
     out = job_dir(spark, root, "export_product_clusters")
     segments, _ = PL.segment_products(spark, fact(spark, root), out)
     return spark.createDataFrame([("product_clusters", segments.count())], "output string, row_count bigint")
 
 
 def clean_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Write the eight cleaned tables and count their rows."""
     return PL.clean_dataset(spark, root, job_dir(spark, root, "clean_dataset"))
 
 
 def full_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole pipeline, writing every BI folder."""
     return PL.full_report_run(spark, root, job_dir(spark, root, "full_report_run"))
 
 
