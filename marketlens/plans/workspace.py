@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,8 +38,10 @@ def materialize(df, spark: SparkSession, input_root: str, name: str):
     Used where one intermediate feeds several branches of a plan (for
     example the per-product features behind standardization, centres and
     assignment): it is computed once, survives the loss of executors, and the
-    lineage of later stages starts at the written table.
+    lineage of later stages starts at the written table. Each call writes a
+    new folder, so a result still being read is never overwritten by a
+    later call.
     """
-    path = job_dir(spark, input_root, f"tables/{name}")
+    path = job_dir(spark, input_root, f"tables/{name}-{uuid.uuid4().hex[:16]}")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
