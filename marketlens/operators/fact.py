@@ -8,15 +8,21 @@ missing dimension gives NULLs and a repeated seller or customer row repeats
 the item, as in the source exports.
 
 Join order is chosen so the order-level side (orders, customers, payments) is
-assembled before it meets the larger item side: orders and payment rollups
-are both aggregated by ``order_id`` and stay co-partitioned, and the item side
-is shuffled once by ``order_id``. Spark picks hash, sort-merge or
-size-checked broadcast joins and splits skewed partitions (one seller holds a
-tenth of all items) at run time.
+assembled before it meets the larger item side: customers join the narrower
+order rows rather than the fact, and the order rows and payment rollups are
+both grouped by ``order_id``, so that join needs no extra shuffle. The item
+side meets products and sellers on their own keys (Spark broadcasts either
+when its measured size is small, else shuffles both sides) and then the
+order side on ``order_id``. Adaptive execution splits skewed partitions (one
+seller holds a tenth of all items, one product a few percent) at run time.
+When reports only need order columns, Catalyst drops the product and payment
+joins entirely: both sides are unique per key after cleaning.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,16 +93,25 @@ def build_fact(
     sellers: DataFrame,
     customers: DataFrame,
     rollup: DataFrame,
+    statuses: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Assemble the 42-column fact from already-cleaned parts."""
+    """Assemble the 42-column fact from already-cleaned parts.
+
+    Every order status counts by default (cancelled and undelivered orders
+    are revenue too); ``statuses`` keeps only orders whose status is one of
+    the given texts exactly. The filter sits on the order side and reaches
+    the order scan.
+    """
+    if statuses is not None:
+        orders_clean = orders_clean.filter(F.col("order_status").isin(list(statuses)))
     orders_side = order_level(orders_clean, customers, rollup)
     items_side = item_level(items_valid, products_clean, sellers)
     return items_side.join(orders_side, "order_id", "inner").select(*FACT_COLUMNS)
 
 
-def order_fact(tables: dict[str, DataFrame]) -> DataFrame:
+def order_fact(tables: dict[str, DataFrame], statuses: Sequence[str] | None = None) -> DataFrame:
     """The fact from the raw tables (``shop_orders``, ``order_items``, ``order_payments``,
-    ``customers``, ``products``, ``category_translation``, ``sellers``)."""
+    ``customers``, ``products``, ``category_translation``, ``sellers``); see :func:`build_fact`."""
     return build_fact(
         C.clean_orders(tables["shop_orders"]),
         C.valid_items(tables["order_items"]),
@@ -104,6 +119,7 @@ def order_fact(tables: dict[str, DataFrame]) -> DataFrame:
         tables["sellers"],
         tables["customers"],
         payment_rollup(tables["order_payments"]),
+        statuses,
     )
 
 

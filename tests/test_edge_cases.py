@@ -161,3 +161,9 @@ def test_dedup_orders_prefers_smallest_and_nulls_last(spark):
     got = {r.order_id: r for r in C.dedup_orders(_df(spark, "shop_orders", rows)).collect()}
     assert got["o"].order_status == "delivered"
     assert got["q"].customer_id == "z"
+
+
+def test_status_filter_is_optional(spark, tables):
+    assert Fa.order_fact(tables).count() == 4
+    delivered = Fa.order_fact(tables, statuses=["delivered"])
+    assert {r.order_id for r in delivered.collect()} == {"o1", "o2"}
