@@ -11,6 +11,7 @@ a rerun after a stop leaves no rows of an earlier, partial run.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -208,7 +209,9 @@ def clean_dataset(spark: SparkSession, root: str, out_dir: str, fmt: str = "parq
     return _summary(spark, rows, "table_name string, row_count bigint")
 
 
-def full_report_run(spark: SparkSession, root: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+def full_report_run(
+    spark: SparkSession, root: str, out_dir: str, fmt: str = "parquet", parallelism: int = 4
+) -> DataFrame:
     """Clean, build the fact, compute reports, ABC and segments, and write every BI folder.
 
     Returns ``output, row_count`` for the ten written outputs.
@@ -230,18 +233,26 @@ def full_report_run(spark: SparkSession, root: str, out_dir: str, fmt: str = "pa
     checked_reconciliation(spark, fact)
 
     bi_dir = f"{out_dir}/bi"
-    outputs: list[tuple[str, int]] = []
-    for name, build in REPORTS.items():
-        outputs.append((name, write_csv(build(fact), f"{bi_dir}/{name}")))
-    abc = K.abc_classification(R.product_revenue(fact))
-    outputs.append(("abc_classification", write_csv(abc, f"{bi_dir}/abc_classification")))
-    segments, _ = segment_products(spark, fact, bi_dir)
-    outputs.append(("product_clusters", segments.count()))
     present = [c for c in FACT_EXPORT_COLUMNS if c in fact.columns]
-    written = write_csv(fact.select(*present), f"{bi_dir}/fact_orders")
-    if written != fact_rows:
-        raise RuntimeError(f"fact export wrote {written} rows, the fact has {fact_rows}")
-    outputs.append(("fact_orders", written))
+    writes: dict[str, Callable[[], int]] = {
+        name: (lambda build=build, name=name: write_csv(build(fact), f"{bi_dir}/{name}"))
+        for name, build in REPORTS.items()
+    }
+    writes["abc_classification"] = lambda: write_csv(
+        K.abc_classification(R.product_revenue(fact)), f"{bi_dir}/abc_classification"
+    )
+    writes["fact_orders"] = lambda: write_csv(fact.select(*present), f"{bi_dir}/fact_orders")
+    # The extracts are independent Spark jobs over the written fact; running
+    # them side by side keeps the cluster busy while small reports finish.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {name: pool.submit(fn) for name, fn in writes.items()}
+        counts = {name: f.result() for name, f in futures.items()}
+    segments, _ = segment_products(spark, fact, bi_dir)
+    counts["product_clusters"] = segments.count()
+    if counts["fact_orders"] != fact_rows:
+        raise RuntimeError(f"fact export wrote {counts['fact_orders']} rows, the fact has {fact_rows}")
+    order = [*REPORTS, "abc_classification", "product_clusters", "fact_orders"]
+    outputs = [(name, counts[name]) for name in order]
     return _summary(spark, outputs, "output string, row_count bigint")
 
 

@@ -8,6 +8,8 @@ costs no second pass over the data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +38,7 @@ def write_csv(
     on reading back.
     ``single_file`` coalesces to one part for small extracts only.
     """
-    obs = Observation(f"rows_{abs(hash(path))}")
+    obs = Observation(f"rows_{uuid.uuid4().hex}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if single_file:
         counted = counted.coalesce(1)
@@ -70,6 +72,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def write_parquet(df: DataFrame, path: str) -> int:
     """Write ``df`` as Parquet at ``path``, replacing it; return the rows written."""
-    obs = Observation(f"rows_{abs(hash(path))}")
+    obs = Observation(f"rows_{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(obs.get["rows"])
