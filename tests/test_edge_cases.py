@@ -167,3 +167,17 @@ def test_status_filter_is_optional(spark, tables):
     assert Fa.order_fact(tables).count() == 4
     delivered = Fa.order_fact(tables, statuses=["delivered"])
     assert {r.order_id for r in delivered.collect()} == {"o1", "o2"}
+
+
+def test_top_states_with_fewer_than_five_states(spark, tables):
+    rows = [tuple(r) for r in R.top_states_with_others(Fa.order_fact(tables)).collect()]
+    assert rows == [(1, "SP", 165.0, 51.9), (2, "RJ", 120.0, 37.7), (3, None, 33.0, 10.4), (6, "Others", 0.0, 0.0)]
+
+
+def test_empty_tables_give_empty_reports(spark, tables):
+    empty = {name: df.limit(0) for name, df in tables.items()}
+    fact = Fa.order_fact(empty)
+    assert fact.count() == 0
+    assert R.monthly_revenue(fact).count() == 0
+    assert K.abc_classification(R.product_revenue(fact)).count() == 0
+    assert [tuple(r) for r in R.top_states_with_others(fact).collect()] == [(6, "Others", 0.0, None)]
