@@ -5,8 +5,8 @@ code generation; none is a Python UDF.
 """
 
 from marketlens.functions.money import (
-    item_total,
     cents,
+    item_total,
     money_mean,
     money_sum,
     round_half_up_ratio,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import money_mean, money_sum
-from marketlens.operators.reports import _over_fact
+from marketlens.operators.reports import over_fact
 
 FEATURE_COLUMNS: tuple[str, ...] = (
     "log_revenue", "log_times_sold", "avg_price", "avg_freight", "log_weight", "log_volume",
@@ -163,7 +163,7 @@ sf AS (
 
 def over_features(body: str, more: str = "") -> str:
     """A DuckDB statement over the fact with the feature CTEs ``pf``, ``lf`` and ``sf`` defined."""
-    return _over_fact(body, _FEATURES_CTE + more)
+    return over_fact(body, _FEATURES_CTE + more)
 
 
 PRODUCT_FEATURES_SQL = over_features("SELECT * FROM pf")

@@ -281,7 +281,7 @@ def approx_unique_customers_monthly(fact: DataFrame, rsd: float = 0.01) -> DataF
 # ================================================================ DuckDB statements
 
 
-def _over_fact(body: str, more_ctes: str = "") -> str:
+def over_fact(body: str, more_ctes: str = "") -> str:
     return f"WITH fact AS ({FACT_SQL}){more_ctes}\n{body}"
 
 
@@ -303,33 +303,33 @@ def sql_ratio(num: str, den: str, scale: int, factor: int = 100) -> str:
     )
 
 
-MONTHLY_REVENUE_SQL = _over_fact(f"""
+MONTHLY_REVENUE_SQL = over_fact(f"""
 SELECT order_yearmonth, {_sql_sum('total_item_value')} AS revenue, count(*) AS num_orders,
   count(DISTINCT customer_unique_id) AS unique_customers, {_sql_mean('total_item_value')} AS avg_order_value,
   {_sql_sum('freight_value')} AS total_freight
 FROM fact GROUP BY order_yearmonth ORDER BY order_yearmonth NULLS LAST
 """)
 
-CATEGORY_REVENUE_SQL = _over_fact(f"""
+CATEGORY_REVENUE_SQL = over_fact(f"""
 SELECT product_category_name_english, {_sql_sum('total_item_value')} AS revenue, count(*) AS num_items_sold,
   count(DISTINCT product_id) AS unique_products, {_sql_mean('price')} AS avg_price,
   {_sql_mean('freight_value')} AS avg_freight, avg(product_weight_g)::DOUBLE AS avg_weight_g
 FROM fact GROUP BY product_category_name_english ORDER BY revenue DESC NULLS LAST
 """)
 
-SELLER_STATE_REVENUE_SQL = _over_fact(f"""
+SELLER_STATE_REVENUE_SQL = over_fact(f"""
 SELECT seller_state, {_sql_sum('total_item_value')} AS revenue, count(*) AS num_items_sold,
   count(DISTINCT seller_id) AS num_sellers, avg(delivery_days)::DOUBLE AS avg_delivery_days
 FROM fact GROUP BY seller_state ORDER BY revenue DESC NULLS LAST
 """)
 
-CUSTOMER_STATE_REVENUE_SQL = _over_fact(f"""
+CUSTOMER_STATE_REVENUE_SQL = over_fact(f"""
 SELECT customer_state, {_sql_sum('total_item_value')} AS revenue,
   count(DISTINCT customer_unique_id) AS num_customers, {_sql_mean('total_item_value')} AS avg_order_value
 FROM fact GROUP BY customer_state ORDER BY revenue DESC NULLS LAST
 """)
 
-DELIVERY_PERFORMANCE_SQL = _over_fact(f"""
+DELIVERY_PERFORMANCE_SQL = over_fact(f"""
 SELECT seller_state, avg_delivery_days, avg_delay_days, late_deliveries, total_deliveries,
   {sql_ratio('late_deliveries', 'total_deliveries', 2)} AS late_delivery_rate
 FROM (
@@ -340,14 +340,14 @@ FROM (
 ORDER BY total_deliveries DESC
 """)
 
-SELLER_PERFORMANCE_SQL = _over_fact(f"""
+SELLER_PERFORMANCE_SQL = over_fact(f"""
 SELECT seller_id, seller_city, seller_state, {_sql_sum('total_item_value')} AS revenue, count(*) AS items_sold,
   count(DISTINCT product_id) AS unique_products, count(DISTINCT order_id) AS num_orders,
   avg(delivery_days)::DOUBLE AS avg_delivery_days, {_sql_mean('price')} AS avg_price
 FROM fact GROUP BY seller_id, seller_city, seller_state ORDER BY revenue DESC NULLS LAST
 """)
 
-PRODUCT_ANALYSIS_SQL = _over_fact(f"""
+PRODUCT_ANALYSIS_SQL = over_fact(f"""
 SELECT product_id, product_category_name_english, {_sql_sum('total_item_value')} AS revenue,
   count(*) AS times_sold, {_sql_mean('price')} AS avg_price, {_sql_mean('freight_value')} AS avg_freight,
   max(product_weight_g) AS weight_g, max(product_volume_cm3) AS volume_cm3
@@ -359,24 +359,24 @@ SELECT product_id, product_category_name_english, {_sql_sum('total_item_value')}
   count(*) AS quantity_sold, {_sql_mean('freight_value')} AS avg_freight
 FROM fact GROUP BY product_id, product_category_name_english
 """
-PRODUCT_REVENUE_SQL = _over_fact(PRODUCT_REVENUE_BODY_SQL)
+PRODUCT_REVENUE_SQL = over_fact(PRODUCT_REVENUE_BODY_SQL)
 
-DISTINCT_SELLER_STATES_SQL = _over_fact("SELECT DISTINCT seller_state FROM fact")
+DISTINCT_SELLER_STATES_SQL = over_fact("SELECT DISTINCT seller_state FROM fact")
 
-ITEM_COUNTS_BY_CATEGORY_SQL = _over_fact(
+ITEM_COUNTS_BY_CATEGORY_SQL = over_fact(
     "SELECT product_category_name_english, count(*) AS count FROM fact GROUP BY product_category_name_english"
 )
 
-ITEM_COUNTS_BY_SELLER_STATE_SQL = _over_fact(
+ITEM_COUNTS_BY_SELLER_STATE_SQL = over_fact(
     "SELECT seller_state, count(*) AS count FROM fact GROUP BY seller_state"
 )
 
-LOOKUP_JOIN_SQL = _over_fact("""
+LOOKUP_JOIN_SQL = over_fact("""
 SELECT f.order_id, f.order_item_id, f.seller_id, f.seller_state, f.total_item_value
 FROM fact f JOIN (SELECT DISTINCT seller_state FROM fact) s ON f.seller_state = s.seller_state
 """)
 
-TOP_DELIVERED_CATEGORIES_SQL = _over_fact(f"""
+TOP_DELIVERED_CATEGORIES_SQL = over_fact(f"""
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, product_category_name_english ASC NULLS LAST)
          AS INTEGER) AS position, product_category_name_english, revenue, num_items
 FROM (SELECT product_category_name_english, {_sql_sum('total_item_value')} AS revenue, count(*) AS num_items
@@ -386,9 +386,9 @@ QUALIFY position <= 10 ORDER BY position
 
 
 def _sql_top(report_sql: str, n: int, order: str, columns: str) -> str:
-    """Numbered top ``n`` rows of a report statement built by :func:`_over_fact`."""
-    body = report_sql[len(_over_fact("")):].rsplit("ORDER BY", 1)[0]
-    return _over_fact(
+    """Numbered top ``n`` rows of a report statement built by :func:`over_fact`."""
+    body = report_sql[len(over_fact("")):].rsplit("ORDER BY", 1)[0]
+    return over_fact(
         f"SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position, {columns} FROM report "
         f"QUALIFY position <= {n} ORDER BY position",
         f", report AS ({body})",
@@ -417,7 +417,7 @@ TOP_SELLERS_SQL = _sql_top(
     "avg_price",
 )
 
-TOP_STATES_WITH_OTHERS_SQL = _over_fact(
+TOP_STATES_WITH_OTHERS_SQL = over_fact(
     f"""
 SELECT CAST(position AS INTEGER) AS position, seller_state, c::DOUBLE / 100.0 AS revenue,
   {sql_ratio('c', 't', 1)} AS share_pct

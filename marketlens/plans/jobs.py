@@ -426,6 +426,19 @@ def kmeans_fit(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     return spark.createDataFrame(rows, "cluster int, size bigint, centre array<double>")
 
 
+def kmeans_assign(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Every product's cluster under a K-Means fit with ``k`` clusters (the nearest fitted centre)."""
+    features = _written_features(spark, root)
+    points = FE.standardize(FE.assemble_features(FE.with_log_features(features)))
+    prepared = KM.arranged(points).persist()
+    try:
+        model = KM.fit_kmeans(prepared, k)
+        assigned = KM.fitted_assignment(prepared, model).select("product_id", "cluster")
+        return materialize(assigned, spark, root, "kmeans_assignment")
+    finally:
+        prepared.unpersist()
+
+
 def select_k(spark: SparkSession, root: str) -> DataFrame:
     features = _written_features(spark, root)
     points = FE.standardize(FE.assemble_features(FE.with_log_features(features)))

@@ -263,7 +263,6 @@ def _count_of(name: str, sql: str, col: str) -> str:
 
 
 def _sql_statements():
-    from marketlens.operators import clustering as _KM
     from marketlens.operators import features as _FE
     from marketlens.operators import fact as _Fa
     from marketlens.operators import ranking as _K
@@ -314,7 +313,6 @@ def _sql_statements():
         f"WITH t AS ({totals}) SELECT source, c::DOUBLE / 100.0 AS total_revenue,"
         f" abs(coalesce(c, 0) - coalesce((SELECT c FROM t WHERE source = 'fact'), 0)) <= 0.5 AS agrees FROM t"
     )
-    del _KM
     return export_reports, export_abc, export_fact, clusters, full, clean, reconcile
 
 

@@ -86,3 +86,11 @@ def test_reconciliation_fails_on_a_wrong_report(spark, odd):
     sources["monthly_revenue"] = R.monthly_revenue(fact).withColumn("revenue", F.col("revenue") + 1)
     rows = {r.source: r.agrees for r in PL.report_reconciliation(fact, sources).collect()}
     assert rows["monthly_revenue"] is False and rows["fact"] is True
+
+
+def test_kmeans_assign_agrees_with_the_fit(spark, odd):
+    assigned = J.kmeans_assign(spark, odd, k=4)
+    sizes = {r.cluster: r["count"] for r in assigned.groupBy("cluster").count().collect()}
+    fitted = {r.cluster: r.size for r in J.kmeans_fit(spark, odd, k=4).collect()}
+    assert sizes == fitted
+    assert assigned.count() == J.product_features(spark, odd).count()
