@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from marketlens.operators.features import FEATURE_COLUMNS
 
 WIDTH = len(FEATURE_COLUMNS)
+# Segment names, given to clusters from the highest mean revenue down; later ones are numbered.
 DEFAULT_LABELS: tuple[str, ...] = ("Premium", "Standard", "Economy", "Low-value")
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import money_sum
 from marketlens.operators import cleaning as C
 
+# The 42 fact columns, in order: order, item, product, seller, customer, payment, calendar.
 FACT_COLUMNS: tuple[str, ...] = (
     "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
     "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from marketlens.functions import money_mean, money_sum
 from marketlens.operators.reports import over_fact
 
+# The model's six features, in the order of the feature vector.
 FEATURE_COLUMNS: tuple[str, ...] = (
     "log_revenue", "log_times_sold", "avg_price", "avg_freight", "log_weight", "log_volume",
 )
 
+# Numeric product features described by feature_summary, in report order.
 SUMMARY_FEATURES: tuple[str, ...] = (
     "total_revenue", "times_sold", "avg_price", "avg_freight", "weight_g", "volume_cm3", "avg_delivery_days",
     "log_revenue", "log_times_sold", "log_weight", "log_volume",
 )
 
+# Columns of the per-product feature table, in order.
 PRODUCT_FEATURE_COLUMNS: tuple[str, ...] = (
     "product_id", "total_revenue", "times_sold", "avg_price", "avg_freight", "weight_g", "volume_cm3", "category",
     "avg_delivery_days",

@@ -22,6 +22,7 @@ from marketlens.functions import cents, money_mean, money_sum, round_half_up_rat
 from marketlens.operators.cleaning import sql_dec
 from marketlens.operators.fact import FACT_SQL
 
+# The order status that counts as delivered, matched exactly.
 DELIVERED = "delivered"
 
 

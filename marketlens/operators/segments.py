@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from marketlens.functions import cents, money_sum, round_half_up_ratio
 from marketlens.operators.ranking import rank_values
 
+# Product metrics shown as box plots per cluster.
 BOX_METRICS: tuple[str, ...] = (
     "total_revenue", "times_sold", "avg_price", "avg_freight", "weight_g", "avg_delivery_days",
 )
+# Box-plot quantiles: name and probability.
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
 

@@ -27,6 +27,7 @@ from marketlens.operators import reports as R
 from marketlens.sources.sinks import read_csv, write_csv, write_parquet
 from marketlens.sources.tables import load_tables
 
+# The seven revenue and delivery reports of the BI extract, by output name.
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "monthly_revenue": R.monthly_revenue,
     "category_revenue": R.category_revenue,
@@ -37,6 +38,7 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "product_analysis": R.product_analysis,
 }
 
+# The fact columns of the BI extract, in file order.
 FACT_EXPORT_COLUMNS: tuple[str, ...] = (
     "order_id", "customer_unique_id", "customer_state", "customer_city", "order_yearmonth", "order_year",
     "order_month", "order_dayofweek", "order_status", "product_id", "product_category_name_english", "seller_id",
@@ -44,6 +46,7 @@ FACT_EXPORT_COLUMNS: tuple[str, ...] = (
     "delivery_delay_days", "primary_payment_type", "total_payment",
 )
 
+# Columns of the segmented-product extract, in file order.
 CLUSTER_EXPORT_COLUMNS: tuple[str, ...] = (
     "product_id", "category", "total_revenue", "times_sold", "avg_price", "avg_freight", "weight_g", "volume_cm3",
     "cluster", "cluster_label",

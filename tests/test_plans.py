@@ -1,16 +1,21 @@
 """Physical plan shape: pushed-down filters, pruned scans, no Python in the hot path."""
 
+import contextlib
+import io
 import os
 
 from marketlens.plans import jobs as J
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def _formatted(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
-def _formatted(df) -> str:
-    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+def _plan(df) -> str:
+    return _formatted(df)
 
 
 def test_item_filter_reaches_the_scan(spark, data_dir):
