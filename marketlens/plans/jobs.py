@@ -21,6 +21,7 @@ from marketlens.operators import segments as S
 from marketlens.plans import pipeline as PL
 from marketlens.plans.workspace import job_dir, materialize
 from marketlens.sources.tables import load_tables
+from marketlens.streaming import incremental as INC
 from marketlens.streaming import orders_stream as OS
 
 FACT_TABLES = (
@@ -509,7 +510,7 @@ def streaming_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Stream order and item files under ``root`` and return the current monthly revenue report."""
     static = tables(spark, root, *STATIC_TABLES)
     return OS.run_report_stream(
-        spark, root, static, OS.MONTHLY_REVENUE, job_dir(spark, root, "streaming_monthly_revenue")
+        spark, root, static, INC.MONTHLY_REVENUE, job_dir(spark, root, "streaming_monthly_revenue")
     )
 
 
@@ -517,5 +518,5 @@ def streaming_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
     """Stream order and item files under ``root`` and return the current delivery performance report."""
     static = tables(spark, root, *STATIC_TABLES)
     return OS.run_report_stream(
-        spark, root, static, OS.DELIVERY_PERFORMANCE, job_dir(spark, root, "streaming_delivery_performance")
+        spark, root, static, INC.DELIVERY_PERFORMANCE, job_dir(spark, root, "streaming_delivery_performance")
     )

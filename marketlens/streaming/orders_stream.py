@@ -13,10 +13,10 @@ changes nothing.
   changed into a table partitioned by batch id, and :func:`current_orders`
   reads the newest row per id.
 * :func:`start_report` lands order and item rows as they arrive, no row being
-  dropped for lateness, and rebuilds a report (monthly revenue or delivery
-  performance) from everything landed so far, with repeated and conflicting
-  order rows resolved by the cleaning rule: after every micro-batch of a
-  running stream, once per catch-up run.
+  dropped for lateness, and folds each micro-batch into a report (monthly
+  revenue or delivery performance) incrementally, with repeated and
+  conflicting order rows resolved by the cleaning rule;
+  :func:`rebuild_report` recomputes a report from everything landed.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens.functions import smallest_row_per_key
 from marketlens.operators import cleaning as C
 from marketlens.operators import fact as Fa
-from marketlens.operators import reports as R
 from marketlens.schemas import RAW_SCHEMAS
+from marketlens.streaming.incremental import IncrementalReport, apply_batch, empty_report
 
 ORDER_COLUMNS = RAW_SCHEMAS["shop_orders"].fieldNames()
 ITEM_COLUMNS = RAW_SCHEMAS["order_items"].fieldNames()
@@ -140,22 +140,17 @@ def start_report(
     spark: SparkSession,
     source_dir: str,
     static: dict[str, DataFrame],
-    report: Callable[[DataFrame], DataFrame],
+    spec: IncrementalReport,
     state_dir: str,
     available_now: bool = True,
-    rebuild_every_batch: bool | None = None,
 ) -> StreamingQuery:
-    """Start a stream that lands orders and items and keeps ``report(fact)`` in ``state_dir/report``.
+    """Start a stream that lands orders and items and keeps a report current in ``state_dir/report``.
 
     ``static`` holds the non-streamed tables (payments, customers, products,
-    category names, sellers). Landing costs only the batch's rows. A running
-    stream (``available_now=False``) rebuilds the report after every
-    micro-batch so it stays current as files arrive; a catch-up run
-    (``available_now=True``) lands every pending file first and leaves one
-    rebuild to :func:`run_report_stream`, instead of one per file.
+    category names, sellers). Each micro-batch is landed, then folded into
+    the report incrementally (:func:`marketlens.streaming.incremental.apply_batch`).
     """
     landing = f"{state_dir}/landing"
-    rebuild = (not available_now) if rebuild_every_batch is None else rebuild_every_batch
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -164,8 +159,7 @@ def start_report(
             _write_batch(batch.filter(F.col("_kind") == "item").select("i.*"), f"{landing}/items", batch_id)
         finally:
             batch.unpersist()
-        if rebuild:
-            rebuild_report(spark, static, report, state_dir)
+        apply_batch(spark, spec, state_dir, static, batch_id)
 
     writer = (
         _tagged_union(spark, source_dir)
@@ -184,16 +178,15 @@ def run_report_stream(
     spark: SparkSession,
     source_dir: str,
     static: dict[str, DataFrame],
-    report: Callable[[DataFrame], DataFrame],
+    spec: IncrementalReport,
     state_dir: str,
 ) -> DataFrame:
-    """Land every file available now, then rebuild and return the report.
-
-    The rebuild also runs when no file is new, so a run that stopped after
-    landing and before rebuilding is completed by the next one.
-    """
-    start_report(spark, source_dir, static, report, state_dir).awaitTermination()
-    return rebuild_report(spark, static, report, state_dir)
+    """Fold every file available now into the report, then return it."""
+    start_report(spark, source_dir, static, spec, state_dir).awaitTermination()
+    try:
+        return read_report(spark, state_dir)
+    except AnalysisException:
+        return empty_report(spark, spec, static)
 
 
 def run_clean_orders(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
@@ -202,5 +195,3 @@ def run_clean_orders(spark: SparkSession, source_dir: str, state_dir: str) -> Da
     return current_orders(spark, f"{state_dir}/orders")
 
 
-MONTHLY_REVENUE: Callable[[DataFrame], DataFrame] = R.monthly_revenue
-DELIVERY_PERFORMANCE: Callable[[DataFrame], DataFrame] = R.delivery_performance

@@ -11,6 +11,7 @@ from marketlens.operators import reports as R
 from marketlens.plans import pipeline as PL
 from marketlens.sources.sinks import read_csv, write_csv
 from marketlens.sources.tables import MissingTablesError, SchemaMismatchError, load_tables
+from marketlens.streaming import incremental as INC
 from marketlens.streaming import orders_stream as OS
 from oracle import compare
 from marketlens.operators import cleaning as C
@@ -92,13 +93,13 @@ def test_streaming_report_survives_restart(spark, data_dir):
     state = f"{target}/state"
     _move_in(target, "shop_orders", 1)
     _move_in(target, "order_items", 2)
-    first = OS.run_report_stream(spark, f"{target}/in", static, R.monthly_revenue, state).count()
+    first = OS.run_report_stream(spark, f"{target}/in", static, INC.MONTHLY_REVENUE, state).count()
     assert first > 0
     _move_in(target, "shop_orders", 2)
     _move_in(target, "order_items", 1)
-    result = OS.run_report_stream(spark, f"{target}/in", static, R.monthly_revenue, state)
+    result = OS.run_report_stream(spark, f"{target}/in", static, INC.MONTHLY_REVENUE, state)
     compare(result, R.MONTHLY_REVENUE_SQL, root)
-    again = OS.run_report_stream(spark, f"{target}/in", static, R.monthly_revenue, state)
+    again = OS.run_report_stream(spark, f"{target}/in", static, INC.MONTHLY_REVENUE, state)
     compare(again, R.MONTHLY_REVENUE_SQL, root)
 
 
@@ -140,3 +141,28 @@ def test_full_run_writes_ten_outputs_and_reruns_cleanly(spark, data_dir):
     assert second == first
     back = spark.read.option("header", True).csv(f"{out}/bi/monthly_revenue").count()
     assert back == first["monthly_revenue"]
+
+
+@pytest.mark.parametrize(
+    "spec,sql", [(INC.MONTHLY_REVENUE, R.MONTHLY_REVENUE_SQL), (INC.DELIVERY_PERFORMANCE, R.DELIVERY_PERFORMANCE_SQL)],
+    ids=["monthly_revenue", "delivery_performance"],
+)
+def test_incremental_report_over_many_batches(spark, data_dir, spec, sql):
+    root = os.path.join(data_dir, "odd")
+    target = tempfile.mkdtemp(prefix="stream-many-")
+    src = load_tables(spark, root, names=["shop_orders", "order_items"])
+    # Items are split with a different seed than orders, so many items land before their order.
+    for name, seed in (("shop_orders", 5), ("order_items", 9)):
+        for i, part in enumerate(src[name].randomSplit([1.0] * 4, seed=seed)):
+            part.coalesce(1).write.parquet(f"{target}/stage/{name}-{i}")
+    os.makedirs(f"{target}/in")
+    for i in range(4):
+        for name in ("shop_orders", "order_items"):
+            folder = f"{target}/stage/{name}-{i}"
+            (f,) = [x for x in os.listdir(folder) if x.endswith(".parquet")]
+            os.link(f"{folder}/{f}", f"{target}/in/{name}-{i}.parquet")
+    static = load_tables(spark, root, names=["order_payments", "customers", "products", "category_translation",
+                                             "sellers"])
+    result = OS.run_report_stream(spark, f"{target}/in", static, spec, f"{target}/state")
+    assert len(os.listdir(f"{target}/state/partials")) >= 4
+    compare(result, sql, root)
