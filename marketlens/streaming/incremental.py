@@ -168,11 +168,35 @@ def apply_batch(
         i = items.filter(F.col("batch_id") <= last).join(touched, "order_id", "left_semi").select(*ITEM_COLUMNS)
         return Fa.order_fact({**static, "shop_orders": o, "order_items": i})
 
-    before, after = fact_upto(batch_id - 1), fact_upto(batch_id)
+    # Every batch leaves its partials behind, so without the previous batch's
+    # partials nothing was landed before this batch and there is nothing to retract.
+    previous = _read(spark, f"{state_dir}/partials/batch_id={batch_id - 1}")
+    after = fact_upto(batch_id).persist()
+    before = fact_upto(batch_id - 1).persist() if previous is not None else None
+    try:
+        _fold(spark, spec, state_dir, batch_id, before, after, previous)
+    finally:
+        after.unpersist()
+        if before is not None:
+            before.unpersist()
+
+
+def _fold(
+    spark: SparkSession,
+    spec: IncrementalReport,
+    state_dir: str,
+    batch_id: int,
+    before: DataFrame | None,
+    after: DataFrame,
+    previous: DataFrame | None,
+) -> None:
+    """Add the touched orders' new contributions, retract their old ones, and write state and report."""
     names = list(spec.partials())
-    delta = _sum_by_key(spec, [_partials(spec, after, 1), _partials(spec, before, -1)], names)
+    contributions = [_partials(spec, after, 1)]
+    if before is not None:
+        contributions.append(_partials(spec, before, -1))
+    delta = _sum_by_key(spec, contributions, names)
 
-    previous = _read(spark, f"{state_dir}/partials/batch_id={batch_id - 1}")
     parts = [delta.withColumn("_distinct", F.lit(None).cast("bigint"))]
     if previous is not None:
         parts.append(previous.select(spec.key, *names, "_distinct"))
@@ -181,13 +205,13 @@ def apply_batch(
     )
 
     if spec.distinct:
-        rows_after = spec.rows(after).filter(F.col(spec.distinct).isNotNull())
-        rows_before = spec.rows(before).filter(F.col(spec.distinct).isNotNull())
+        def per_value(fact: DataFrame, sign: int) -> DataFrame:
+            rows = spec.rows(fact).filter(F.col(spec.distinct).isNotNull())
+            return rows.groupBy(spec.key, spec.distinct).agg((F.count(F.lit(1)) * F.lit(sign)).alias("delta"))
+
+        signed = [per_value(after, 1)] + ([per_value(before, -1)] if before is not None else [])
         counted = (
-            rows_after.groupBy(spec.key, spec.distinct).agg(F.count(F.lit(1)).alias("delta"))
-            .unionByName(
-                rows_before.groupBy(spec.key, spec.distinct).agg((-F.count(F.lit(1))).alias("delta"))
-            )
+            reduce(lambda a, b: a.unionByName(b), signed)
             .groupBy(spec.key, spec.distinct)
             .agg(F.sum("delta").alias("delta"))
             .filter(F.col("delta") != 0)
