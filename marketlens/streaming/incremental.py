@@ -42,16 +42,23 @@ class IncrementalReport:
     ``partials`` maps partial names to aggregate expressions over fact rows
     that add up across any split of the rows (sums and counts); ``finish``
     turns the per-group partials (plus ``_distinct`` when ``distinct`` names a
-    column counted distinct per group) into the report's rows. ``rows`` keeps
-    only the fact rows the report covers.
+    column counted distinct per group) into the report's rows. ``inputs``
+    lists the fact columns the partials read, and ``rows`` keeps only the fact
+    rows the report covers.
     """
 
     key: str
     partials: Callable[[], dict[str, Column]]
     finish: Callable[[DataFrame], DataFrame]
+    inputs: tuple[str, ...] = ()
     rows: Callable[[DataFrame], DataFrame] = lambda fact: fact
     distinct: str | None = None
 
+    def narrow(self, fact: DataFrame) -> DataFrame:
+        """The covered fact rows with only the columns the partials read."""
+        extra = (self.distinct,) if self.distinct else ()
+        return self.rows(fact).select(self.key, *extra, *self.inputs)
+
 
 def _money(c_col: str, n_col: str) -> Column:
     """Exact money total from summed cents, NULL when no value was present (as a plain sum)."""
@@ -79,6 +86,7 @@ MONTHLY_REVENUE = IncrementalReport(
         "frt_n": F.count(cents("freight_value")),
     },
     finish=_monthly_finish,
+    inputs=("total_item_value", "freight_value"),
     distinct="customer_unique_id",
 )
 
@@ -105,6 +113,7 @@ DELIVERY_PERFORMANCE = IncrementalReport(
         "late": F.count_if(F.col("delivery_delay_days") > 0),
     },
     finish=_delivery_finish,
+    inputs=("delivery_days", "delivery_delay_days"),
     rows=lambda fact: fact.filter(F.col("order_status") == "delivered"),
 )
 
@@ -133,9 +142,9 @@ def _null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str) -> Da
     return joined.withColumn(key, F.coalesce(F.col(key), F.col("_rk"))).drop("_rk")
 
 
-def _partials(spec: IncrementalReport, fact: DataFrame, sign: int) -> DataFrame:
+def _partials(spec: IncrementalReport, covered: DataFrame, sign: int) -> DataFrame:
     exprs = spec.partials()
-    agg = spec.rows(fact).groupBy(spec.key).agg(*[e.alias(n) for n, e in exprs.items()])
+    agg = covered.groupBy(spec.key).agg(*[e.alias(n) for n, e in exprs.items()])
     return agg.select(spec.key, *[(F.col(n) * F.lit(sign)).alias(n) for n in exprs])
 
 
@@ -163,16 +172,22 @@ def apply_batch(
         .distinct()
     )
 
-    def fact_upto(last: int) -> DataFrame:
-        o = orders.filter(F.col("batch_id") <= last).join(touched, "order_id", "left_semi").select(*ORDER_COLUMNS)
-        i = items.filter(F.col("batch_id") <= last).join(touched, "order_id", "left_semi").select(*ITEM_COLUMNS)
-        return Fa.order_fact({**static, "shop_orders": o, "order_items": i})
-
     # Every batch leaves its partials behind, so without the previous batch's
-    # partials nothing was landed before this batch and there is nothing to retract.
+    # partials nothing was landed before this batch: there is nothing to
+    # retract and every landed row belongs to a touched order.
     previous = _read(spark, f"{state_dir}/partials/batch_id={batch_id - 1}")
-    after = fact_upto(batch_id).persist()
-    before = fact_upto(batch_id - 1).persist() if previous is not None else None
+
+    def covered_upto(last: int) -> DataFrame:
+        o = orders.filter(F.col("batch_id") <= last)
+        i = items.filter(F.col("batch_id") <= last)
+        if previous is not None:
+            o = o.join(touched, "order_id", "left_semi")
+            i = i.join(touched, "order_id", "left_semi")
+        fact = Fa.order_fact({**static, "shop_orders": o.select(*ORDER_COLUMNS), "order_items": i.select(*ITEM_COLUMNS)})
+        return spec.narrow(fact)
+
+    after = covered_upto(batch_id).persist()
+    before = covered_upto(batch_id - 1).persist() if previous is not None else None
     try:
         _fold(spark, spec, state_dir, batch_id, before, after, previous)
     finally:
@@ -206,7 +221,7 @@ def _fold(
 
     if spec.distinct:
         def per_value(fact: DataFrame, sign: int) -> DataFrame:
-            rows = spec.rows(fact).filter(F.col(spec.distinct).isNotNull())
+            rows = fact.filter(F.col(spec.distinct).isNotNull())
             return rows.groupBy(spec.key, spec.distinct).agg((F.count(F.lit(1)) * F.lit(sign)).alias("delta"))
 
         signed = [per_value(after, 1)] + ([per_value(before, -1)] if before is not None else [])
@@ -219,6 +234,7 @@ def _fold(
         log = f"{state_dir}/distinct_log"
         (
             counted.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .repartition(spec.key)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(spec.key, "batch_id")
@@ -257,5 +273,6 @@ def empty_report(spark: SparkSession, spec: IncrementalReport, static: dict[str,
         "shop_orders": spark.createDataFrame([], RAW_SCHEMAS["shop_orders"]),
         "order_items": spark.createDataFrame([], RAW_SCHEMAS["order_items"]),
     }
-    partials = _partials(spec, Fa.order_fact(empty), 1).withColumn("_distinct", F.lit(None).cast("bigint"))
+    partials = _partials(spec, spec.narrow(Fa.order_fact(empty)), 1)
+    partials = partials.withColumn("_distinct", F.lit(None).cast("bigint"))
     return spec.finish(partials)

@@ -153,12 +153,10 @@ def start_report(
     landing = f"{state_dir}/landing"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _write_batch(batch.filter(F.col("_kind") == "order").select("o.*"), f"{landing}/orders", batch_id)
-            _write_batch(batch.filter(F.col("_kind") == "item").select("i.*"), f"{landing}/items", batch_id)
-        finally:
-            batch.unpersist()
+        # Each landing write reads the batch's source files once; that costs less
+        # than caching the whole batch first.
+        _write_batch(batch.filter(F.col("_kind") == "order").select("o.*"), f"{landing}/orders", batch_id)
+        _write_batch(batch.filter(F.col("_kind") == "item").select("i.*"), f"{landing}/items", batch_id)
         apply_batch(spark, spec, state_dir, static, batch_id)
 
     writer = (
