@@ -215,6 +215,8 @@ def select_k(
     """
     spark = points.sparkSession
     prepared = arranged(points).persist()
+    # Fill the cache once before the concurrent fits, so they do not all compute it.
+    prepared.count()
     ks = list(k_values)
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
         results = list(pool.map(lambda k: evaluate_k(prepared, k, seed, max_iter), ks))
