@@ -60,10 +60,6 @@ def _count(name: str, df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
 
 
-def _distinct(name: str, df: DataFrame, key: str) -> DataFrame:
-    return df.agg(F.count_distinct(key).alias("value")).select(F.lit(name).alias("metric"), "value")
-
-
 def row_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Row counts through cleaning and the fact's joins (products, sellers, orders, customers, payments).
 
@@ -161,3 +157,9 @@ def _sql_row_audit() -> str:
 
 
 ROW_AUDIT_SQL = _sql_row_audit()
+
+TABLE_OVERVIEW_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST({len(s.fields)} AS INTEGER) AS column_count, "
+    f"'{', '.join(f'{f.name}: {f.dataType.simpleString()}' for f in s.fields)}' AS schema_text FROM {t}"
+    for t, s in RAW_SCHEMAS.items()
+)
