@@ -30,12 +30,8 @@ FACT_TABLES = (
 
 
 def tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
-    """The named raw tables with their declared schemas.
-
-    Single-report jobs skip the header check (it costs one footer read per
-    table); the loading, cleaning and full-run jobs perform it.
-    """
-    return load_tables(spark, root, names=names, check=False)
+    """The named raw tables with their declared schemas, headers checked once per application."""
+    return load_tables(spark, root, names=names)
 
 
 def fact(spark: SparkSession, root: str) -> DataFrame:

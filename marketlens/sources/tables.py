@@ -57,16 +57,26 @@ def _open(spark: SparkSession, name: str, path: str, fmt: str, schema=None) -> D
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+# Tables whose header matched, per Spark application, so a session checks each input once.
+_VERIFIED: set[tuple[str, str, str]] = set()
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", check: bool = True) -> DataFrame:
-    """Read one raw table with its declared schema, checking its header first."""
+    """Read one raw table with its declared schema, checking its header first.
+
+    The check reads the file footer or CSV header; within one Spark
+    application each table is checked once.
+    """
     schema = RAW_SCHEMAS[name]
     path = table_path(root, name, fmt)
-    if check:
+    seen = (spark.sparkContext.applicationId, path, fmt)
+    if check and seen not in _VERIFIED:
         found = _open(spark, name, path, fmt).columns
         if list(found) != schema.fieldNames():
             raise SchemaMismatchError(
                 f"table {name} at {path} has columns {list(found)}, expected {schema.fieldNames()}"
             )
+        _VERIFIED.add(seen)
     return _open(spark, name, path, fmt, schema)
 
 
