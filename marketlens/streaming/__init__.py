@@ -1,0 +1 @@
+"""Structured Streaming jobs: keyed order upserts and incrementally maintained reports."""
