@@ -241,9 +241,14 @@ def _fold(
             .parquet(log)
         )
         changed = delta.select(spec.key)
+        # The touched groups are report rows (a few dozen months), so they are
+        # listed as literals: the log read then prunes to their partitions.
+        keys = [r[0] for r in changed.collect()]
+        wanted = F.col(spec.key).isin([k for k in keys if k is not None])
+        if None in keys:
+            wanted = wanted | F.col(spec.key).isNull()
         log_schema = f"{spec.distinct} string, delta bigint, {spec.key} string, batch_id bigint"
-        history = spark.read.schema(log_schema).parquet(log).filter(F.col("batch_id") <= batch_id)
-        history = history.join(changed, history[spec.key].eqNullSafe(changed[spec.key]), "left_semi")
+        history = spark.read.schema(log_schema).parquet(log).filter((F.col("batch_id") <= batch_id) & wanted)
         recount = (
             history.groupBy(spec.key, spec.distinct)
             .agg(F.sum("delta").alias("n"))
