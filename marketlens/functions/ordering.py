@@ -23,18 +23,12 @@ def smallest_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str
     keys = list(keys)
     cols = [c for c in df.columns if c not in keys]
     order = list(order) if order is not None else cols
-    rest = [c for c in cols if c not in order]
-    fields = []
-    for i, c in enumerate(order):
-        fields.append(F.col(c).isNull().alias(f"n{i}"))
-        fields.append(F.col(c).alias(f"v{i}"))
     # Columns outside the comparison ride along as a final tie-break so the
     # whole row stays one choice.
-    for j, c in enumerate(rest):
-        fields.append(F.col(c).isNull().alias(f"rn{j}"))
-        fields.append(F.col(c).alias(f"rv{j}"))
+    compared = order + [c for c in cols if c not in order]
+    fields = []
+    for i, c in enumerate(compared):
+        fields += [F.col(c).isNull().alias(f"_null{i}"), F.col(c)]
     best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
-    picked = [F.col(f"_best.v{i}").alias(c) for i, c in enumerate(order)]
-    picked += [F.col(f"_best.rv{j}").alias(c) for j, c in enumerate(rest)]
-    by_name = {c: e for c, e in zip(order + rest, picked)}
-    return best.select(*[F.col(k) for k in keys], *[by_name[c] for c in cols]).select(*df.columns)
+    picked = best.select(*keys, "_best.*").drop(*[f"_null{i}" for i in range(len(compared))])
+    return picked if picked.columns == df.columns else picked.select(*df.columns)
