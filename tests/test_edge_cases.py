@@ -181,3 +181,15 @@ def test_empty_tables_give_empty_reports(spark, tables):
     assert R.monthly_revenue(fact).count() == 0
     assert K.abc_classification(R.product_revenue(fact)).count() == 0
     assert [tuple(r) for r in R.top_states_with_others(fact).collect()] == [(6, "Others", 0.0, None)]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, tables):
+    before = sorted(R.delivery_performance(Fa.order_fact(tables)).collect())
+    months = sorted(R.monthly_revenue(Fa.order_fact(tables)).collect(), key=str)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        assert sorted(R.delivery_performance(Fa.order_fact(tables)).collect()) == before
+        assert sorted(R.monthly_revenue(Fa.order_fact(tables)).collect(), key=str) == months
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
