@@ -63,21 +63,25 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 # ---------------------------------------------------------------- exports
 
-def export_reports(spark: SparkSession, reports: dict[str, DataFrame | None], out_dir: str) -> DataFrame:
+def export_reports(
+    spark: SparkSession, reports: dict[str, DataFrame | None], out_dir: str, single_file: bool = False
+) -> DataFrame:
     """Write each present report to ``out_dir/<name>`` as headered CSV; absent ones are skipped.
 
-    Returns ``report, row_count`` per written report.
+    Returns ``report, row_count`` per written report. ``single_file`` writes
+    one part per report, for small reports and tools that want one file.
     """
     rows = []
     for name, df in reports.items():
         if df is None:
             continue
-        rows.append((name, write_csv(df, f"{out_dir}/{name}")))
+        rows.append((name, write_csv(df, f"{out_dir}/{name}", single_file=single_file)))
     return _summary(spark, rows, "report string, row_count bigint")
 
 
-def export_abc(spark: SparkSession, abc: DataFrame, out_dir: str) -> DataFrame:
-    n = write_csv(abc, f"{out_dir}/abc_classification")
+def export_abc(spark: SparkSession, abc: DataFrame, out_dir: str, single_file: bool = False) -> DataFrame:
+    """Write the ABC classification to ``out_dir/abc_classification``; one row with the count."""
+    n = write_csv(abc, f"{out_dir}/abc_classification", single_file=single_file)
     return _summary(spark, [("abc_classification", n)], "output string, row_count bigint")
 
 
