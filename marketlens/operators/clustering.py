@@ -78,23 +78,25 @@ def assign_nearest(points: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
-def _cluster_stats(assigned: DataFrame) -> DataFrame:
-    """Per cluster: size, element-wise sum, and sum of squared norms; all in one row."""
+def _cluster_stats(assigned: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per cluster: size, element-wise sum and sum of squared norms; one row per ``by`` group."""
     norm2 = _sq_dist(F.col("features"), F.array(*[F.lit(0.0)] * WIDTH))
-    per = assigned.groupBy("cluster").agg(
+    per = assigned.groupBy(*by, "cluster").agg(
         F.count(F.lit(1)).alias("n"),
         F.array(*[F.sum(F.col("features")[j]) for j in range(WIDTH)]).alias("s"),
         F.sum(norm2).alias("q"),
     )
-    return per.agg(F.collect_list(F.struct("cluster", "n", "s", "q")).alias("_stats"))
+    return per.groupBy(*by).agg(F.collect_list(F.struct("cluster", "n", "s", "q")).alias("_stats"))
 
 
-def silhouette_scores(assigned: DataFrame) -> DataFrame:
+def silhouette_scores(assigned: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``silhouette``: the per-point silhouette with squared Euclidean distance.
 
     a = mean squared distance to the other members of its cluster, b = the
     smallest mean squared distance to another non-empty cluster; a point alone
-    in its cluster scores 0.
+    in its cluster scores 0. With ``by``, each group of rows (for example one
+    fit per value of k) is a separate clustering; its per-cluster table, k
+    rows, is broadcast.
     """
     x = F.col("features")
     xx = _sq_dist(x, F.array(*[F.lit(0.0)] * WIDTH))
@@ -120,9 +122,10 @@ def silhouette_scores(assigned: DataFrame) -> DataFrame:
         .when(F.col("_a") > F.col("_b"), F.col("_b") / F.col("_a") - F.lit(1.0))
         .otherwise(F.lit(0.0))
     )
+    stats = F.broadcast(_cluster_stats(assigned, by))
+    joined = assigned.join(stats, list(by), "inner") if by else assigned.crossJoin(stats)
     return (
-        assigned.crossJoin(F.broadcast(_cluster_stats(assigned)))
-        .withColumn("_xx", xx)
+        joined.withColumn("_xx", xx)
         .withColumns({"_a": F.when(own["n"] > 1, a), "_b": b})
         .withColumn("silhouette", s)
         .drop("_stats", "_xx", "_a", "_b")
@@ -185,17 +188,37 @@ def kmeans_clusters(prepared: DataFrame, model) -> DataFrame:
     return sizes.join(F.broadcast(model_centres(spark, model)), "cluster").orderBy("cluster")
 
 
-def evaluate_k(prepared: DataFrame, k: int, seed: int = 42, max_iter: int = 100) -> tuple:
-    """Fit one k and return ``(k, silhouette, wssse, model)``; both scores come from one job."""
-    model = fit_kmeans(prepared, k, seed, max_iter)
+def evaluate_models(prepared: DataFrame, models: dict) -> dict[int, tuple]:
+    """Silhouette and squared error of several fits at once: ``{k: (silhouette, wssse)}``.
+
+    The centres of all fits (a few dozen rows) are broadcast as one array per
+    k; every point is assigned under each fit, and one grouped pass scores
+    them all, instead of one set of jobs per fit.
+    """
     spark = prepared.sparkSession
-    centres = model_centres(spark, model)
-    assigned = fitted_assignment(prepared, model).persist()
+    rows = [(int(k), i, [float(v) for v in c]) for k, m in models.items() for i, c in enumerate(m.clusterCenters())]
+    centres = spark.createDataFrame(rows, "k int, cluster int, centre array<double>")
+    arrays = centres.groupBy("k").agg(F.array_sort(F.collect_list(F.struct("cluster", "centre"))).alias("_centres"))
+    nearest = F.array_min(
+        F.transform(
+            F.col("_centres"),
+            lambda c: F.struct(_sq_dist(F.col("features"), c["centre"]).alias("d"), c["cluster"].alias("i")),
+        )
+    )
+    assigned = (
+        prepared.select("product_id", "features")
+        .crossJoin(F.broadcast(arrays))
+        .select("k", "product_id", "features", nearest["i"].alias("cluster"), nearest["d"].alias("_d"))
+        .persist()
+    )
     try:
-        row = silhouette(assigned).crossJoin(wssse(assigned, centres)).first()
+        scored = silhouette_scores(assigned, by=("k",)).groupBy("k").agg(
+            F.when(F.countDistinct("cluster") >= 2, F.avg("silhouette")).alias("silhouette"),
+            F.sum("_d").alias("wssse"),
+        )
+        return {r["k"]: (r["silhouette"], r["wssse"]) for r in scored.collect()}
     finally:
         assigned.unpersist()
-    return k, row["silhouette"], row["wssse"], model
 
 
 def select_k(
@@ -211,7 +234,8 @@ def select_k(
     ``k, silhouette, wssse, is_best`` (one row per k; a k with fewer than two
     non-empty clusters has NULL silhouette and is never best; the smaller k
     wins ties). Fits run concurrently as independent Spark jobs, like
-    cross-validation with ``parallelism``. The caller unpersists ``prepared``.
+    cross-validation with ``parallelism``, and are scored together in one
+    pass. The caller unpersists ``prepared``.
     """
     spark = points.sparkSession
     prepared = arranged(points).persist()
@@ -219,14 +243,15 @@ def select_k(
     prepared.count()
     ks = list(k_values)
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
-        results = list(pool.map(lambda k: evaluate_k(prepared, k, seed, max_iter), ks))
+        models = dict(zip(ks, pool.map(lambda k: fit_kmeans(prepared, k, seed, max_iter), ks)))
+    scores = evaluate_models(prepared, models)
+    results = [(k, *scores[k], models[k]) for k in ks]
     scored = [r for r in results if r[1] is not None]
     best = max(scored, key=lambda r: (r[1], -r[0])) if scored else None
     rows = [(int(k), s, float(w) if w is not None else None, best is not None and k == best[0])
             for k, s, w, _ in results]
     schema = "k int, silhouette double, wssse double, is_best boolean"
-    scores = spark.createDataFrame(rows, schema)
-    return scores, (best[3] if best else None), prepared
+    return spark.createDataFrame(rows, schema), (best[3] if best else None), prepared
 
 
 # ---------------------------------------------------------------- cluster reports

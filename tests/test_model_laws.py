@@ -94,3 +94,20 @@ def test_kmeans_assign_agrees_with_the_fit(spark, odd):
     fitted = {r.cluster: r.size for r in J.kmeans_fit(spark, odd, k=4).collect()}
     assert sizes == fitted
     assert assigned.count() == J.product_features(spark, odd).count()
+
+
+def test_batched_scores_equal_single_fit_scores(spark, odd):
+    from marketlens.operators import clustering as KM
+    from marketlens.operators import features as FE
+
+    points = FE.standardize(FE.assemble_features(FE.with_log_features(J.product_features(spark, odd))))
+    scores, model, prepared = KM.select_k(points, k_values=range(2, 5))
+    try:
+        best = [r for r in scores.collect() if r.is_best][0]
+        assigned = KM.fitted_assignment(prepared, model)
+        single = KM.silhouette(assigned).first()[0]
+        err = KM.wssse(assigned, KM.model_centres(spark, model)).first()[0]
+        assert abs(best.silhouette - single) < 1e-12
+        assert abs(best.wssse - err) <= 1e-9 * max(1.0, err)
+    finally:
+        prepared.unpersist()
