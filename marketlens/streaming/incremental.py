@@ -14,8 +14,9 @@ partitions.
 Per batch this costs the batch's rows, a scan of the landed orders and
 items filtered to the touched orders by a semi-join (only their rows enter
 the fact's joins and shuffles), the touched groups' delta-log partitions and
-the small per-group state; the report is never rebuilt from all history. Every write is keyed by the batch id and replaces that
-batch's output, so a replayed batch changes nothing.
+the small per-group state; the report is never rebuilt from all history.
+Every write is keyed by the batch id and replaces that batch's output, so a
+replayed batch changes nothing.
 """
 
 from __future__ import annotations
