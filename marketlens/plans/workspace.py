@@ -1,9 +1,10 @@
 """Where jobs keep their outputs, state and checkpoints.
 
-The location is the cluster's shared checkpoint folder, read from the
-session (``spark.checkpoint.dir``). Only when the session names none, as in
-local runs and tests, a fresh scratch folder is created and registered as
-the checkpoint folder.
+The location is the cluster's shared checkpoint folder as configured in
+``spark.checkpoint.dir``. It is the same for every application that uses the
+setting, so a restarted job finds its stream progress and replaces its earlier
+outputs. Only a local session without the setting, as in tests, gets a scratch
+folder of its own.
 """
 
 from __future__ import annotations
@@ -16,18 +17,24 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a local scratch one only if none is set."""
+    """The shared folder configured for the session.
+
+    Raises ValueError if a session on a cluster has none: each executor would
+    write to its own disk and later reads would miss most rows.
+    """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="marketlens-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
     return base.rstrip("/")
 
 
 def job_dir(spark: SparkSession, input_root: str, name: str) -> str:
-    """A stable folder for one job over one input root, so reruns replace their own outputs."""
+    """A folder for one job over one input root, the same in every application."""
     tag = hashlib.sha1(input_root.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/marketlens/{tag}/{name}"
 
