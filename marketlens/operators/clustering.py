@@ -167,8 +167,14 @@ def arranged(points: DataFrame, partitions: int | None = None, rows_per_partitio
 
 
 def fit_kmeans(prepared: DataFrame, k: int, seed: int = 42, max_iter: int = 100):
-    """Fit K-Means (Euclidean, k-means|| initialisation) on ``_vec`` of :func:`arranged` points."""
-    return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_vec", predictionCol="cluster").fit(prepared)
+    """Fit K-Means (Euclidean, k-means|| initialisation) on ``_vec`` of :func:`arranged` points.
+
+    The row solver also fits fewer distinct points than ``k``, with fewer centres.
+    """
+    estimator = KMeans(
+        k=k, seed=seed, maxIter=max_iter, featuresCol="_vec", predictionCol="cluster", solver="row"
+    )
+    return estimator.fit(prepared)
 
 
 def model_centres(spark: SparkSession, model) -> DataFrame:

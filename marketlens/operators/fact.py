@@ -13,8 +13,9 @@ order rows rather than the fact, and the order rows and payment rollups are
 both grouped by ``order_id``, so that join needs no extra shuffle. The item
 side meets products and sellers on their own keys (Spark broadcasts either
 when its measured size is small, else shuffles both sides) and then the
-order side on ``order_id``. Adaptive execution splits skewed partitions (one
-seller holds a tenth of all items, one product a few percent) at run time.
+order side on ``order_id``. Adaptive execution splits the partition of a hot
+seller at run time, and that of a hot product if cleaned products are written
+before the join: a fresh aggregate isn't shuffled again and can't be split.
 When reports only need order columns, Catalyst drops the product and payment
 joins entirely: both sides are unique per key after cleaning.
 """
@@ -124,10 +125,9 @@ def order_fact(tables: dict[str, DataFrame], statuses: Sequence[str] | None = No
     )
 
 
-def join_item_products(tables: dict[str, DataFrame]) -> DataFrame:
-    items = C.valid_items(tables["order_items"])
-    products = C.clean_products(tables["products"], tables["category_translation"])
-    return items.join(products, "product_id", "left").select(
+def join_item_products(items_valid: DataFrame, products_clean: DataFrame) -> DataFrame:
+    """Valid items with attributes of cleaned products; unknown products keep NULLs."""
+    return items_valid.join(products_clean, "product_id", "left").select(
         "order_id", "order_item_id", "product_id", "price", "product_category_name_english",
         "product_weight_g", "product_volume_cm3",
     )

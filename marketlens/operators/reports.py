@@ -167,12 +167,12 @@ def item_counts(fact: DataFrame, key: str) -> DataFrame:
     return fact.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
 
 
-def lookup_join(fact: DataFrame, lookup: DataFrame | None = None, broadcast_lookup: bool | None = None) -> DataFrame:
+def lookup_join(fact: DataFrame, lookup: DataFrame | None = None, broadcast_lookup: bool = True) -> DataFrame:
     """Inner join of the fact to a small table of seller states; NULL states drop out.
 
-    ``broadcast_lookup`` True forces a broadcast of the lookup side; the
-    default leaves it to Spark's size-checked choice, which broadcasts a small
-    table and shuffles a large one.
+    The lookup has one row per state, however large the fact is, so it is
+    broadcast and the fact is not shuffled by state. For a lookup that may be
+    large, ``broadcast_lookup=False`` leaves the choice to Spark.
     """
     lookup = distinct_seller_states(fact) if lookup is None else lookup
     if broadcast_lookup:

@@ -30,15 +30,47 @@ FACT_TABLES = (
 
 
 def tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
-    """The named raw tables with their declared schemas, headers checked once per application."""
+    """The named raw tables with their declared schemas, headers checked."""
     return load_tables(spark, root, names=names)
 
 
+def written_products(spark: SparkSession, root: str, raw: dict[str, DataFrame]) -> DataFrame:
+    """Cleaned products, written and read back.
+
+    Only a join of two sides that are both shuffled for it lets Spark split the
+    product that very many items share; a fresh aggregate isn't shuffled again.
+    """
+    products = C.clean_products(raw["products"], raw["category_translation"])
+    return materialize(products, spark, root, "products")
+
+
 def fact(spark: SparkSession, root: str) -> DataFrame:
-    """The item-grain order fact built from the seven tables it needs."""
+    """The item-grain order fact built from the seven tables it needs.
+
+    For reports without product attributes, from which Spark drops the product
+    join altogether; the others take :func:`product_fact`.
+    """
     return Fa.order_fact(tables(spark, root, *FACT_TABLES))
 
 
+def product_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The same fact over written products, in which a hot product's items are split."""
+    raw = tables(spark, root, *FACT_TABLES)
+    return Fa.build_fact(
+        C.clean_orders(raw["shop_orders"]),
+        C.valid_items(raw["order_items"]),
+        written_products(spark, root, raw),
+        raw["sellers"],
+        raw["customers"],
+        Fa.payment_rollup(raw["order_payments"]),
+    )
+
+
+def written_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact written once, for jobs that read it several times."""
+    return materialize(product_fact(spark, root), spark, root, "fact")
+
+
 # ---------------------------------------------------------------- cleaning
 
 def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +157,8 @@ def payment_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def join_item_products(spark: SparkSession, root: str) -> DataFrame:
     """Valid items with their cleaned product attributes."""
-    return Fa.join_item_products(tables(spark, root, "order_items", "products", "category_translation"))
+    raw = tables(spark, root, "order_items", "products", "category_translation")
+    return Fa.join_item_products(C.valid_items(raw["order_items"]), written_products(spark, root, raw))
 
 
 def join_item_sellers(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +183,7 @@ def join_order_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def order_fact(spark: SparkSession, root: str) -> DataFrame:
     """The 42-column item-grain order fact."""
-    return fact(spark, root)
+    return product_fact(spark, root)
 
 
 # ---------------------------------------------------------------- reports
@@ -162,7 +195,7 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and item measures per English category."""
-    return R.category_revenue(fact(spark, root))
+    return R.category_revenue(product_fact(spark, root))
 
 
 def seller_state_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -187,7 +220,7 @@ def seller_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def product_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, units, means, weight and volume per product."""
-    return R.product_analysis(fact(spark, root))
+    return R.product_analysis(product_fact(spark, root))
 
 
 def product_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -202,7 +235,7 @@ def distinct_seller_states(spark: SparkSession, root: str) -> DataFrame:
 
 def item_counts_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Items per English category."""
-    return R.item_counts(fact(spark, root), "product_category_name_english")
+    return R.item_counts(product_fact(spark, root), "product_category_name_english")
 
 
 def item_counts_by_seller_state(spark: SparkSession, root: str) -> DataFrame:
@@ -217,12 +250,12 @@ def lookup_join(spark: SparkSession, root: str) -> DataFrame:
 
 def top_delivered_categories(spark: SparkSession, root: str) -> DataFrame:
     """The ten categories with the most delivered revenue."""
-    return R.top_delivered_categories(fact(spark, root))
+    return R.top_delivered_categories(product_fact(spark, root))
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
     """The fifteen categories with the most revenue."""
-    return R.top_categories(fact(spark, root))
+    return R.top_categories(product_fact(spark, root))
 
 
 def top_seller_states(spark: SparkSession, root: str) -> DataFrame:
@@ -447,7 +480,7 @@ def select_k(spark: SparkSession, root: str) -> DataFrame:
 def segment_products(spark: SparkSession, root: str) -> DataFrame:
     """K-Means segments with k chosen by silhouette, labelled by revenue and written."""
     out = job_dir(spark, root, "segment_products")
-    segments, _ = PL.segment_products(spark, fact(spark, root), out)
+    segments, _ = PL.segment_products(spark, written_fact(spark, root), out)
     return segments
 
 
@@ -460,7 +493,7 @@ def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def export_reports(spark: SparkSession, root: str) -> DataFrame:
     """Write the seven reports as CSV folders."""
-    f = fact(spark, root)
+    f = written_fact(spark, root)
     out = job_dir(spark, root, "export_reports")
     return PL.export_reports(spark, {name: build(f) for name, build in PL.REPORTS.items()}, out)
 
@@ -472,13 +505,13 @@ def export_abc(spark: SparkSession, root: str) -> DataFrame:
 
 def export_fact(spark: SparkSession, root: str) -> DataFrame:
     """Write the fact's 21 BI columns as a CSV folder."""
-    return PL.export_fact(spark, fact(spark, root), job_dir(spark, root, "export_fact"))
+    return PL.export_fact(spark, product_fact(spark, root), job_dir(spark, root, "export_fact"))
 
 
 def export_product_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Segment products and write them as a CSV folder."""
     out = job_dir(spark, root, "export_product_clusters")
-    segments, _ = PL.segment_products(spark, fact(spark, root), out)
+    segments, _ = PL.segment_products(spark, written_fact(spark, root), out)
     return spark.createDataFrame([("product_clusters", segments.count())], "output string, row_count bigint")
 
 

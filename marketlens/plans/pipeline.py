@@ -119,14 +119,21 @@ def segment_products(
 
     Writes ``out_dir/product_clusters`` and returns ``(segments, scores)``:
     the segments read back from that folder (so the result no longer
-    depends on the cached fit input) and the per-k scores.
+    depends on the cached fit input) and the per-k scores. The fitted model is
+    saved in ``out_dir/kmeans_model``, to assign new products later. Where no k
+    gives two clusters, as with very few products, nothing is written and there
+    are no segments.
     """
     features = FE.product_features(fact)
     points = FE.standardize(FE.assemble_features(FE.with_log_features(features)))
     scores, model, prepared = KM.select_k(points, k_values, seed, max_iter)
     try:
         if model is None:
-            raise ValueError("no k gave two or more non-empty clusters")
+            none = features.withColumns(
+                {"cluster": F.lit(None).cast("int"), "cluster_label": F.lit(None).cast("string")}
+            ).select(*CLUSTER_EXPORT_COLUMNS)
+            return spark.createDataFrame([], none.schema), scores
+        model.write().overwrite().save(f"{out_dir}/kmeans_model")
         assigned = KM.fitted_assignment(prepared, model).select("product_id", "cluster")
         clustered = features.join(assigned, "product_id", "inner")
         labels = KM.label_clusters(clustered).select("product_id", "cluster_label")

@@ -57,27 +57,18 @@ def _open(spark: SparkSession, name: str, path: str, fmt: str, schema=None) -> D
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-# Tables whose header matched, per Spark application, so a session checks each input once.
-_VERIFIED: set[tuple[str, str, str]] = set()
+def _checked_columns(name: str, path: str, found: list[str]) -> None:
+    expected = RAW_SCHEMAS[name].fieldNames()
+    if found != expected:
+        raise SchemaMismatchError(f"table {name} at {path} has columns {found}, expected {expected}")
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", check: bool = True) -> DataFrame:
-    """Read one raw table with its declared schema, checking its header first.
-
-    The check reads the file footer or CSV header; within one Spark
-    application each table is checked once.
-    """
-    schema = RAW_SCHEMAS[name]
+    """Read one raw table with its declared schema, checking its file footer or CSV header first."""
     path = table_path(root, name, fmt)
-    seen = (spark.sparkContext.applicationId, path, fmt)
-    if check and seen not in _VERIFIED:
-        found = _open(spark, name, path, fmt).columns
-        if list(found) != schema.fieldNames():
-            raise SchemaMismatchError(
-                f"table {name} at {path} has columns {list(found)}, expected {schema.fieldNames()}"
-            )
-        _VERIFIED.add(seen)
-    return _open(spark, name, path, fmt, schema)
+    if check:
+        _checked_columns(name, path, _open(spark, name, path, fmt).columns)
+    return _open(spark, name, path, fmt, RAW_SCHEMAS[name])
 
 
 def load_tables(
@@ -89,16 +80,18 @@ def load_tables(
 ) -> dict[str, DataFrame]:
     """Read the named raw tables (all nine by default) from ``root``.
 
-    Fails with :class:`MissingTablesError` naming every absent table, and with
-    :class:`SchemaMismatchError` when a header differs from the declared
-    columns. Only file listings and footers are read here; the data stays lazy.
+    Fails with :class:`MissingTablesError` naming every absent table, and only
+    then with :class:`SchemaMismatchError` when a header differs from the
+    declared columns. Both are checked on every call. Only file listings and
+    footers are read here; the data stays lazy.
     """
     names = list(names)
-    tables: dict[str, DataFrame] = {}
+    columns: dict[str, list[str]] = {}
     missing: list[str] = []
     for name in names:
+        schema = None if check else RAW_SCHEMAS[name]
         try:
-            tables[name] = read_table(spark, root, name, fmt, check=check)
+            columns[name] = list(_open(spark, name, table_path(root, name, fmt), fmt, schema).columns)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 missing.append(name)
@@ -106,7 +99,9 @@ def load_tables(
                 raise
     if missing:
         raise MissingTablesError(missing, root)
-    return tables
+    for name in names:
+        _checked_columns(name, table_path(root, name, fmt), columns[name])
+    return {name: read_table(spark, root, name, fmt, check=False) for name in names}
 
 
 def load_table_summary(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:

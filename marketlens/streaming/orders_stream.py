@@ -39,12 +39,15 @@ ITEM_COLUMNS = RAW_SCHEMAS["order_items"].fieldNames()
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` dropped into ``source_dir``, oldest first."""
+    """Stream the files of table ``name`` under ``source_dir``, oldest first.
+
+    Takes single files ``<name>*.parquet`` as well as folders of that name that
+    hold any number of files.
+    """
     return (
         spark.readStream.schema(RAW_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
+        .parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")
     )
 
 
