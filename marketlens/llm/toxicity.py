@@ -47,7 +47,7 @@ CLEARLY = 3.0
 MAX_LABELLED = 400_000
 
 #: Bytes of text that are looked at together.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 
 _WORD = np.zeros(256, np.uint8)  # each byte of a word in lower case, else 0
 _WORD[48:58] = range(48, 58)
@@ -135,6 +135,20 @@ def class_ratios(toxic: np.ndarray, ordinary: np.ndarray, everything: np.ndarray
     return (log_likelihood(toxic) - log_likelihood(ordinary)).astype(np.float32).ravel()
 
 
+def filled_cells(table: int, block: int, counts: np.ndarray) -> pa.RecordBatch:
+    """One row with the cells of a block that aren't empty, and their counts."""
+    filled = np.flatnonzero(counts)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([table], pa.int32()),
+            pa.array([block], pa.int32()),
+            pa.array([filled.astype(np.int32).tobytes()], pa.binary()),
+            pa.array([counts[filled].astype(np.int64).tobytes()], pa.binary()),
+        ],
+        ["table", "block", "cells", "counts"],
+    )
+
+
 def count_cells(texts: DataFrame) -> np.ndarray:
     """Counts of cells in three tables: unlabelled, ordinary and toxic text.
 
@@ -150,7 +164,7 @@ def count_cells(texts: DataFrame) -> np.ndarray:
 
         def add_waiting(table: int) -> None:
             cells, _ = table_cells(b" ".join(waiting[table]) + b" ")
-            counts[table] += np.bincount(cells, minlength=N_CELLS).astype(np.uint32)
+            np.add.at(counts[table], cells, np.uint32(1))
             waiting[table], sizes[table] = [], 0
 
         for batch in batches:
@@ -163,36 +177,22 @@ def count_cells(texts: DataFrame) -> np.ndarray:
         for table in range(3):
             add_waiting(table)
             for block in range(N_BLOCKS):
-                part = counts[table, block * size : (block + 1) * size]
-                filled = np.flatnonzero(part)
-                if len(filled):
-                    row = [table], [block], [filled.astype(np.int32).tobytes()], [part[filled].astype(np.int64).tobytes()]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(x, t) for x, t in zip(row, (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
-                        ["table", "block", "cells", "counts"],
-                    )
+                yield filled_cells(table, block, counts[table, block * size : (block + 1) * size])
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
             for cells, part in zip(batch["cells"].to_pylist(), batch["counts"].to_pylist()):
                 counts[np.frombuffer(cells, np.int32)] += np.frombuffer(part, np.int64)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "table": pa.array([key[0].as_py()], pa.int32()),
-                "block": pa.array([key[1].as_py()], pa.int32()),
-                "counts": pa.array([counts.tobytes()], pa.binary()),
-            }
-        )
-
-    tables = texts.select("text", "table").mapInArrow(
-        count, "table int, block int, cells binary, counts binary"
-    )
-    added = tables.groupBy("table", "block").applyInArrow(add, "table int, block int, counts binary")
-    counts = np.zeros((3, N_CELLS), np.int64)
-    for row in added.toLocalIterator():
-        part = np.frombuffer(row["counts"], np.int64)
-        counts[row["table"], row["block"] * size : (row["block"] + 1) * size] = part
+        yield filled_cells(key[0].as_py(), key[1].as_py(), counts)
+
+    columns = "table int, block int, cells binary, counts binary"
+    tables = texts.select("text", "table").mapInArrow(count, columns)
+    added = tables.groupBy("table", "block").applyInArrow(add, columns)
+    counts = np.zeros((3, N_CELLS), np.float32)
+    for row in added.collect():
+        cells = np.frombuffer(row["cells"], np.int32) + row["block"] * size
+        counts[row["table"], cells] = np.frombuffer(row["counts"], np.int64)
     return counts
 
 
