@@ -68,6 +68,7 @@ class TokenCounter:
 
     def _encode(self, batch: list[str]) -> None:
         self._known.update(zip(batch, map(len, self.model.encode(batch, num_threads=1))))
+        self._known[""] = 1  # a space that ends a text; the model puts none before nothing
 
     def count(self, text: str) -> int:
         """The number of tokens of one text."""
