@@ -132,6 +132,33 @@ def seller_performance(fact: DataFrame) -> DataFrame:
     )
 
 
+def seller_monthly_revenue(fact: DataFrame) -> DataFrame:
+    """Per seller and purchase month: revenue and items; orders without a month are a row of their own."""
+    return fact.groupBy("seller_id", "order_yearmonth").agg(revenue(), F.count(F.lit(1)).alias("items_sold"))
+
+
+def review_score_by_category(fact: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per category: mean review score, reviews, and share of scores 1 and 2 (%).
+
+    A review counts once in each category of its order. Reviews of orders
+    without items, or without a score, are left out.
+    """
+    category = "product_category_name_english"
+    score = F.col("review_score")
+    scored = reviews.where(score.isNotNull()).select("order_id", "review_score")
+    return (
+        fact.select("order_id", category)
+        .distinct()
+        .join(scored, "order_id")
+        .groupBy(category)
+        .agg(
+            _avg("review_score").alias("avg_review_score"),
+            F.count(F.lit(1)).alias("review_count"),
+            round_half_up_ratio(F.count_if(score <= 2), F.count(F.lit(1)), 2).alias("low_score_share"),
+        )
+    )
+
+
 def product_analysis(fact: DataFrame) -> DataFrame:
     """Per product: revenue, units, mean price and freight, weight and volume."""
     return (
@@ -348,6 +375,18 @@ SELECT seller_id, seller_city, seller_state, {_sql_sum('total_item_value')} AS r
 FROM fact GROUP BY seller_id, seller_city, seller_state ORDER BY revenue DESC NULLS LAST
 """)
 
+SELLER_MONTHLY_REVENUE_SQL = over_fact(f"""
+SELECT seller_id, order_yearmonth, {_sql_sum('total_item_value')} AS revenue, count(*) AS items_sold
+FROM fact GROUP BY seller_id, order_yearmonth
+""")
+
+REVIEW_SCORE_BY_CATEGORY_SQL = over_fact(f"""
+SELECT product_category_name_english, avg(review_score) AS avg_review_score, count(*) AS review_count,
+  {sql_ratio('count(*) FILTER (WHERE review_score <= 2)', 'count(*)', 2)} AS low_score_share
+FROM (SELECT DISTINCT order_id, product_category_name_english FROM fact) JOIN order_reviews USING (order_id)
+WHERE review_score IS NOT NULL GROUP BY product_category_name_english
+""")
+
 PRODUCT_ANALYSIS_SQL = over_fact(f"""
 SELECT product_id, product_category_name_english, {_sql_sum('total_item_value')} AS revenue,
   count(*) AS times_sold, {_sql_mean('price')} AS avg_price, {_sql_mean('freight_value')} AS avg_freight,

@@ -14,6 +14,7 @@ from marketlens.operators import cleaning as C
 from marketlens.operators import clustering as KM
 from marketlens.operators import fact as Fa
 from marketlens.operators import features as FE
+from marketlens.operators import logistics as L
 from marketlens.operators import profiling as P
 from marketlens.operators import ranking as K
 from marketlens.operators import reports as R
@@ -23,6 +24,7 @@ from marketlens.plans.workspace import job_dir, materialize
 from marketlens.sources.tables import load_tables
 from marketlens.streaming import incremental as INC
 from marketlens.streaming import orders_stream as OS
+from marketlens.streaming import stock_stream as SS
 
 FACT_TABLES = (
     "shop_orders", "order_items", "order_payments", "customers", "products", "category_translation", "sellers",
@@ -283,6 +285,42 @@ def approx_unique_customers_monthly(spark: SparkSession, root: str) -> DataFrame
     return R.approx_unique_customers_monthly(fact(spark, root))
 
 
+def seller_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and items per seller and purchase month."""
+    return R.seller_monthly_revenue(fact(spark, root))
+
+
+def review_score_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Review scores per English category."""
+    reviews = tables(spark, root, "order_reviews")["order_reviews"]
+    return R.review_score_by_category(product_fact(spark, root), reviews)
+
+
+# ---------------------------------------------------------------- warehouse and shipping
+
+def shipping_lanes(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries, distance, freight and lateness per seller state and customer state."""
+    places = L.zip_places(tables(spark, root, "geolocation")["geolocation"])
+    return L.shipping_lanes(fact(spark, root), materialize(places, spark, root, "zip_places"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift."""
+    baskets = fact(spark, root).select("order_id", "product_id").distinct()
+    return L.products_bought_together(materialize(baskets, spark, root, "baskets"))
+
+
+def inventory_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stock, turnover and days of cover of every product in the warehouses, with its ABC class."""
+    counts = L.holding_counts(tables(spark, root, "inventory")["inventory"])
+    return L.inventory_report(materialize(counts, spark, root, "counts"), fact(spark, root), _abc(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units per category for the next three months, and for the last three as a check."""
+    return L.demand_forecast(product_fact(spark, root))
+
+
 # ---------------------------------------------------------------- ranking
 
 def _abc(spark: SparkSession, root: str) -> DataFrame:
@@ -549,3 +587,10 @@ def streaming_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
     return OS.run_report_stream(
         spark, root, static, INC.DELIVERY_PERFORMANCE, job_dir(spark, root, "streaming_delivery_performance")
     )
+
+
+def streaming_low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the stock counts under ``root`` and return the products to be reordered per warehouse."""
+    state_dir = job_dir(spark, root, "streaming_low_stock_alerts")
+    SS.start_stock_counts(spark, root, state_dir).awaitTermination()
+    return SS.low_stock_alerts(spark, state_dir)

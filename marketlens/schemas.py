@@ -93,6 +93,18 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# The nine exports, and the stock counts of the marketplace's own warehouses.
+TABLE_SCHEMAS: dict[str, T.StructType] = RAW_SCHEMAS | {
+    "inventory": _schema(
+        ("count_id", T.LongType()),
+        ("count_date", T.DateType()),
+        ("warehouse_id", T.LongType()),
+        ("product_id", _S),
+        ("units_on_hand", _I),
+        ("reorder_level", _I),
+    ),
+}
+
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
 # The five order milestones, as exported text.

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.schemas import RAW_SCHEMAS, RAW_TABLES
+from marketlens.schemas import RAW_TABLES, TABLE_SCHEMAS
 from marketlens.sources.sinks import READ_NULL_MARK
 
 
@@ -58,7 +58,7 @@ def _open(spark: SparkSession, name: str, path: str, fmt: str, schema=None) -> D
 
 
 def _checked_columns(name: str, path: str, found: list[str]) -> None:
-    expected = RAW_SCHEMAS[name].fieldNames()
+    expected = TABLE_SCHEMAS[name].fieldNames()
     if found != expected:
         raise SchemaMismatchError(f"table {name} at {path} has columns {found}, expected {expected}")
 
@@ -68,7 +68,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     path = table_path(root, name, fmt)
     if check:
         _checked_columns(name, path, _open(spark, name, path, fmt).columns)
-    return _open(spark, name, path, fmt, RAW_SCHEMAS[name])
+    return _open(spark, name, path, fmt, TABLE_SCHEMAS[name])
 
 
 def load_tables(
@@ -89,7 +89,7 @@ def load_tables(
     columns: dict[str, list[str]] = {}
     missing: list[str] = []
     for name in names:
-        schema = None if check else RAW_SCHEMAS[name]
+        schema = None if check else TABLE_SCHEMAS[name]
         try:
             columns[name] = list(_open(spark, name, table_path(root, name, fmt), fmt, schema).columns)
         except AnalysisException as err:

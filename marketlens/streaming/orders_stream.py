@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens.functions import smallest_row_per_key
 from marketlens.operators import cleaning as C
 from marketlens.operators import fact as Fa
-from marketlens.schemas import RAW_SCHEMAS
+from marketlens.schemas import RAW_SCHEMAS, TABLE_SCHEMAS
 from marketlens.streaming.incremental import IncrementalReport, apply_batch, empty_report
 
 ORDER_COLUMNS = RAW_SCHEMAS["shop_orders"].fieldNames()
@@ -45,13 +45,13 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_t
     hold any number of files.
     """
     return (
-        spark.readStream.schema(RAW_SCHEMAS[name])
+        spark.readStream.schema(TABLE_SCHEMAS[name])
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")
     )
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace the ``batch_id`` partition of the table at ``path`` (idempotent on replay)."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -90,7 +90,7 @@ def start_clean_orders(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("order_id", *[F.col(f"_row.{c}").alias(c) for c in ORDER_COLUMNS[1:]])
-        _write_batch(rows, table_dir, batch_id)
+        write_batch(rows, table_dir, batch_id)
 
     writer = (
         current.writeStream.outputMode("update")
@@ -158,8 +158,8 @@ def start_report(
     def process(batch: DataFrame, batch_id: int) -> None:
         # Each landing write reads the batch's source files once; that costs less
         # than caching the whole batch first.
-        _write_batch(batch.filter(F.col("_kind") == "order").select("o.*"), f"{landing}/orders", batch_id)
-        _write_batch(batch.filter(F.col("_kind") == "item").select("i.*"), f"{landing}/items", batch_id)
+        write_batch(batch.filter(F.col("_kind") == "order").select("o.*"), f"{landing}/orders", batch_id)
+        write_batch(batch.filter(F.col("_kind") == "item").select("i.*"), f"{landing}/items", batch_id)
         apply_batch(spark, spec, state_dir, static, batch_id)
 
     writer = (

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-from marketlens.schemas import RAW_TABLES
+from marketlens.schemas import TABLE_SCHEMAS
 
 
 def data_root(name: str) -> str:
@@ -16,7 +16,7 @@ def data_root(name: str) -> str:
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in TABLE_SCHEMAS:
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 
