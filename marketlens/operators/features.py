@@ -78,17 +78,29 @@ def assemble_features(logged: DataFrame, columns=FEATURE_COLUMNS, output: str =
     return logged.select("product_id", F.array(*[F.col(c).cast("double") for c in columns]).alias(output))
 
 
-def standardize(assembled: DataFrame, input_col: str = "features_raw", output: str = "features") -> DataFrame:
+def feature_scaling(assembled: DataFrame, input_col: str = "features_raw") -> DataFrame:
+    """One row with the mean ``_mean`` and the sample standard deviation ``_sd`` of every element."""
+    width = len(FEATURE_COLUMNS)
+    return assembled.agg(
+        F.array(*[F.avg(F.col(input_col)[j]) for j in range(width)]).alias("_mean"),
+        F.array(*[F.stddev_samp(F.col(input_col)[j]) for j in range(width)]).alias("_sd"),
+    )
+
+
+def standardize(
+    assembled: DataFrame,
+    input_col: str = "features_raw",
+    output: str = "features",
+    scaling: DataFrame | None = None,
+) -> DataFrame:
     """Each element minus its mean over all rows, divided by its sample standard deviation.
 
     An element whose deviation is 0 or undefined (one row) becomes 0. The
-    statistics are one global aggregate row, broadcast to every task.
+    statistics are one global aggregate row, broadcast to every task; ``scaling``
+    takes those of other rows (:func:`feature_scaling`).
     """
     width = len(FEATURE_COLUMNS)
-    stats = assembled.agg(
-        F.array(*[F.avg(F.col(input_col)[j]) for j in range(width)]).alias("_mean"),
-        F.array(*[F.stddev_samp(F.col(input_col)[j]) for j in range(width)]).alias("_sd"),
-    )
+    stats = feature_scaling(assembled, input_col) if scaling is None else scaling
     x = F.col(input_col)
     scaled = F.array(
         *[

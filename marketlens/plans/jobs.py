@@ -9,6 +9,7 @@ summary of what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import cleaning as C
 from marketlens.operators import clustering as KM
@@ -522,6 +523,17 @@ def segment_products(spark: SparkSession, root: str) -> DataFrame:
     return segments
 
 
+def assign_new_products(spark: SparkSession, root: str, cutoff: str = "2018-07-01 00:00:00") -> DataFrame:
+    """Segments of the products first sold from ``cutoff`` on, by a model fitted on the sales before it."""
+    sales = written_fact(spark, root)
+    bought, start = F.col("order_purchase_timestamp"), F.lit(cutoff).cast("timestamp_ntz")
+    old = sales.where(bought < start)
+    model_dir = job_dir(spark, root, "assign_new_products")
+    PL.segment_products(spark, old, model_dir)
+    new = sales.where(bought >= start).join(old.select("product_id").distinct(), "product_id", "left_anti")
+    return PL.assign_segments(spark, new, model_dir)
+
+
 # ---------------------------------------------------------------- reconciliation, exports, full run
 
 def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -53,6 +53,10 @@ CLUSTER_EXPORT_COLUMNS: tuple[str, ...] = (
 )
 
 
+# A saved segmentation: one row per segment, each with the scaling of the features.
+SEGMENT_MODEL = "cluster int, cluster_label string, centre array<double>, _mean array<double>, _sd array<double>"
+
+
 class ReconciliationError(AssertionError):
     """Raised when a revenue report does not sum to the fact's total."""
 
@@ -120,18 +124,21 @@ def segment_products(
     Writes ``out_dir/product_clusters`` and returns ``(segments, scores)``:
     the segments read back from that folder (so the result no longer
     depends on the cached fit input) and the per-k scores. The fitted model is
-    saved in ``out_dir/kmeans_model``, to assign new products later. Where no k
-    gives two clusters, as with very few products, nothing is written and there
-    are no segments.
+    saved in ``out_dir/kmeans_model``, and in ``out_dir/segment_model`` what
+    :func:`assign_segments` needs: label and centre of each segment and the
+    scaling of the features. Where no k gives two clusters, as with very few
+    products, there are no segments and the segment model is empty.
     """
     features = FE.product_features(fact)
-    points = FE.standardize(FE.assemble_features(FE.with_log_features(features)))
+    assembled = FE.assemble_features(FE.with_log_features(features))
+    points = FE.standardize(assembled)
     scores, model, prepared = KM.select_k(points, k_values, seed, max_iter)
     try:
         if model is None:
             none = features.withColumns(
                 {"cluster": F.lit(None).cast("int"), "cluster_label": F.lit(None).cast("string")}
             ).select(*CLUSTER_EXPORT_COLUMNS)
+            spark.createDataFrame([], SEGMENT_MODEL).write.mode("overwrite").parquet(f"{out_dir}/segment_model")
             return spark.createDataFrame([], none.schema), scores
         model.write().overwrite().save(f"{out_dir}/kmeans_model")
         assigned = KM.fitted_assignment(prepared, model).select("product_id", "cluster")
@@ -141,8 +148,29 @@ def segment_products(
         export_product_clusters(spark, segments, out_dir)
     finally:
         prepared.unpersist()
-    schema = segments.schema
-    return read_csv(spark, f"{out_dir}/product_clusters", schema), scores
+    written = read_csv(spark, f"{out_dir}/product_clusters", segments.schema)
+    model_rows = (
+        written.select("cluster", "cluster_label")
+        .distinct()
+        .join(KM.model_centres(spark, model), "cluster")
+        .crossJoin(F.broadcast(FE.feature_scaling(assembled)))
+    )
+    model_rows.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/segment_model")
+    return written, scores
+
+
+def assign_segments(spark: SparkSession, fact: DataFrame, model_dir: str) -> DataFrame:
+    """The products of ``fact`` in the segments that :func:`segment_products` saved in ``model_dir``.
+
+    Nothing is fitted: features are scaled as those of the products that the
+    model was fitted on. Without segments there are no rows.
+    """
+    model = spark.read.schema(SEGMENT_MODEL).parquet(f"{model_dir}/segment_model")
+    assembled = FE.assemble_features(FE.with_log_features(FE.product_features(fact)))
+    points = FE.standardize(assembled, scaling=model.select("_mean", "_sd").limit(1))
+    assigned = KM.assign_nearest(points, model.select("cluster", "centre"))
+    segments = F.broadcast(model.select("cluster", "cluster_label", "centre"))  # one row per segment
+    return assigned.join(segments, "cluster").select("product_id", "features", "cluster", "cluster_label", "centre")
 
 
 # ---------------------------------------------------------------- reconciliation
