@@ -325,7 +325,8 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- ranking
 
 def _abc(spark: SparkSession, root: str) -> DataFrame:
-    return K.abc_classification(R.product_revenue(fact(spark, root)))
+    """The ABC classification over product revenue written once, as the ranking reads it twice."""
+    return K.abc_classification(materialize(R.product_revenue(fact(spark, root)), spark, root, "product_revenue"))
 
 
 def revenue_dense_rank(spark: SparkSession, root: str) -> DataFrame:
