@@ -9,7 +9,7 @@ tables; the test-suite compares the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import (
@@ -80,13 +80,18 @@ def with_item_value(items: DataFrame) -> DataFrame:
     return items.withColumn("total_item_value", item_total("price", "freight_value"))
 
 
+def has_valid_price() -> Column:
+    """Whether an item's price is a number above 0."""
+    return (F.col("price") > 0) & ~F.isnan("price")
+
+
 def valid_items(items: DataFrame) -> DataFrame:
     """Items whose price is a number above 0, with a parsed shipping limit and the item value.
 
     NULL, NaN, zero and negative prices are dropped; freight is not checked;
     repeated rows stay.
     """
-    kept = items.filter((F.col("price") > 0) & ~F.isnan("price"))
+    kept = items.filter(has_valid_price())
     return with_item_value(kept.withColumn("shipping_limit_date", parse_timestamp_text("shipping_limit_date")))
 
 

@@ -7,7 +7,7 @@ profile is one Spark job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import round_half_up_ratio
@@ -56,46 +56,87 @@ def missing_values(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _count(name: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
+def _metrics(totals: DataFrame, **values: Column) -> DataFrame:
+    """One row per metric from a single row of totals, so that the totals are computed once."""
+    rows = [F.struct(F.lit(name).alias("metric"), value.cast("bigint").alias("value")) for name, value in values.items()]
+    return totals.select(F.inline(F.array(*rows)))
 
 
 def row_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Row counts through cleaning and the fact's joins (products, sellers, orders, customers, payments).
 
     Twelve metrics; computed only when asked for, never inside the cleaning
-    itself.
+    itself. The joined rows are counted without building them: a left join gives
+    an item as many rows as its key has in the other table, at least one, so the
+    counts per key are multiplied in one pass over the items. Cleaned products
+    and payment rollups have one row per key and change no count. Items are
+    added up per seller before they meet the sellers, so a hot seller is no more
+    than one row per task.
     """
-    orders = tables["shop_orders"]
-    items = tables["order_items"]
-    translated = C.translate_categories(tables["products"], tables["category_translation"])
-    products = C.clean_products(tables["products"], tables["category_translation"])
-    valid = C.valid_items(items)
+    orders, products = tables["shop_orders"], tables["products"]
     orders_clean = C.clean_orders(orders)
-    with_products = valid.join(products, "product_id", "left")
-    with_sellers = with_products.join(tables["sellers"], "seller_id", "left")
-    with_orders = with_sellers.join(orders_clean, "order_id", "inner")
-    with_customers = with_orders.join(tables["customers"], "customer_id", "left")
-    with_payments = with_customers.join(Fa.payment_rollup(tables["order_payments"]), "order_id", "left")
-
-    raw = orders.agg(F.count(F.lit(1)).alias("r"), F.count_distinct("order_id").alias("d"))
-    prod = translated.agg(F.count(F.lit(1)).alias("r"), F.count_distinct("product_id").alias("d"))
-    item_counts = items.agg(F.count(F.lit(1)).alias("r")).crossJoin(valid.agg(F.count(F.lit(1)).alias("v")))
+    translated = C.translate_categories(products, tables["category_translation"])
+    n = F.count(F.lit(1))
+
+    customers = tables["customers"].groupBy("customer_id").agg(n.alias("_customers"))
+    sellers = tables["sellers"].groupBy("seller_id").agg(n.alias("_sellers"))
+    per_order = orders_clean.join(customers, "customer_id", "left").select(
+        "order_id", F.coalesce("_customers", F.lit(1)).alias("_in_order")
+    )
+    valid = C.has_valid_price()
+    matched = valid & F.col("_in_order").isNotNull()
+    per_seller = (
+        tables["order_items"]
+        .join(per_order, "order_id", "left")
+        .groupBy("seller_id")
+        .agg(
+            n.alias("items"),
+            F.count_if(valid).alias("valid"),
+            F.count_if(matched).alias("ordered"),
+            F.sum(F.when(matched, F.col("_in_order")).otherwise(0)).alias("with_customers"),
+        )
+        .join(sellers, "seller_id", "left")
+        .withColumn("_sellers", F.coalesce("_sellers", F.lit(1)))
+    )
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(rows), F.lit(0))
+
+    times = F.col("_sellers")
+    items = per_seller.agg(
+        total(F.col("items")).alias("items"),
+        total(F.col("valid")).alias("valid"),
+        total(F.col("valid") * times).alias("with_sellers"),
+        total(F.col("ordered") * times).alias("ordered"),
+        total(F.col("with_customers") * times).alias("with_customers"),
+    )
+    rows, keys = F.col("rows"), F.col("keys")
     parts = [
-        raw.select(F.lit("orders_raw").alias("metric"), F.col("r").alias("value")),
-        raw.select(F.lit("orders_duplicates_removed").alias("metric"), (F.col("r") - F.col("d")).alias("value")),
-        _count("orders_delivered", orders_clean.filter(F.col("order_status") == "delivered")),
-        prod.select(F.lit("products_joined").alias("metric"), F.col("r").alias("value")),
-        prod.select(F.lit("products_duplicates_removed").alias("metric"), (F.col("r") - F.col("d")).alias("value")),
-        item_counts.select(F.lit("items_raw").alias("metric"), F.col("r").alias("value")),
-        item_counts.select(F.lit("items_invalid_removed").alias("metric"), (F.col("r") - F.col("v")).alias("value")),
-        _count("items_with_products", with_products),
-        _count("items_with_sellers", with_sellers),
-        _count("fact_after_orders", with_orders),
-        _count("fact_after_customers", with_customers),
-        _count("fact_after_payments", with_payments),
+        _metrics(
+            orders.agg(n.alias("rows"), F.count_distinct("order_id").alias("keys")),
+            orders_raw=rows,
+            orders_duplicates_removed=rows - keys,
+        ),
+        _metrics(
+            orders_clean.agg(F.count_if(F.col("order_status") == "delivered").alias("rows")), orders_delivered=rows
+        ),
+        _metrics(
+            translated.agg(n.alias("rows"), F.count_distinct("product_id").alias("keys")),
+            products_joined=rows,
+            products_duplicates_removed=rows - keys,
+        ),
+        _metrics(
+            items,
+            items_raw=F.col("items"),
+            items_invalid_removed=F.col("items") - F.col("valid"),
+            items_with_products=F.col("valid"),
+            items_with_sellers=F.col("with_sellers"),
+            fact_after_orders=F.col("ordered"),
+            fact_after_customers=F.col("with_customers"),
+            fact_after_payments=F.col("with_customers"),
+        ),
     ]
-    return _union(parts).select("metric", F.col("value").cast("bigint").alias("value"))
+    return _union(parts)
 
 
 # ================================================================ DuckDB statements

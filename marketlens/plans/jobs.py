@@ -8,6 +8,7 @@ summary of what they wrote.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -483,30 +484,52 @@ def scatter_sample(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fitted clustering
 
+#: Every fit adds its centres, and the scaling of the features that they were fitted on.
+KMEANS_MODEL = "cluster int, centre array<double>, _mean array<double>, _sd array<double>, fitted_at timestamp"
+
+
+def _kept_fit(spark: SparkSession, root: str, k: int) -> DataFrame | None:
+    """The newest fit with ``k`` clusters that was kept for ``root``; None before the first."""
+    try:
+        fits = spark.read.schema(KMEANS_MODEL).parquet(job_dir(spark, root, f"kmeans_model-{k}"))
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    newest = F.broadcast(fits.agg(F.max("fitted_at").alias("fitted_at")))
+    return fits.join(newest, "fitted_at").select("cluster", "centre", "_mean", "_sd")
+
+
 def kmeans_fit(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
-    """Fit K-Means with ``k`` clusters; one row per non-empty cluster with its size and centre."""
-    features = _written_features(spark, root)
-    points = FE.standardize(FE.assemble_features(FE.with_log_features(features)))
-    prepared = KM.arranged(points).persist()
+    """Fit K-Means with ``k`` clusters; one row per non-empty cluster with its size and centre.
+
+    The fit is kept in the job folder for :func:`kmeans_assign`.
+    """
+    assembled = FE.assemble_features(FE.with_log_features(_written_features(spark, root)))
+    prepared = KM.arranged(FE.standardize(assembled)).persist()
     try:
         model = KM.fit_kmeans(prepared, k)
         rows = [tuple(r) for r in KM.kmeans_clusters(prepared, model).collect()]
+        kept = KM.model_centres(spark, model).crossJoin(F.broadcast(FE.feature_scaling(assembled)))
+        kept = kept.withColumn("fitted_at", F.current_timestamp()).coalesce(1)
+        kept.write.mode("append").parquet(job_dir(spark, root, f"kmeans_model-{k}"))
     finally:
         prepared.unpersist()
     return spark.createDataFrame(rows, "cluster int, size bigint, centre array<double>")
 
 
 def kmeans_assign(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
-    """Every product's cluster under a K-Means fit with ``k`` clusters (the nearest fitted centre)."""
-    features = _written_features(spark, root)
-    points = FE.standardize(FE.assemble_features(FE.with_log_features(features)))
-    prepared = KM.arranged(points).persist()
-    try:
-        model = KM.fit_kmeans(prepared, k)
-        assigned = KM.fitted_assignment(prepared, model).select("product_id", "cluster")
-        return materialize(assigned, spark, root, "kmeans_assignment")
-    finally:
-        prepared.unpersist()
+    """Every product's cluster, the nearest centre of the kept fit with ``k`` clusters.
+
+    Fits only where :func:`kmeans_fit` has not run yet. Products that came later
+    are scaled like those of the fit.
+    """
+    if _kept_fit(spark, root, k) is None:
+        kmeans_fit(spark, root, k)
+    model = _kept_fit(spark, root, k)
+    assembled = FE.assemble_features(FE.with_log_features(_features(spark, root)))
+    points = FE.standardize(assembled, scaling=model.select("_mean", "_sd").limit(1))
+    return KM.assign_nearest(points, model.select("cluster", "centre")).select("product_id", "cluster")
 
 
 def select_k(spark: SparkSession, root: str) -> DataFrame:

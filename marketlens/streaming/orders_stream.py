@@ -38,17 +38,17 @@ ORDER_COLUMNS = RAW_SCHEMAS["shop_orders"].fieldNames()
 ITEM_COLUMNS = RAW_SCHEMAS["order_items"].fieldNames()
 
 
-def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` under ``source_dir``, oldest first.
 
     Takes single files ``<name>*.parquet`` as well as folders of that name that
-    hold any number of files.
+    hold any number of files. A micro-batch takes all files that have arrived, so
+    a backlog costs one pass and not one per file; ``files_per_batch`` limits it.
     """
-    return (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")
-    )
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -113,11 +113,11 @@ def current_orders(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming reports
 
-def _tagged_union(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = read_stream(spark, source_dir, "shop_orders").select(
+def _tagged_union(spark: SparkSession, source_dir: str, files_per_batch: int | None) -> DataFrame:
+    orders = read_stream(spark, source_dir, "shop_orders", files_per_batch).select(
         F.lit("order").alias("_kind"), F.struct(*ORDER_COLUMNS).alias("o")
     )
-    items = read_stream(spark, source_dir, "order_items").select(
+    items = read_stream(spark, source_dir, "order_items", files_per_batch).select(
         F.lit("item").alias("_kind"), F.struct(*ITEM_COLUMNS).alias("i")
     )
     return orders.unionByName(items, allowMissingColumns=True)
@@ -146,6 +146,7 @@ def start_report(
     spec: IncrementalReport,
     state_dir: str,
     available_now: bool = True,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start a stream that lands orders and items and keeps a report current in ``state_dir/report``.
 
@@ -163,7 +164,7 @@ def start_report(
         apply_batch(spark, spec, state_dir, static, batch_id)
 
     writer = (
-        _tagged_union(spark, source_dir)
+        _tagged_union(spark, source_dir, files_per_batch)
         .writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
         .foreachBatch(process)
     )
@@ -181,9 +182,10 @@ def run_report_stream(
     static: dict[str, DataFrame],
     spec: IncrementalReport,
     state_dir: str,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Fold every file available now into the report, then return it."""
-    start_report(spark, source_dir, static, spec, state_dir).awaitTermination()
+    start_report(spark, source_dir, static, spec, state_dir, files_per_batch=files_per_batch).awaitTermination()
     try:
         return read_report(spark, state_dir)
     except AnalysisException:

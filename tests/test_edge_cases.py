@@ -6,6 +6,8 @@ import pytest
 
 from marketlens.operators import cleaning as C
 from marketlens.operators import fact as Fa
+from marketlens.operators import features as FE
+from marketlens.operators import profiling as P
 from marketlens.operators import ranking as K
 from marketlens.operators import reports as R
 from marketlens.schemas import RAW_SCHEMAS
@@ -94,6 +96,84 @@ def test_delivery_performance(spark, tables):
     assert got == {"SP": (3.0, 0.0, 0, 2, 0.0), "RJ": (12.0, 2.0, 1, 1, 100.0)}
 
 
+def test_seller_performance(spark, tables):
+    got = {r.seller_id: tuple(r)[1:] for r in R.seller_performance(Fa.order_fact(tables)).collect()}
+    assert got == {
+        "s1": ("sao paulo", "SP", 165.0, 2, 2, 1, 3.0, 75.0),
+        "s2": ("rio", "RJ", 120.0, 1, 1, 1, 12.0, 100.0),
+        "s9": (None, None, 33.0, 1, 1, 1, None, 30.0),
+    }
+
+
+def test_product_analysis(spark, tables):
+    got = {r.product_id: tuple(r)[1:] for r in R.product_analysis(Fa.order_fact(tables)).collect()}
+    assert got == {
+        "p1": ("toys", 230.0, 2, 100.0, 15.0, 500, 1000),
+        "p2": ("unknown", 55.0, 1, 50.0, 5.0, 0, 0),
+        "p9": (None, 33.0, 1, 30.0, 3.0, None, None),
+    }
+
+
+def test_customer_state_revenue(spark, tables):
+    got = {r.customer_state: tuple(r)[1:] for r in R.customer_state_revenue(Fa.order_fact(tables)).collect()}
+    assert got == {"SP": (165.0, 1, 82.5), "RJ": (120.0, 1, 120.0), None: (33.0, 0, 33.0)}
+
+
+def test_row_audit_counts_repeated_sellers_and_customers(spark, tables):
+    repeated = {
+        "sellers": tables["sellers"].unionAll(tables["sellers"].where("seller_id = 's1'")),
+        "customers": tables["customers"].unionAll(tables["customers"].where("customer_id = 'c2'")),
+    }
+    got = {r.metric: r.value for r in P.row_audit({**tables, **repeated}).collect()}
+    assert got == {
+        "orders_raw": 5,
+        "orders_duplicates_removed": 1,
+        "orders_delivered": 2,
+        "products_joined": 2,
+        "products_duplicates_removed": 0,
+        "items_raw": 6,
+        "items_invalid_removed": 1,
+        "items_with_products": 5,
+        "items_with_sellers": 8,  # three valid items of s1 twice, two others
+        "fact_after_orders": 6,  # without the item of an unknown order
+        "fact_after_customers": 7,  # the item of c2 twice
+        "fact_after_payments": 7,
+    }
+
+
+def test_row_audit_of_empty_tables(spark, tables):
+    empty = {name: df.limit(0) for name, df in tables.items()}
+    assert {r.value for r in P.row_audit(empty).collect()} == {0}
+
+
+def test_missing_values(spark):
+    items = [("o1", 1, "p1", "s1", None, float("nan"), 1.0), ("o1", 2, "p1", "s1", "", 5.0, 1.0),
+             ("o2", 1, "p1", None, " ", 5.0, 1.0)]
+    got = {tuple(r) for r in P.missing_values({"order_items": _df(spark, "order_items", items)}).collect()}
+    assert got == {
+        ("order_items", "seller_id", 1, 33.3),
+        ("order_items", "shipping_limit_date", 1, 33.3),
+        ("order_items", "price", 1, 33.3),
+    }
+
+
+def test_product_features(spark, tables):
+    got = {r.product_id: tuple(r)[1:] for r in FE.product_features(Fa.order_fact(tables)).collect()}
+    assert got == {
+        "p1": (230.0, 2, 100.0, 15.0, 500, 1000, "toys", 7.5),
+        "p2": (55.0, 1, 50.0, 5.0, 0, 0, "unknown", 3.0),
+        "p9": (33.0, 1, 30.0, 3.0, 0, 0, None, 0.0),
+    }
+
+
+def test_standardized_elements(spark):
+    # Means 2 and 5, sample standard deviations 1 and 0; the other elements are constant too.
+    rows = [(f"p{x:.0f}", [x, 5.0, 0.0, 0.0, 0.0, 0.0]) for x in (1.0, 2.0, 3.0)]
+    raw = spark.createDataFrame(rows, "product_id string, features_raw array<double>")
+    got = {r.product_id: r.features for r in FE.standardize(raw).collect()}
+    assert got == {"p1": [-1.0] + [0.0] * 5, "p2": [0.0] * 6, "p3": [1.0] + [0.0] * 5}
+
+
 def test_abc_classes(spark, tables):
     abc = K.abc_classification(R.product_revenue(Fa.order_fact(tables)))
     got = {r.product_id: (r.rank, r.pct_rank, r.revenue_pct, r.abc_class) for r in abc.collect()}

@@ -163,6 +163,6 @@ def test_incremental_report_over_many_batches(spark, data_dir, spec, sql):
             os.link(f"{folder}/{f}", f"{target}/in/{name}-{i}.parquet")
     static = load_tables(spark, root, names=["order_payments", "customers", "products", "category_translation",
                                              "sellers"])
-    result = OS.run_report_stream(spark, f"{target}/in", static, spec, f"{target}/state")
+    result = OS.run_report_stream(spark, f"{target}/in", static, spec, f"{target}/state", files_per_batch=1)
     assert len(os.listdir(f"{target}/state/partials")) >= 4
     compare(result, sql, root)

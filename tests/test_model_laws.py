@@ -96,6 +96,18 @@ def test_kmeans_assign_agrees_with_the_fit(spark, odd):
     assert assigned.count() == J.product_features(spark, odd).count()
 
 
+def test_kmeans_assign_uses_the_kept_fit(spark, odd, monkeypatch):
+    from marketlens.operators import clustering as KM
+
+    J.kmeans_fit(spark, odd, k=3)
+
+    def refit(*args, **options):
+        raise AssertionError("fitted again")
+
+    monkeypatch.setattr(KM, "fit_kmeans", refit)
+    assert J.kmeans_assign(spark, odd, k=3).count() == J.product_features(spark, odd).count()
+
+
 def test_batched_scores_equal_single_fit_scores(spark, odd):
     from marketlens.operators import clustering as KM
     from marketlens.operators import features as FE
