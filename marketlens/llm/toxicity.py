@@ -4,11 +4,13 @@ Two models, one of toxic and one of ordinary text, give the probability of each
 character of a word from the characters before it. Both back off to the same
 lower-order model, whose counts come from every document, labelled or not, so
 that a rare expression is judged by its parts instead of by chance. An
-expression's score is the difference of its two log-likelihoods. A document has
-two length-normalised scores: the mean over its most toxic expressions, in which
-an insult weighs as much in a long text as in a short one, and what all clearly
-toxic expressions add up to, relative to the length. A logistic curve, fitted on
-labelled documents that the models have not seen, turns them into a probability.
+expression's score is the difference of its two log-likelihoods, divided by the
+square root of its length: chance differences grow that much along a number or
+key of many characters. A document has two length-normalised scores: the mean
+over its most toxic expressions, in which an insult weighs as much in a long
+text as in a short one, and what all clearly toxic expressions add up to,
+relative to the length. A logistic curve, fitted on labelled documents that the
+models have not seen, turns them into a probability.
 
 Counts are kept in a table of fixed size: the eight bytes before a
 character choose a row by hash, the character itself the column. Tasks send
@@ -39,8 +41,8 @@ N_BLOCKS, DISCOUNT = 32, 0.75
 #: Expressions that decide about a document.
 MOST_TOXIC = 3
 
-#: An expression is clearly toxic from this log-likelihood ratio on.
-CLEARLY = 3.0
+#: An expression is clearly toxic from this score on.
+CLEARLY = 1.0
 
 #: At most so many labelled documents teach the two classes. Their ids are sent
 #: to all tasks; beyond this number more labels hardly change the models.
@@ -90,14 +92,14 @@ def slices(text: bytes) -> Iterator[bytes]:
 
 
 def expression_scores(text: bytes, ratios: np.ndarray) -> np.ndarray:
-    """For each word of a text, toxic minus ordinary log-likelihood."""
+    """For each word of a text, toxic minus ordinary log-likelihood over the root of its length."""
     cells, word = table_cells(text + b" ")
     edges = np.flatnonzero(np.diff(word.view(np.int8), prepend=0))
     if not len(edges):
         return np.zeros(0)
     sums = np.cumsum(ratios[cells], dtype=np.float64)
     first, end = edges[::2], edges[1::2]
-    return sums[end] - np.where(first > 0, sums[first - 1], 0)
+    return (sums[end] - np.where(first > 0, sums[first - 1], 0)) / np.sqrt(end - first + 1)
 
 
 def document_scores(text: str | None, ratios: np.ndarray) -> tuple[float, float]:
