@@ -25,7 +25,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rejects documents that are more likely toxic than not."""
     model = toxicity.fit(docs, table(spark, sf_dir, "labels").where(~held_out()))
-    return docs.where(model.score(F.col("text")) < 0.5)
+    return model.score(docs).where("score < 0.5").drop("score")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
     model = toxicity.fit(documents, labels.where(~held_out()))
-    scored = documents.select("doc_id", held_out().alias("held_out"), model.score(F.col("text")).alias("score"))
+    scored = model.score(documents).select("doc_id", held_out().alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

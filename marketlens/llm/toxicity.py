@@ -3,222 +3,362 @@
 Two models, one of toxic and one of ordinary text, give the probability of each
 character of a word from the characters before it. Both back off to the same
 lower-order model, whose counts come from every document, labelled or not, so
-that a rare expression is judged by its parts instead of by chance. An
-expression's score is the difference of its two log-likelihoods, divided by the
-square root of its length: chance differences grow that much along a number or
-key of many characters. A document has two length-normalised scores: the mean
-over its most toxic expressions, in which an insult weighs as much in a long
-text as in a short one, and what all clearly toxic expressions add up to,
-relative to the length. A logistic curve, fitted on labelled documents that the
-models have not seen, turns them into a probability.
-
-Counts are kept in a table of fixed size: the eight bytes before a
-character choose a row by hash, the character itself the column. Tasks send
-their tables as blocks that are added up block by block, so the work follows
-the input while what is gathered at the end and sent out again is bounded by
-`N_CELLS`, whatever the size of the corpus.
+that a rare word is judged by its parts instead of by chance. A word's score is
+the difference of its two log-likelihoods, divided by the square root of its
+length: chance differences grow that much along a number or key of many
+characters. Two words in a row are a phrase, scored by how much more often
+toxic text has it than its share of all words explains, so that ordinary words
+can be toxic together.
+
+A document has three scores: the mean over its most toxic words, in which an
+insult weighs as much in a long text as in a short one; what all clearly toxic
+words add up to, relative to the length; and the mean over its most toxic
+phrases. A logistic curve, fitted on labelled documents that the models have
+not seen, turns them into a probability.
+
+Counts are exact and stay in Spark tables that grow with the text: characters
+by the up to seven bytes before them, words by the word before them. Documents
+are joined with the toxic words and phrases only. A filter of fixed size keeps
+most other words out of that join; what it lets through by chance finds no
+partner there.
 """
 
 from __future__ import annotations
 
+import hashlib
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
-#: Bits of the table's axes: the three characters next to the predicted one,
-#: the five before them, and the predicted character.
-NEAR_BITS, FAR_BITS, SYMBOL_BITS = 12, 5, 6
-N_CELLS = 1 << (NEAR_BITS + FAR_BITS + SYMBOL_BITS)
+from marketlens.llm.components import materialized
 
-#: Blocks in which tables are added up, and the discount of the models.
-N_BLOCKS, DISCOUNT = 32, 0.75
+#: Bytes before a character that the models know, and the discount of the models.
+CONTEXT_BYTES, DISCOUNT = 7, 0.75
 
-#: Expressions that decide about a document.
+#: Words and phrases that decide about a document.
 MOST_TOXIC = 3
 
-#: An expression is clearly toxic from this score on.
-CLEARLY = 1.0
+#: A word tells of toxic text from the first score on, and clearly from the second.
+TELLING, CLEARLY = 0.5, 1.0
 
-#: At most so many labelled documents teach the two classes. Their ids are sent
-#: to all tasks; beyond this number more labels hardly change the models.
-MAX_LABELLED = 400_000
+#: A phrase does from this score on, in standard deviations; by chance few of millions reach it.
+TELLING_PHRASE = 4.5
 
-#: Bytes of text that are looked at together.
-SLICE_BYTES = 1 << 20
+#: At most so many documents fit the weights of the curve. The models learn from all others.
+MAX_CURVE = 400_000
 
-_WORD = np.zeros(256, np.uint8)  # each byte of a word in lower case, else 0
-_WORD[48:58] = range(48, 58)
-_WORD[65:91] = _WORD[97:123] = range(97, 123)
-_WORD[128:] = range(128, 256)
+#: Different words that a task counts before it hands them on.
+MAX_COUNTED = 400_000
 
+#: Words that are scored together.
+BLOCK_WORDS = 200_000
 
-def table_cells(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte its cell in the table, and whether it belongs to a word.
+#: Labels and scores of texts are sent to all tasks up to this number, about 100 bytes each.
+MAX_SENT = 200_000
 
-    The first byte after a word stands for the word's end.
+#: Bits of a place in the filter for toxic words and phrases.
+FILTER_BITS = 23
+
+_LOWER_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def words_of(text: str | None) -> list[bytes]:
+    """Words in lower case, without punctuation."""
+    return (text or "").encode().translate(_LOWER_WORDS).split()
+
+
+def phrases_of(words: list[bytes]) -> Iterator[bytes]:
+    """Every two words in a row."""
+    return map(b" ".join, zip(words, words[1:]))
+
+
+def character_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each character of the words behind those before it, packed into a number, and the word it is of.
+
+    The lowest byte is the character, 0 at a word's end.
     """
-    symbols = _WORD[np.frombuffer(text, np.uint8)]
-    near = np.zeros(len(symbols), np.uint32)
-    far = np.zeros(len(symbols), np.uint32)
-    inside = np.ones(len(symbols), np.uint8)
-    for back in range(1, 9):
-        before = np.zeros(len(symbols), np.uint8)
+    symbols = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.uint64)
+    ends = symbols == 32
+    symbols[ends] = 0
+    grams, inside = symbols.copy(), np.ones(len(symbols), np.uint64)
+    for back in range(1, CONTEXT_BYTES + 1):
+        before = np.zeros(len(symbols), np.uint64)
         before[back:] = symbols[:-back]
         before *= inside  # what lies before the word doesn't count
-        inside = (before > 0).view(np.uint8)
-        part = near if back <= 3 else far
-        part *= np.uint32(0x01000193)
-        part ^= before + np.uint32(back)
-    rest = (far * np.uint32(40503)) ^ near
-    near = near * np.uint32(2654435761) >> np.uint32(32 - NEAR_BITS)
-    rest = rest * np.uint32(2654435761) >> np.uint32(32 - FAR_BITS)
-    row = near << np.uint32(FAR_BITS) | rest
-    return row << np.uint32(SYMBOL_BITS) | symbols & np.uint8((1 << SYMBOL_BITS) - 1), symbols > 0
-
-
-def slices(text: bytes) -> Iterator[bytes]:
-    """A text in parts of about SLICE_BYTES, cut after a space where there is one."""
-    start = 0
-    while start < len(text):
-        end = text.find(b" ", start + SLICE_BYTES, start + 2 * SLICE_BYTES) + 1
-        end = end or start + 2 * SLICE_BYTES
-        yield text[start:end]
-        start = end
-
-
-def expression_scores(text: bytes, ratios: np.ndarray) -> np.ndarray:
-    """For each word of a text, toxic minus ordinary log-likelihood over the root of its length."""
-    cells, word = table_cells(text + b" ")
-    edges = np.flatnonzero(np.diff(word.view(np.int8), prepend=0))
-    if not len(edges):
-        return np.zeros(0)
-    sums = np.cumsum(ratios[cells], dtype=np.float64)
-    first, end = edges[::2], edges[1::2]
-    return (sums[end] - np.where(first > 0, sums[first - 1], 0)) / np.sqrt(end - first + 1)
-
-
-def document_scores(text: str | None, ratios: np.ndarray) -> tuple[float, float]:
-    """Both length-normalised scores of a text; 0 and 0 without words."""
-    most, above, n = np.zeros(0), 0.0, 0
-    for part in slices((text or "").encode()):
-        scores = expression_scores(part, ratios)
-        above += np.maximum(scores - CLEARLY, 0).sum()
-        n += len(scores)
-        most = np.concatenate([most, scores])
-        if len(most) > MOST_TOXIC:
-            most = np.partition(most, -MOST_TOXIC)[-MOST_TOXIC:]
-    return float(most.sum() / MOST_TOXIC), float(above / np.sqrt(n + 9))
-
-
-def class_ratios(toxic: np.ndarray, ordinary: np.ndarray, everything: np.ndarray) -> np.ndarray:
-    """Log-likelihood ratio per cell, from three tables of counts."""
-    shape = 1 << NEAR_BITS, 1 << FAR_BITS, 1 << SYMBOL_BITS
+        inside = (before > 0).astype(np.uint64)
+        grams |= before << np.uint64(8 * back)
+    return grams.view(np.int64), np.cumsum(ends) - ends
+
+
+def count_grams(texts: DataFrame) -> DataFrame:
+    """Characters in their contexts (gram) with their numbers in ordinary and toxic text.
+
+    `texts` has the columns text and class: 0 without a label, 1 ordinary, 2 toxic.
+    """
+
+    def summed(counts: list[Counter]) -> Iterator[pa.RecordBatch]:
+        for number, counter in enumerate(counts):
+            if counter:
+                grams, word = character_grams(list(counter))
+                times = np.fromiter(counter.values(), np.int64, len(counter))[word]
+                different, place = np.unique(grams, return_inverse=True)
+                total = np.bincount(place, times).astype(np.int64)
+                columns = [different, total * (number == 1), total * (number == 2)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "ordinary", "toxic"])
+            counter.clear()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = [Counter(), Counter(), Counter()]
+        for batch in batches:
+            for text, number in zip(batch.column(0), batch.column(1).to_pylist()):
+                counts[number].update(words_of(text.as_py()))
+                if sum(map(len, counts)) > MAX_COUNTED:
+                    yield from summed(counts)
+        yield from summed(counts)
+
+    grams = texts.select("text", "class").mapInArrow(count, "gram bigint, ordinary bigint, toxic bigint")
+    return grams.groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+
+def gram_ratios(grams: DataFrame) -> DataFrame:
+    """Log-likelihood ratios by context: (context, unseen, ratios).
+
+    `ratios` maps the characters that labelled text has in a context, `unseen`
+    is the ratio of all others. Contexts that labelled text doesn't have are
+    left out; there both models are the same.
+    """
+    near = F.col("gram").bitwiseAND(0xFFFFFFFF)
     # Shared backoff: in how many longer contexts a character follows the near one.
-    kinds = (everything.reshape(shape) > 0).sum(axis=1, dtype=np.float32)
-    total = kinds.sum(axis=1, keepdims=True)
-    seen = (kinds > 0).sum(axis=1, keepdims=True)
-    alone = (kinds > 0).sum(axis=0) + np.float32(1)
-    alone /= alone.sum()
-    shared = np.maximum(kinds - DISCOUNT, 0) + DISCOUNT * seen * alone
-    shared = np.where(total > 0, shared / np.maximum(total, 1), alone)
-
-    def log_likelihood(counts: np.ndarray) -> np.ndarray:
-        counts = counts.reshape(shape).astype(np.float32)
-        total = counts.sum(axis=2, keepdims=True)
-        seen = (counts > 0).sum(axis=2, keepdims=True, dtype=np.float32)
-        backed = np.maximum(counts - DISCOUNT, 0) + DISCOUNT * seen * shared[:, None, :]
-        return np.log(np.where(total > 0, backed / np.maximum(total, 1), shared[:, None, :]))
-
-    return (log_likelihood(toxic) - log_likelihood(ordinary)).astype(np.float32).ravel()
-
-
-def filled_cells(table: int, block: int, counts: np.ndarray) -> pa.RecordBatch:
-    """One row with the cells of a block that aren't empty, and their counts."""
-    filled = np.flatnonzero(counts)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([table], pa.int32()),
-            pa.array([block], pa.int32()),
-            pa.array([filled.astype(np.int32).tobytes()], pa.binary()),
-            pa.array([counts[filled].astype(np.int64).tobytes()], pa.binary()),
-        ],
-        ["table", "block", "cells", "counts"],
+    kinds = materialized(grams.groupBy(near.alias("near")).agg(F.count("*").alias("kinds")))
+    symbol = F.col("near").bitwiseAND(255)
+    alone = kinds.groupBy(symbol.alias("symbol")).agg(F.count("*").alias("alone"))
+    n_kinds = kinds.count()
+    outer = F.shiftright("near", 8)
+    totals = kinds.groupBy(outer.alias("outer")).agg(F.sum("kinds").alias("all_kinds"), F.count("*").alias("seen"))
+    shared = (
+        kinds.withColumn("outer", outer)
+        .withColumn("symbol", symbol)
+        .join(totals, "outer")
+        .join(F.broadcast(alone), "symbol")
+        .select(
+            "near",
+            ((F.col("kinds") - DISCOUNT + DISCOUNT * F.col("seen") * F.col("alone") / max(n_kinds, 1)) / F.col("all_kinds")).alias("shared"),
+        )
     )
 
+    def backed_off(name: str) -> Column:
+        """What a class leaves to the shared model in a context."""
+        left = DISCOUNT * F.col(f"seen_{name}") / F.col(f"all_{name}")
+        return F.when(F.col(f"all_{name}") > 0, left).otherwise(1.0)
+
+    def log_likelihood(name: str, found: Column) -> Column:
+        own = F.greatest(found[name] - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"all_{name}"), F.lit(1))
+        return F.log(own + backed_off(name) * found["shared"])
+
+    def ratio(found: Column) -> Column:
+        value = log_likelihood("toxic", found) - log_likelihood("ordinary", found)
+        return F.struct(found["symbol"].alias("symbol"), value.alias("ratio"))
+
+    labelled = grams.where("ordinary + toxic > 0").withColumn("near", near).join(shared, "near")
+    symbol = F.col("gram").bitwiseAND(255).alias("symbol")
+    contexts = labelled.groupBy(F.shiftrightunsigned("gram", 8).alias("context")).agg(
+        F.collect_list(F.struct(symbol, "ordinary", "toxic", "shared")).alias("symbols"),
+        *(F.sum(name).alias(f"all_{name}") for name in ("ordinary", "toxic")),
+        *(F.count_if(F.col(name) > 0).alias(f"seen_{name}") for name in ("ordinary", "toxic")),
+    )
+    return contexts.select(
+        "context",
+        (F.log(backed_off("toxic")) - F.log(backed_off("ordinary"))).alias("unseen"),
+        F.map_from_entries(F.transform("symbols", ratio)).alias("ratios"),
+    )
 
-def count_cells(texts: DataFrame) -> np.ndarray:
-    """Counts of cells in three tables: unlabelled, ordinary and toxic text.
 
-    `texts` has the columns text and table (0, 1 or 2). A task adds up its rows
-    in memory and sends only filled cells, in blocks that are summed in parallel.
-    """
-    size = N_CELLS // N_BLOCKS
+def packed_filter(expressions: DataFrame) -> bytes:
+    """A bit for each place that one of the expressions has."""
+    places = expressions.select((F.crc32("expression") % (1 << FILTER_BITS)).alias("place")).distinct().toArrow()
+    wanted = np.zeros(1 << FILTER_BITS, bool)
+    wanted[places["place"].to_numpy()] = True
+    return np.packbits(wanted).tobytes()
+
+
+def unpacked_filter(packed: bytes) -> np.ndarray:
+    """Whether each place is taken."""
+    return np.unpackbits(np.frombuffer(packed, np.uint8)).view(bool)
+
+
+def passing(counts: Counter, wanted: np.ndarray) -> list[tuple[bytes, int]]:
+    """Expressions that the filter lets through, with their counts."""
+    places = np.fromiter(map(zlib.crc32, counts), np.int64, len(counts)) & (len(wanted) - 1)
+    return list(compress(counts.items(), wanted[places].tolist()))
+
+
+def count_phrases(texts: DataFrame, name: str, packed: bytes | None = None) -> DataFrame:
+    """In how many texts each phrase occurs: (expression, `name`), of those that a filter lets through."""
+
+    def rows(counts: Counter, wanted: np.ndarray | None) -> pa.RecordBatch:
+        found = list(counts.items()) if wanted is None else passing(counts, wanted)
+        columns = [pa.array([phrase for phrase, _ in found], pa.binary()), pa.array([n for _, n in found], pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["expression", name])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((3, N_CELLS), np.uint32)
-        waiting: list[list[bytes]] = [[], [], []]
-        sizes = [0, 0, 0]
+        wanted = None if packed is None else unpacked_filter(packed)
+        counts: Counter = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                counts.update(set(phrases_of(words_of(text.as_py()))))
+                if len(counts) > MAX_COUNTED:
+                    yield rows(counts, wanted)
+                    counts.clear()
+        yield rows(counts, wanted)
 
-        def add_waiting(table: int) -> None:
-            cells, _ = table_cells(b" ".join(waiting[table]) + b" ")
-            np.add.at(counts[table], cells, np.uint32(1))
-            waiting[table], sizes[table] = [], 0
+    counted = texts.select("text").mapInArrow(count, f"expression binary, {name} bigint")
+    return counted.groupBy("expression").agg(F.sum(name).alias(name))
 
+
+def toxic_phrases(texts: DataFrame, toxic_share: float) -> DataFrame:
+    """Phrases that toxic text has more often than chance explains: (expression, score).
+
+    The score is the root of the likelihood ratio against `toxic_share`. A
+    phrase counts once for each text, however often the text repeats it.
+    """
+    # What is too rare to reach the score even if ordinary text never has it needn't be looked up there.
+    least = TELLING_PHRASE**2 / (-2 * np.log(toxic_share))
+    toxic = materialized(count_phrases(texts.where("class = 2"), "toxic").where(F.col("toxic") >= float(least)))
+    ordinary = count_phrases(texts.where("class = 1"), "ordinary", packed_filter(toxic))
+    counted = toxic.join(ordinary, "expression", "left").fillna(0, ["ordinary"])
+    n = F.col("ordinary") + F.col("toxic")
+    evidence = F.col("toxic") * F.log(F.col("toxic") / (n * toxic_share)) + F.when(
+        F.col("ordinary") > 0, F.col("ordinary") * F.log(F.col("ordinary") / (n * (1 - toxic_share)))
+    ).otherwise(0.0)
+    counted = counted.where(F.col("toxic") > n * toxic_share)
+    return counted.select("expression", F.sqrt(2 * evidence).alias("score")).where(F.col("score") >= TELLING_PHRASE)
+
+
+def toxic_words(texts: DataFrame, ratios: DataFrame) -> DataFrame:
+    """The different words of texts that tell of toxic text: (expression, score).
+
+    Words are scored in blocks, so that each block looks up a gram once for all its words.
+    """
+
+    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: set[bytes] = set()
         for batch in batches:
-            for text, table in zip(batch.column(0), batch.column(1).to_pylist()):
-                for part in slices((text.as_py() or "").encode()):
-                    waiting[table].append(part)
-                    sizes[table] += len(part)
-                    if sizes[table] >= SLICE_BYTES:
-                        add_waiting(table)
-        for table in range(3):
-            add_waiting(table)
-            for block in range(N_BLOCKS):
-                yield filled_cells(table, block, counts[table, block * size : (block + 1) * size])
-
-    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
+            for text in batch.column(0):
+                words.update(words_of(text.as_py()))
+                if len(words) > MAX_COUNTED:
+                    yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary())], ["expression"])
+                    words.clear()
+        yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary())], ["expression"])
+
+    def grams_of(words: pa.Table) -> pa.Table:
+        grams = np.unique(character_grams(words["expression"].to_pylist())[0])
+        return pa.table({"block": np.full(len(grams), words["block"][0].as_py()), "gram": grams})
+
+    def scored(words: pa.Table, known: pa.Table) -> pa.Table:
+        if not (len(words) and len(known)):
+            return pa.table({"expression": pa.array([], pa.binary()), "score": pa.array([], pa.float64())})
+        order = np.argsort(known["gram"].to_numpy())
+        grams, values = known["gram"].to_numpy()[order], known["ratio"].to_numpy()[order]
+        ours, word = character_grams(words["expression"].to_pylist())
+        at = np.minimum(np.searchsorted(grams, ours), len(grams) - 1)
+        sums = np.bincount(word, np.where(grams[at] == ours, values[at], 0))
+        scores = sums / np.sqrt(np.bincount(word))
+        telling = scores >= TELLING
+        return pa.table({"expression": words["expression"].filter(pa.array(telling)), "score": scores[telling]})
+
+    words = materialized(texts.select("text").mapInArrow(different, "expression binary").distinct())
+    n_blocks = words.count() // BLOCK_WORDS + 1
+    words = words.select((F.crc32("expression") % n_blocks).alias("block"), "expression")
+    grams = words.groupBy("block").applyInArrow(grams_of, "block bigint, gram bigint")
+    ratio = F.coalesce(F.col("ratios")[F.col("gram").bitwiseAND(255)], "unseen")
+    known = grams.withColumn("context", F.shiftrightunsigned("gram", 8)).join(ratios, "context")
+    known = known.select("block", "gram", ratio.alias("ratio"))
+    return words.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(scored, "expression binary, score double")
+
+
+def text_scores(texts: DataFrame, ratios: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Scores of the different texts that have toxic words or phrases: (key, most, above, together).
+
+    `key` is the MD5 digest of the text.
+    """
+    toxic = toxic_words(texts, ratios).withColumn("phrase", F.lit(False))
+    toxic = materialized(toxic.unionByName(phrases.withColumn("phrase", F.lit(True))))
+    packed = packed_filter(toxic)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = unpacked_filter(packed)
         for batch in batches:
-            for cells, part in zip(batch["cells"].to_pylist(), batch["counts"].to_pylist()):
-                counts[np.frombuffer(cells, np.int32)] += np.frombuffer(part, np.int64)
-        yield filled_cells(key[0].as_py(), key[1].as_py(), counts)
+            keys, sizes, expressions, times = [], [], [], []
+            for text in batch.column(0).to_pylist():
+                words = words_of(text)
+                counts = Counter(words)
+                counts.update(phrases_of(words))
+                here = passing(counts, wanted)
+                if here:
+                    keys += [hashlib.md5(text.encode()).hexdigest()] * len(here)
+                    sizes += [len(words)] * len(here)
+                    expressions += [expression for expression, _ in here]
+                    times += [n for _, n in here]
+            columns = [pa.array(keys, pa.string()), pa.array(sizes, pa.int64()), pa.array(expressions, pa.binary())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(times, pa.int64())], ["key", "n_words", "expression", "times"])
+
+    rows = texts.select("text").mapInArrow(found, "key string, n_words bigint, expression binary, times bigint")
+    rows = rows.distinct().join(toxic, "expression")  # copies of a text are scored once
+
+    def mean_of_most(phrase: bool) -> Column:
+        repeated = F.expr(f"array_repeat(score, cast(least(times, {MOST_TOXIC}) as int))")
+        scores = F.flatten(F.collect_list(F.when(F.col("phrase") == phrase, repeated)))
+        most = F.slice(F.sort_array(scores, asc=False), 1, MOST_TOXIC)
+        return F.aggregate(most, F.lit(0.0), lambda a, b: a + b) / MOST_TOXIC
+
+    clearly = F.when(~F.col("phrase"), F.col("times") * F.greatest(F.col("score") - CLEARLY, F.lit(0.0)))
+    return rows.groupBy("key").agg(
+        mean_of_most(False).alias("most"),
+        (F.coalesce(F.sum(clearly), F.lit(0.0)) / F.sqrt(F.first("n_words") + 9)).alias("above"),
+        mean_of_most(True).alias("together"),
+    )
 
-    columns = "table int, block int, cells binary, counts binary"
-    tables = texts.select("text", "table").mapInArrow(count, columns)
-    added = tables.groupBy("table", "block").applyInArrow(add, columns)
-    counts = np.zeros((3, N_CELLS), np.float32)
-    for row in added.collect():
-        cells = np.frombuffer(row["cells"], np.int32) + row["block"] * size
-        counts[row["table"], cells] = np.frombuffer(row["counts"], np.int64)
-    return counts
+
+def with_text_scores(documents: DataFrame, ratios: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Documents with their three scores in a column _scores; zeros without toxic words or phrases."""
+    scores = materialized(text_scores(documents, ratios, phrases))
+    scores = scores.select(F.col("key").alias("_key"), F.array("most", "above", "together").alias("_scores"))
+    if scores.count() <= MAX_SENT:
+        scores = F.broadcast(scores)
+    joined = documents.withColumn("_key", F.md5("text")).join(scores, "_key", "left").drop("_key")
+    return joined.withColumn("_scores", F.coalesce("_scores", F.array(*[F.lit(0.0)] * 3)))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What scoring needs: a ratio per cell and a logistic curve over both scores."""
+    """Tables of ratios and phrases, and a logistic curve over a document's scores."""
 
-    ratios: np.ndarray
+    ratios: DataFrame | None
+    phrases: DataFrame | None
     weights: np.ndarray
 
-    def score(self, text: Column) -> Column:
-        """Probability that a text is toxic; NULL and empty texts are scored like wordless ones."""
-        ratios, weights = self.ratios, self.weights
-
-        @arrow_udf("double")
-        def scored(texts: pa.Array) -> pa.Array:
-            scores = np.array([(*document_scores(text.as_py(), ratios), 1.0) for text in texts])
-            return pa.array(1 / (1 + np.exp(-np.clip(scores.reshape(-1, 3) @ weights, -500, 500))))
+    def score(self, documents: DataFrame) -> DataFrame:
+        """Adds a column score, the probability that a document's text is toxic.
 
-        return scored(text)
+        NULL and empty texts are scored like wordless ones.
+        """
+        if self.ratios is None:
+            return documents.withColumn("score", F.lit(0.5))
+        *weights, intercept = self.weights.tolist()
+        sums = sum((F.col("_scores")[i] * weight for i, weight in enumerate(weights)), F.lit(intercept))
+        scored = with_text_scores(documents, self.ratios, self.phrases)
+        return scored.withColumn("score", 1 / (1 + F.exp(-sums))).drop("_scores")
 
 
 def fit_curve(scores: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Weights of both scores and the intercept of the logistic curve.
+    """Weights of the scores and the intercept of the logistic curve.
 
     Newton's method on targets drawn in slightly from 0 and 1, which keeps the
     curve finite where the classes don't overlap.
@@ -226,11 +366,11 @@ def fit_curve(scores: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     n_toxic, n_ordinary = toxic.sum(), (~toxic).sum()
     target = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_ordinary + 2))
     x = np.column_stack([scores, np.ones(len(scores))])
-    weights = np.array([0.0, 0.0, np.log((n_toxic + 1) / (n_ordinary + 1))])
+    weights = np.array([0.0] * scores.shape[1] + [np.log((n_toxic + 1) / (n_ordinary + 1))])
     for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         gradient = x.T @ (p - target) + 1e-2 * weights
-        curvature = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + 1e-2 * np.eye(3)
+        curvature = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + 1e-2 * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-6:
@@ -238,41 +378,39 @@ def fit_curve(scores: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit(
-    documents: DataFrame,
-    labels: DataFrame,
-    label: str = "toxic",
-    max_labelled: int = MAX_LABELLED,
-) -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
     """Learns from all documents (doc_id, text) and from labels (doc_id, `label` 0 or 1).
 
     Of contradicting labels of a document the toxic one counts; rows with a
     NULL id or label are passed over. Every fourth labelled document fits the
     curve, the others the class models. Without labels every score is 0.5.
     """
+    order = F.xxhash64("doc_id")
     known = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("doc_id")
         .agg(F.max(label).alias("_toxic"))
-        .withColumn("_order", F.xxhash64("doc_id"))
-        .orderBy("_order", "doc_id")
-        .limit(max_labelled)
-        .withColumn("_curve", F.pmod("_order", F.lit(4)) == 0)
-        .drop("_order")
+        .withColumn("_curve", F.pmod(order, F.lit(4)) == 0)
     )
+    known = materialized(known)
+    if known.count() <= MAX_SENT:
+        known = F.broadcast(known)
     texts = documents.select("doc_id", "text")
-    labelled = texts.join(F.broadcast(known), "doc_id", "left")
-    table = F.when(F.col("_curve") | F.col("_toxic").isNull(), 0).otherwise(F.col("_toxic") + 1)
-    unlabelled, ordinary, toxic = count_cells(labelled.select("text", table.cast("int").alias("table")))
-    if not (toxic.any() and ordinary.any()):
-        return ToxicityModel(np.zeros(N_CELLS, np.float32), np.zeros(3))
-    ratios = class_ratios(toxic, ordinary, unlabelled + ordinary + toxic)
-
-    @arrow_udf("struct<most: double, above: double>")
-    def raw_scores(batch: pa.Array) -> pa.Array:
-        scores = np.array([document_scores(text.as_py(), ratios) for text in batch]).reshape(-1, 2)
-        return pa.StructArray.from_arrays([pa.array(scores[:, 0]), pa.array(scores[:, 1])], ["most", "above"])
-
-    held = texts.join(F.broadcast(known.where("_curve")), "doc_id")
-    rows = held.select(raw_scores("text").alias("score"), "_toxic").select("score.*", "_toxic").toPandas()
-    return ToxicityModel(ratios, fit_curve(rows[["most", "above"]].to_numpy(float), rows["_toxic"].to_numpy() > 0))
+    number = F.when(F.col("_curve") | F.col("_toxic").isNull(), 0).otherwise(F.col("_toxic") + 1)
+    classes = texts.join(known, "doc_id", "left").select("text", number.cast("int").alias("class"))
+    grams = materialized(count_grams(classes))
+    words = grams.where(F.col("gram").bitwiseAND(255) == 0)  # each word has one end
+    ordinary, toxic = words.agg(F.sum("ordinary"), F.sum("toxic")).first()
+    if not (ordinary and toxic):
+        return ToxicityModel(None, None, np.zeros(4))
+    ratios = materialized(gram_ratios(grams))
+    phrases = materialized(toxic_phrases(classes, toxic / (ordinary + toxic)))
+
+    curve = known.where("_curve").orderBy(order, "doc_id").limit(MAX_CURVE).select("doc_id", "_toxic")
+    curve = materialized(curve)  # at most MAX_CURVE rows
+    held = with_text_scores(texts.join(F.broadcast(curve), "doc_id"), ratios, phrases).select("_scores", "_toxic").toArrow()
+    scores, is_toxic = np.array(held["_scores"].to_pylist(), float).reshape(-1, 3), held["_toxic"].to_numpy() > 0
+    weights = fit_curve(scores, is_toxic)
+    if weights[2] < 0:  # phrases that are no more frequent in unseen toxic text tell nothing
+        weights = fit_curve(scores * [1, 1, 0], is_toxic)
+    return ToxicityModel(ratios, phrases, weights)
