@@ -126,8 +126,9 @@ class ItemBlock:
         found = []
         for number, starts in shared.items():
             item_id, item = self.items[number]
-            # Tiles cover five words per distinct seed at most.
-            if self.min_match * len(set(hashes[starts].tolist())) < self.min_coverage * len(item):
+            # Tiles cover at most `min_match` words for each place of the item with a shared seed.
+            n_places = np.isin(window_hashes(item, self.min_match), hashes[starts]).sum()
+            if self.min_match * n_places < self.min_coverage * len(item):
                 continue
             near = np.zeros(len(known) + 1, bool)  # other places can't belong to a tile
             for shift in range(self.min_match):
