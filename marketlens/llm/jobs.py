@@ -18,15 +18,25 @@ from marketlens.llm import (
     decontamination,
     licenses,
     main_text,
+    merkle,
     quality,
     simhash,
     token_counts,
     toxicity,
+    url_filters,
     warc,
 )
 from marketlens.llm.components import materialized
 from marketlens.plans.workspace import checkpoint_root
 
+#: Which hosts and parts of hosts the corpus takes pages from: host, path, verdict.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the folder's Parquet tables."""
@@ -121,3 +131,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain, one row per document and item."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_proofs(documents: DataFrame) -> DataFrame:
+    """Checks documents against the Merkle tree over their former texts, with a digest of each proof."""
+    return merkle.verify_documents(documents).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judges the address of every page by `URL_RULES`."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filters.judge_urls(table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
