@@ -17,7 +17,10 @@ def data_root(name: str) -> str:
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLE_SCHEMAS:
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+        path = f"{root}/{name}.parquet"
+        if os.path.exists(path):
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return con
 
 
