@@ -14,10 +14,9 @@ both grouped by ``order_id``, so that join needs no extra shuffle. The item
 side meets products and sellers on their own keys (Spark broadcasts either
 when its measured size is small, else shuffles both sides) and then the
 order side on ``order_id``. Adaptive execution splits the partition of a hot
-seller at run time, and that of a hot product if cleaned products are written
-before the join: a fresh aggregate isn't shuffled again and can't be split.
-When reports only need order columns, Catalyst drops the product and payment
-joins entirely: both sides are unique per key after cleaning.
+seller at run time. It can't split that of a hot product, as cleaned products
+come from an aggregate that isn't shuffled again: :func:`join_products` finds the
+few hot ones with a frequency sketch and broadcasts their attributes.
 """
 
 from __future__ import annotations
@@ -46,6 +45,12 @@ FACT_COLUMNS: tuple[str, ...] = (
     "order_year", "order_month", "order_dayofweek", "order_yearmonth",
 )
 
+# A product with more than one in so many items is hot; there are fewer than this number of them.
+HOT_PRODUCTS = 1000
+
+# Ids that the frequency sketch tracks per task; its error is a small fraction of a hot product's items.
+SKETCHED_IDS = 20_000
+
 
 def payment_rollup(payments: DataFrame) -> DataFrame:
     """Per order with at least one valid payment: total paid, methods, primary type, installments.
@@ -71,7 +76,7 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
     )
 
 
-def order_level(orders_clean: DataFrame, customers: DataFrame, rollup: DataFrame) -> DataFrame:
+def order_level(orders_clean: DataFrame, customers: DataFrame, rollup: DataFrame | None) -> DataFrame:
     """Cleaned orders with customer identity, payment rollup and calendar columns."""
     with_customers = orders_clean.join(
         customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city",
@@ -79,26 +84,58 @@ def order_level(orders_clean: DataFrame, customers: DataFrame, rollup: DataFrame
         "customer_id",
         "left",
     )
-    return C.with_calendar_columns(with_customers.join(rollup, "order_id", "left"))
+    return C.with_calendar_columns(
+        with_customers if rollup is None else with_customers.join(rollup, "order_id", "left")
+    )
+
+
+def hot_products(items: DataFrame) -> DataFrame:
+    """Ids of the products with more than one in ``HOT_PRODUCTS`` items each; at most that many rows."""
+    sketch = items.agg(
+        F.expr(f"approx_top_k(product_id, {HOT_PRODUCTS}, {SKETCHED_IDS})").alias("top"), F.count("product_id").alias("n")
+    )
+    top = sketch.select(F.inline("top"), "n")
+    return top.where(F.col("count") * HOT_PRODUCTS > F.col("n")).select(F.col("item").alias("product_id"))
+
+
+def join_products(items: DataFrame, products_clean: DataFrame) -> DataFrame:
+    """Items with the attributes of cleaned products (left join), however many items one product has.
+
+    Hot products' attributes are broadcast. Their items pass the shuffle join of
+    the others on keys of their own, which spread them over all tasks and match nothing.
+    """
+    names = [c for c in products_clean.columns if c != "product_id"]
+    attributes = F.struct(*names)
+    hot = products_clean.join(F.broadcast(hot_products(items)), "product_id", "left_semi")
+    spread = F.concat(F.lit("hot "), F.xxhash64(*items.columns).cast("string"))
+    keyed = items.join(F.broadcast(hot.select("product_id", attributes.alias("_hot"))), "product_id", "left").withColumn(
+        "_key", F.when(F.col("_hot").isNull(), F.col("product_id")).otherwise(spread)
+    )
+    others = products_clean.select(F.col("product_id").alias("_key"), attributes.alias("_other"))
+    found = F.coalesce("_hot", "_other")
+    return keyed.join(others, "_key", "left").select(*items.columns, *[found[c].alias(c) for c in names])
 
 
-def item_level(items_valid: DataFrame, products_clean: DataFrame, sellers: DataFrame) -> DataFrame:
+def item_level(items_valid: DataFrame, products_clean: DataFrame | None, sellers: DataFrame) -> DataFrame:
     """Valid items with product attributes and seller location (left joins)."""
-    with_products = items_valid.join(products_clean, "product_id", "left")
-    return with_products.join(sellers, "seller_id", "left")
+    items = items_valid if products_clean is None else join_products(items_valid, products_clean)
+    return items.join(sellers, "seller_id", "left")
 
 
 def build_fact(
     orders_clean: DataFrame,
     items_valid: DataFrame,
-    products_clean: DataFrame,
+    products_clean: DataFrame | None,
     sellers: DataFrame,
     customers: DataFrame,
-    rollup: DataFrame,
+    rollup: DataFrame | None,
     statuses: Sequence[str] | None = None,
 ) -> DataFrame:
     """Assemble the 42-column fact from already-cleaned parts.
 
+    Without ``products_clean`` or ``rollup`` their columns are left out, for
+    reports that don't need them.
+
     Every order status counts by default (cancelled and undelivered orders
     are revenue too); ``statuses`` keeps only orders whose status is one of
     the given texts exactly. The filter sits on the order side and reaches
@@ -108,7 +145,8 @@ def build_fact(
         orders_clean = orders_clean.filter(F.col("order_status").isin(list(statuses)))
     orders_side = order_level(orders_clean, customers, rollup)
     items_side = item_level(items_valid, products_clean, sellers)
-    return items_side.join(orders_side, "order_id", "inner").select(*FACT_COLUMNS)
+    joined = items_side.join(orders_side, "order_id", "inner")
+    return joined.select(*[c for c in FACT_COLUMNS if c in joined.columns])
 
 
 def order_fact(tables: dict[str, DataFrame], statuses: Sequence[str] | None = None) -> DataFrame:
@@ -125,9 +163,17 @@ def order_fact(tables: dict[str, DataFrame], statuses: Sequence[str] | None = No
     )
 
 
+def sales(tables: dict[str, DataFrame]) -> DataFrame:
+    """The fact from the raw tables without product and payment columns, for reports that don't need them."""
+    return build_fact(
+        C.clean_orders(tables["shop_orders"]), C.valid_items(tables["order_items"]), None,
+        tables["sellers"], tables["customers"], None,
+    )
+
+
 def join_item_products(items_valid: DataFrame, products_clean: DataFrame) -> DataFrame:
     """Valid items with attributes of cleaned products; unknown products keep NULLs."""
-    return items_valid.join(products_clean, "product_id", "left").select(
+    return join_products(items_valid, products_clean).select(
         "order_id", "order_item_id", "product_id", "price", "product_category_name_english",
         "product_weight_g", "product_volume_cm3",
     )

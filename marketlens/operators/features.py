@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import money_mean, money_sum
 from marketlens.operators.reports import over_fact
+from marketlens.operators.sums import item_sums, mean, money_total, n_items
 
 # The model's six features, in the order of the feature vector.
 FEATURE_COLUMNS: tuple[str, ...] = (
@@ -38,16 +38,17 @@ def product_features(fact: DataFrame) -> DataFrame:
     Numeric NULL and NaN become 0 (a never-delivered product has mean delivery
     0, an unknown product weight 0); the category stays NULL. The category
     is part of the grouping key (it is fixed per product), which keeps the
-    aggregate a hash aggregate.
+    aggregate a hash aggregate. Takes the fact or sums of its items, such as
+    :func:`marketlens.operators.sums.product_sums`.
     """
-    grouped = fact.groupBy("product_id", F.col("product_category_name_english").alias("category")).agg(
-        money_sum("total_item_value").alias("total_revenue"),
-        F.count(F.lit(1)).alias("times_sold"),
-        money_mean("price").alias("avg_price"),
-        money_mean("freight_value").alias("avg_freight"),
+    grouped = item_sums(fact).groupBy("product_id", F.col("product_category_name_english").alias("category")).agg(
+        money_total("_revenue").alias("total_revenue"),
+        n_items().alias("times_sold"),
+        mean("_price", "_priced").alias("avg_price"),
+        mean("_freight", "_freighted").alias("avg_freight"),
         F.max("product_weight_g").alias("weight_g"),
         F.max("product_volume_cm3").alias("volume_cm3"),
-        F.avg("delivery_days").alias("avg_delivery_days"),
+        mean("_days", "_timed").alias("avg_delivery_days"),
     )
     numeric = ["total_revenue", "times_sold", "avg_price", "avg_freight", "weight_g", "volume_cm3",
                "avg_delivery_days"]

@@ -5,6 +5,7 @@ freight) over fact rows. Several measures keep the names of the BI extracts
 even where the grain is the item: ``num_orders`` in the monthly report counts
 items, and ``avg_order_value`` is the mean item value.
 
+Reports take the fact or sums of its items (:mod:`marketlens.operators.sums`).
 Every report is one grouped aggregate: Spark combines partial aggregates in
 each task before shuffling, so skewed keys (one seller state holds ~40% of
 customers, one seller a tenth of the items) never concentrate raw rows in one
@@ -18,32 +19,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import cents, money_mean, money_sum, round_half_up_ratio
+from marketlens.functions import cents, round_half_up_ratio
 from marketlens.operators.cleaning import sql_dec
 from marketlens.operators.fact import FACT_SQL
-
-# The order status that counts as delivered, matched exactly.
-DELIVERED = "delivered"
+from marketlens.operators.sums import DELIVERED, is_summed, item_sums, mean, money_total, n_items
 
 
 def revenue() -> Column:
-    return money_sum("total_item_value").alias("revenue")
+    return money_total("_revenue").alias("revenue")
 
 
-def _avg(col: str) -> Column:
-    return F.avg(col).cast("double")
+def _delivered(fact: DataFrame, status: str) -> DataFrame:
+    """Sums in which items of the given status count; a fact is filtered first, which reaches the order scan."""
+    return fact if is_summed(fact) else item_sums(fact.filter(F.col("order_status") == status), status)
 
 
 def monthly_revenue(fact: DataFrame) -> DataFrame:
     """Per purchase month: revenue, items (``num_orders``), distinct persons, mean item value, freight."""
     return (
-        fact.groupBy("order_yearmonth")
+        item_sums(fact).groupBy("order_yearmonth")
         .agg(
             revenue(),
-            F.count(F.lit(1)).alias("num_orders"),
+            n_items().alias("num_orders"),
             F.countDistinct("customer_unique_id").alias("unique_customers"),
-            money_mean("total_item_value").alias("avg_order_value"),
-            money_sum("freight_value").alias("total_freight"),
+            mean("_revenue", "_valued").alias("avg_order_value"),
+            money_total("_freight").alias("total_freight"),
         )
         .orderBy(F.col("order_yearmonth").asc_nulls_last())
     )
@@ -51,15 +51,17 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
 
 def category_revenue(fact: DataFrame) -> DataFrame:
     """Per English category: revenue, items, distinct products, mean price, freight and weight."""
+    weight = F.col("product_weight_g")
     return (
-        fact.groupBy("product_category_name_english")
+        item_sums(fact).groupBy("product_category_name_english")
         .agg(
             revenue(),
-            F.count(F.lit(1)).alias("num_items_sold"),
+            n_items().alias("num_items_sold"),
             F.countDistinct("product_id").alias("unique_products"),
-            money_mean("price").alias("avg_price"),
-            money_mean("freight_value").alias("avg_freight"),
-            _avg("product_weight_g").alias("avg_weight_g"),
+            mean("_price", "_priced").alias("avg_price"),
+            mean("_freight", "_freighted").alias("avg_freight"),
+            F.try_divide(F.sum(weight * F.col("_items")).cast("double"), F.sum(F.when(weight.isNotNull(), F.col("_items"))))
+            .alias("avg_weight_g"),
         )
         .orderBy(F.col("revenue").desc_nulls_last())
     )
@@ -68,12 +70,12 @@ def category_revenue(fact: DataFrame) -> DataFrame:
 def seller_state_revenue(fact: DataFrame) -> DataFrame:
     """Per seller state: revenue, items, distinct sellers, mean delivery days."""
     return (
-        fact.groupBy("seller_state")
+        item_sums(fact).groupBy("seller_state")
         .agg(
             revenue(),
-            F.count(F.lit(1)).alias("num_items_sold"),
+            n_items().alias("num_items_sold"),
             F.countDistinct("seller_id").alias("num_sellers"),
-            _avg("delivery_days").alias("avg_delivery_days"),
+            mean("_days", "_timed").alias("avg_delivery_days"),
         )
         .orderBy(F.col("revenue").desc_nulls_last())
     )
@@ -82,11 +84,11 @@ def seller_state_revenue(fact: DataFrame) -> DataFrame:
 def customer_state_revenue(fact: DataFrame) -> DataFrame:
     """Per customer state: revenue, distinct persons, mean item value."""
     return (
-        fact.groupBy("customer_state")
+        item_sums(fact).groupBy("customer_state")
         .agg(
             revenue(),
             F.countDistinct("customer_unique_id").alias("num_customers"),
-            money_mean("total_item_value").alias("avg_order_value"),
+            mean("_revenue", "_valued").alias("avg_order_value"),
         )
         .orderBy(F.col("revenue").desc_nulls_last())
     )
@@ -98,17 +100,16 @@ def delivery_performance(fact: DataFrame, status: str = DELIVERED) -> DataFrame:
     The status must match exactly. A NULL delay counts in the total and is
     not late. ``total_deliveries`` counts items.
     """
-    late = F.count_if(F.col("delivery_delay_days") > 0)
-    total = F.count(F.lit(1))
     return (
-        fact.filter(F.col("order_status") == status)
+        _delivered(fact, status)
         .groupBy("seller_state")
         .agg(
-            _avg("delivery_days").alias("avg_delivery_days"),
-            _avg("delivery_delay_days").alias("avg_delay_days"),
-            late.alias("late_deliveries"),
-            total.alias("total_deliveries"),
+            mean("_done_days", "_done_timed").alias("avg_delivery_days"),
+            mean("_done_delay", "_done_delayed").alias("avg_delay_days"),
+            n_items("_done_late").alias("late_deliveries"),
+            n_items("_done").alias("total_deliveries"),
         )
+        .where("total_deliveries > 0")
         .withColumn(
             "late_delivery_rate", round_half_up_ratio(F.col("late_deliveries"), F.col("total_deliveries"), 2)
         )
@@ -119,14 +120,14 @@ def delivery_performance(fact: DataFrame, status: str = DELIVERED) -> DataFrame:
 def seller_performance(fact: DataFrame) -> DataFrame:
     """Per seller (id, city, state as stored): revenue, items, distinct products and orders, means."""
     return (
-        fact.groupBy("seller_id", "seller_city", "seller_state")
+        item_sums(fact).groupBy("seller_id", "seller_city", "seller_state")
         .agg(
             revenue(),
-            F.count(F.lit(1)).alias("items_sold"),
+            n_items().alias("items_sold"),
             F.countDistinct("product_id").alias("unique_products"),
             F.countDistinct("order_id").alias("num_orders"),
-            _avg("delivery_days").alias("avg_delivery_days"),
-            money_mean("price").alias("avg_price"),
+            mean("_days", "_timed").alias("avg_delivery_days"),
+            mean("_price", "_priced").alias("avg_price"),
         )
         .orderBy(F.col("revenue").desc_nulls_last())
     )
@@ -134,7 +135,7 @@ def seller_performance(fact: DataFrame) -> DataFrame:
 
 def seller_monthly_revenue(fact: DataFrame) -> DataFrame:
     """Per seller and purchase month: revenue and items; orders without a month are a row of their own."""
-    return fact.groupBy("seller_id", "order_yearmonth").agg(revenue(), F.count(F.lit(1)).alias("items_sold"))
+    return item_sums(fact).groupBy("seller_id", "order_yearmonth").agg(revenue(), n_items().alias("items_sold"))
 
 
 def review_score_by_category(fact: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def review_score_by_category(fact: DataFrame, reviews: DataFrame) -> DataFrame:
         .join(scored, "order_id")
         .groupBy(category)
         .agg(
-            _avg("review_score").alias("avg_review_score"),
+            F.avg("review_score").alias("avg_review_score"),
             F.count(F.lit(1)).alias("review_count"),
             round_half_up_ratio(F.count_if(score <= 2), F.count(F.lit(1)), 2).alias("low_score_share"),
         )
@@ -162,12 +163,12 @@ def review_score_by_category(fact: DataFrame, reviews: DataFrame) -> DataFrame:
 def product_analysis(fact: DataFrame) -> DataFrame:
     """Per product: revenue, units, mean price and freight, weight and volume."""
     return (
-        fact.groupBy("product_id", "product_category_name_english")
+        item_sums(fact).groupBy("product_id", "product_category_name_english")
         .agg(
             revenue(),
-            F.count(F.lit(1)).alias("times_sold"),
-            money_mean("price").alias("avg_price"),
-            money_mean("freight_value").alias("avg_freight"),
+            n_items().alias("times_sold"),
+            mean("_price", "_priced").alias("avg_price"),
+            mean("_freight", "_freighted").alias("avg_freight"),
             F.max("product_weight_g").alias("weight_g"),
             F.max("product_volume_cm3").alias("volume_cm3"),
         )
@@ -177,10 +178,10 @@ def product_analysis(fact: DataFrame) -> DataFrame:
 
 def product_revenue(fact: DataFrame) -> DataFrame:
     """Per product: revenue, units sold (rows) and mean freight; the input of ABC."""
-    return fact.groupBy("product_id", "product_category_name_english").agg(
+    return item_sums(fact).groupBy("product_id", "product_category_name_english").agg(
         revenue(),
-        F.count(F.lit(1)).alias("quantity_sold"),
-        money_mean("freight_value").alias("avg_freight"),
+        n_items().alias("quantity_sold"),
+        mean("_freight", "_freighted").alias("avg_freight"),
     )
 
 
@@ -191,7 +192,7 @@ def distinct_seller_states(fact: DataFrame) -> DataFrame:
 
 def item_counts(fact: DataFrame, key: str) -> DataFrame:
     """Number of fact rows per value of ``key`` (NULL is its own group)."""
-    return fact.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+    return item_sums(fact).groupBy(key).agg(n_items().alias("count"))
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame | None = None, broadcast_lookup: bool = True) -> DataFrame:
@@ -223,9 +224,10 @@ def top_n(report: DataFrame, n: int, order: list[Column], position: str = "posit
 def top_delivered_categories(fact: DataFrame, n: int = 10, status: str = DELIVERED) -> DataFrame:
     """The ``n`` categories with the highest revenue over delivered items, with item counts."""
     grouped = (
-        fact.filter(F.col("order_status") == status)
+        _delivered(fact, status)
         .groupBy("product_category_name_english")
-        .agg(revenue(), F.count(F.lit(1)).alias("num_items"))
+        .agg(money_total("_done_revenue").alias("revenue"), n_items("_done").alias("num_items"))
+        .where("num_items > 0")
     )
     return top_n(
         grouped, n, [F.col("revenue").desc_nulls_last(), F.col("product_category_name_english").asc_nulls_last()]

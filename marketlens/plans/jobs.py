@@ -21,8 +21,9 @@ from marketlens.operators import profiling as P
 from marketlens.operators import ranking as K
 from marketlens.operators import reports as R
 from marketlens.operators import segments as S
+from marketlens.operators.sums import product_sums, report_sums
 from marketlens.plans import pipeline as PL
-from marketlens.plans.workspace import job_dir, materialize
+from marketlens.plans.workspace import job_dir, materialize, temporary_tables
 from marketlens.sources.tables import load_tables
 from marketlens.streaming import incremental as INC
 from marketlens.streaming import orders_stream as OS
@@ -32,42 +33,37 @@ FACT_TABLES = (
     "shop_orders", "order_items", "order_payments", "customers", "products", "category_translation", "sellers",
 )
 
+SALES_TABLES = ("shop_orders", "order_items", "customers", "sellers")
+
 
 def tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     """The named raw tables with their declared schemas, headers checked."""
     return load_tables(spark, root, names=names)
 
 
-def written_products(spark: SparkSession, root: str, raw: dict[str, DataFrame]) -> DataFrame:
-    """Cleaned products, written and read back.
-
-    Only a join of two sides that are both shuffled for it lets Spark split the
-    product that very many items share; a fresh aggregate isn't shuffled again.
-    """
-    products = C.clean_products(raw["products"], raw["category_translation"])
-    return materialize(products, spark, root, "products")
+def cleaned_products(raw: dict[str, DataFrame]) -> DataFrame:
+    return C.clean_products(raw["products"], raw["category_translation"])
 
 
 def fact(spark: SparkSession, root: str) -> DataFrame:
-    """The item-grain order fact built from the seven tables it needs.
+    """The item-grain order fact without product and payment columns, for the reports that need neither."""
+    return Fa.sales(tables(spark, root, *SALES_TABLES))
 
-    For reports without product attributes, from which Spark drops the product
-    join altogether; the others take :func:`product_fact`.
-    """
+
+def product_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The whole item-grain order fact, built from the seven tables it needs."""
     return Fa.order_fact(tables(spark, root, *FACT_TABLES))
 
 
-def product_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The same fact over written products, in which a hot product's items are split."""
-    raw = tables(spark, root, *FACT_TABLES)
-    return Fa.build_fact(
-        C.clean_orders(raw["shop_orders"]),
-        C.valid_items(raw["order_items"]),
-        written_products(spark, root, raw),
-        raw["sellers"],
-        raw["customers"],
-        Fa.payment_rollup(raw["order_payments"]),
-    )
+def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The sums of each product's items with its attributes, for reports by product or category."""
+    raw = tables(spark, root, *SALES_TABLES, "products", "category_translation")
+    return product_sums(Fa.sales(raw), cleaned_products(raw))
+
+
+def written_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The same, written once for jobs that read it several times."""
+    return materialize(product_sales(spark, root), spark, root, "product_sales")
 
 
 def written_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +158,7 @@ def payment_rollup(spark: SparkSession, root: str) -> DataFrame:
 def join_item_products(spark: SparkSession, root: str) -> DataFrame:
     """Valid items with their cleaned product attributes."""
     raw = tables(spark, root, "order_items", "products", "category_translation")
-    return Fa.join_item_products(C.valid_items(raw["order_items"]), written_products(spark, root, raw))
+    return Fa.join_item_products(C.valid_items(raw["order_items"]), cleaned_products(raw))
 
 
 def join_item_sellers(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +195,7 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and item measures per English category."""
-    return R.category_revenue(product_fact(spark, root))
+    return R.category_revenue(product_sales(spark, root))
 
 
 def seller_state_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -224,12 +220,12 @@ def seller_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def product_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, units, means, weight and volume per product."""
-    return R.product_analysis(product_fact(spark, root))
+    return R.product_analysis(product_sales(spark, root))
 
 
 def product_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, units and mean freight per product, the input of ABC."""
-    return R.product_revenue(fact(spark, root))
+    return R.product_revenue(product_sales(spark, root))
 
 
 def distinct_seller_states(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +235,7 @@ def distinct_seller_states(spark: SparkSession, root: str) -> DataFrame:
 
 def item_counts_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Items per English category."""
-    return R.item_counts(product_fact(spark, root), "product_category_name_english")
+    return R.item_counts(product_sales(spark, root), "product_category_name_english")
 
 
 def item_counts_by_seller_state(spark: SparkSession, root: str) -> DataFrame:
@@ -248,18 +244,19 @@ def item_counts_by_seller_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_join(spark: SparkSession, root: str) -> DataFrame:
-    """The fact joined to its distinct seller states."""
-    return R.lookup_join(fact(spark, root))
+    """The fact joined to the distinct seller states, taken from the sellers so that the fact is built once."""
+    raw = tables(spark, root, *SALES_TABLES)
+    return R.lookup_join(Fa.sales(raw), R.distinct_seller_states(raw["sellers"]))
 
 
 def top_delivered_categories(spark: SparkSession, root: str) -> DataFrame:
     """The ten categories with the most delivered revenue."""
-    return R.top_delivered_categories(product_fact(spark, root))
+    return R.top_delivered_categories(product_sales(spark, root))
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
     """The fifteen categories with the most revenue."""
-    return R.top_categories(product_fact(spark, root))
+    return R.top_categories(product_sales(spark, root))
 
 
 def top_seller_states(spark: SparkSession, root: str) -> DataFrame:
@@ -327,7 +324,7 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def _abc(spark: SparkSession, root: str) -> DataFrame:
     """The ABC classification over product revenue written once, as the ranking reads it twice."""
-    return K.abc_classification(materialize(R.product_revenue(fact(spark, root)), spark, root, "product_revenue"))
+    return K.abc_classification(materialize(R.product_revenue(product_sales(spark, root)), spark, root, "product_revenue"))
 
 
 def revenue_dense_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -382,7 +379,7 @@ def row_audit(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- features
 
 def _features(spark: SparkSession, root: str) -> DataFrame:
-    return FE.product_features(fact(spark, root))
+    return FE.product_features(product_sales(spark, root))
 
 
 def product_features(spark: SparkSession, root: str) -> DataFrame:
@@ -402,7 +399,7 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     """The standardized six-value feature array per product."""
-    return FE.standardized_features(fact(spark, root))
+    return FE.standardized_features(product_sales(spark, root))
 
 
 def feature_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -542,9 +539,8 @@ def select_k(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_products(spark: SparkSession, root: str) -> DataFrame:
     """K-Means segments with k chosen by silhouette, labelled by revenue and written."""
-    out = job_dir(spark, root, "segment_products")
-    segments, _ = PL.segment_products(spark, written_fact(spark, root), out)
-    return segments
+    with temporary_tables(spark):
+        return PL.segment_products(spark, written_product_sales(spark, root), job_dir(spark, root, "segment_products"))[0]
 
 
 def assign_new_products(spark: SparkSession, root: str, cutoff: str = "2018-07-01 00:00:00") -> DataFrame:
@@ -560,21 +556,30 @@ def assign_new_products(spark: SparkSession, root: str, cutoff: str = "2018-07-0
 
 # ---------------------------------------------------------------- reconciliation, exports, full run
 
+def _report_sums(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Written sums of the sold items for all reports, and the cleaned products to join to them."""
+    raw = tables(spark, root, *SALES_TABLES, "products", "category_translation")
+    sums = materialize(report_sums(Fa.sales(raw)), spark, root, "report_sums", partition_by=("grain",))
+    return sums, cleaned_products(raw)
+
+
 def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Revenue totals of every report against the fact; fails on a mismatch."""
-    return PL.checked_reconciliation(spark, fact(spark, root))
+    with temporary_tables(spark):
+        return PL.checked_reconciliation(spark, *_report_sums(spark, root))
 
 
 def export_reports(spark: SparkSession, root: str) -> DataFrame:
     """Write the seven reports as CSV folders."""
-    f = written_fact(spark, root)
-    out = job_dir(spark, root, "export_reports")
-    return PL.export_reports(spark, {name: build(f) for name, build in PL.REPORTS.items()}, out)
+    with temporary_tables(spark):
+        reports = PL.all_reports(*_report_sums(spark, root))
+        return PL.export_reports(spark, reports, job_dir(spark, root, "export_reports"))
 
 
 def export_abc(spark: SparkSession, root: str) -> DataFrame:
     """Write the ABC classification as a CSV folder."""
-    return PL.export_abc(spark, _abc(spark, root), job_dir(spark, root, "export_abc"))
+    with temporary_tables(spark):
+        return PL.export_abc(spark, _abc(spark, root), job_dir(spark, root, "export_abc"))
 
 
 def export_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -585,8 +590,11 @@ def export_fact(spark: SparkSession, root: str) -> DataFrame:
 def export_product_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Segment products and write them as a CSV folder."""
     out = job_dir(spark, root, "export_product_clusters")
-    segments, _ = PL.segment_products(spark, written_fact(spark, root), out)
-    return spark.createDataFrame([("product_clusters", segments.count())], "output string, row_count bigint")
+    with temporary_tables(spark):
+        segments, _ = PL.segment_products(spark, written_product_sales(spark, root), out)
+        rows = segments.count()
+    written = [("product_clusters", rows)] if rows else []  # nothing is written without segments
+    return spark.createDataFrame(written, "output string, row_count bigint")
 
 
 def clean_dataset(spark: SparkSession, root: str) -> DataFrame:

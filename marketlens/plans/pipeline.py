@@ -3,8 +3,8 @@
 The full run reads the nine raw tables once, profiles them, writes the
 cleaned tables and the fact as Parquet (which also cuts the lineage: every
 later report reads the written fact, so a lost executor costs at most one
-stage, not the whole join), reconciles the revenue reports against the fact,
-and only then writes the ten BI folders. Every write replaces its folder, so
+stage, not the whole join), adds up its items for all reports in one pass,
+reconciles the revenue reports against the fact, and only then writes the ten BI folders. Every write replaces its folder, so
 a rerun after a stop leaves no rows of an earlier, partial run.
 """
 
@@ -24,6 +24,7 @@ from marketlens.operators import features as FE
 from marketlens.operators import profiling as P
 from marketlens.operators import ranking as K
 from marketlens.operators import reports as R
+from marketlens.operators.sums import item_sums, of_grain, report_sums, with_attributes
 from marketlens.sources.sinks import read_csv, write_csv, write_parquet
 from marketlens.sources.tables import load_tables
 
@@ -38,6 +39,17 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "product_analysis": R.product_analysis,
 }
 
+# What the rows behind each revenue and delivery report stand for, in sums for all reports.
+REPORT_ROWS: dict[str, str] = {
+    "monthly_revenue": "persons",
+    "category_revenue": "products",
+    "seller_state_revenue": "sellers",
+    "customer_state_revenue": "persons",
+    "delivery_performance": "sellers",
+    "seller_performance": "sellers",
+    "product_analysis": "products",
+}
+
 # The fact columns of the BI extract, in file order.
 FACT_EXPORT_COLUMNS: tuple[str, ...] = (
     "order_id", "customer_unique_id", "customer_state", "customer_city", "order_yearmonth", "order_year",
@@ -67,6 +79,18 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 # ---------------------------------------------------------------- exports
 
+def all_reports(fact: DataFrame, products: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The seven reports, from a fact or from written :func:`~marketlens.operators.sums.report_sums`.
+
+    Sums of a fact without product columns take them from cleaned ``products``.
+    """
+    def rows(grain: str) -> DataFrame:
+        found = of_grain(fact, grain)
+        return with_attributes(found, products) if grain == "products" and products is not None else found
+
+    return {name: build(rows(REPORT_ROWS[name])) for name, build in REPORTS.items()}
+
+
 def export_reports(
     spark: SparkSession, reports: dict[str, DataFrame | None], out_dir: str, single_file: bool = False
 ) -> DataFrame:
@@ -111,6 +135,12 @@ def export_product_clusters(spark: SparkSession, predictions: DataFrame | None,
 
 # ---------------------------------------------------------------- segmentation
 
+def unsegmented(features: DataFrame) -> DataFrame:
+    """Products in the columns of the segment extract, without a segment."""
+    none = {"cluster": F.lit(None).cast("int"), "cluster_label": F.lit(None).cast("string")}
+    return features.withColumns(none).select(*CLUSTER_EXPORT_COLUMNS)
+
+
 def segment_products(
     spark: SparkSession,
     fact: DataFrame,
@@ -135,11 +165,8 @@ def segment_products(
     scores, model, prepared = KM.select_k(points, k_values, seed, max_iter)
     try:
         if model is None:
-            none = features.withColumns(
-                {"cluster": F.lit(None).cast("int"), "cluster_label": F.lit(None).cast("string")}
-            ).select(*CLUSTER_EXPORT_COLUMNS)
             spark.createDataFrame([], SEGMENT_MODEL).write.mode("overwrite").parquet(f"{out_dir}/segment_model")
-            return spark.createDataFrame([], none.schema), scores
+            return spark.createDataFrame([], unsegmented(features).schema), scores
         model.write().overwrite().save(f"{out_dir}/kmeans_model")
         assigned = KM.fitted_assignment(prepared, model).select("product_id", "cluster")
         clustered = features.join(assigned, "product_id", "inner")
@@ -184,7 +211,8 @@ def report_reconciliation(fact: DataFrame, reports: dict[str, DataFrame], tolera
     def total(name: str, df: DataFrame, col: str) -> DataFrame:
         return df.agg(F.sum(cents(col)).alias("_c")).select(F.lit(name).alias("source"), "_c")
 
-    parts = [total("fact", fact, "total_item_value")]
+    of_fact = item_sums(of_grain(fact, "all")).agg((F.sum("_revenue") * 100).cast("decimal(38,0)").alias("_c"))
+    parts = [of_fact.select(F.lit("fact").alias("source"), "_c")]
     for name, df in reports.items():
         parts.append(total(name, df, "total_revenue" if name == "abc_summary" else "revenue"))
     out = parts[0]
@@ -199,23 +227,17 @@ def report_reconciliation(fact: DataFrame, reports: dict[str, DataFrame], tolera
     )
 
 
-def reconciliation_sources(fact: DataFrame) -> dict[str, DataFrame]:
-    pr = R.product_revenue(fact)
-    return {
-        "monthly_revenue": R.monthly_revenue(fact),
-        "category_revenue": R.category_revenue(fact),
-        "seller_state_revenue": R.seller_state_revenue(fact),
-        "customer_state_revenue": R.customer_state_revenue(fact),
-        "seller_performance": R.seller_performance(fact),
-        "product_analysis": R.product_analysis(fact),
-        "product_revenue": pr,
-        "abc_summary": K.abc_summary(K.abc_classification(pr)),
-    }
+def reconciliation_sources(fact: DataFrame, products: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every report with a revenue column, by name; takes what :func:`all_reports` takes."""
+    reports = all_reports(fact, products)
+    del reports["delivery_performance"]
+    pr = R.product_revenue(of_grain(fact, "products") if products is None else with_attributes(of_grain(fact, "products"), products))
+    return reports | {"product_revenue": pr, "abc_summary": K.abc_summary(K.abc_classification(pr))}
 
 
-def checked_reconciliation(spark: SparkSession, fact: DataFrame) -> DataFrame:
+def checked_reconciliation(spark: SparkSession, fact: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """Run the reconciliation (nine rows) and raise :class:`ReconciliationError` if any source disagrees."""
-    rows = report_reconciliation(fact, reconciliation_sources(fact)).collect()
+    rows = report_reconciliation(fact, reconciliation_sources(fact, products)).collect()
     bad = [r["source"] for r in rows if not r["agrees"]]
     if bad:
         raise ReconciliationError(f"revenue does not reconcile for: {', '.join(bad)}")
@@ -272,16 +294,20 @@ def full_report_run(
     fact_rows = write_parquet(fact_raw, f"{cleaned_dir}/fact")
     fact = spark.read.parquet(f"{cleaned_dir}/fact")
 
-    checked_reconciliation(spark, fact)
+    # One pass over the fact adds up its items for every report.
+    write_parquet(report_sums(fact), f"{cleaned_dir}/report_sums", partition_by=["grain"])
+    sums = spark.read.parquet(f"{cleaned_dir}/report_sums")
+    checked_reconciliation(spark, sums)
 
     bi_dir = f"{out_dir}/bi"
     present = [c for c in FACT_EXPORT_COLUMNS if c in fact.columns]
     writes: dict[str, Callable[[], int]] = {
-        name: (lambda build=build, name=name: write_csv(build(fact), f"{bi_dir}/{name}"))
-        for name, build in REPORTS.items()
+        name: (lambda report=report, name=name: write_csv(report, f"{bi_dir}/{name}"))
+        for name, report in all_reports(sums).items()
     }
+    per_product = of_grain(sums, "products")
     writes["abc_classification"] = lambda: write_csv(
-        K.abc_classification(R.product_revenue(fact)), f"{bi_dir}/abc_classification"
+        K.abc_classification(R.product_revenue(per_product)), f"{bi_dir}/abc_classification"
     )
     writes["fact_orders"] = lambda: write_csv(fact.select(*present), f"{bi_dir}/fact_orders")
     # The extracts are independent Spark jobs over the written fact; running
@@ -289,8 +315,10 @@ def full_report_run(
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         futures = {name: pool.submit(fn) for name, fn in writes.items()}
         counts = {name: f.result() for name, f in futures.items()}
-    segments, _ = segment_products(spark, fact, bi_dir)
+    segments, _ = segment_products(spark, per_product, bi_dir)
     counts["product_clusters"] = segments.count()
+    if not counts["product_clusters"]:  # too few products for segments; replace those of an earlier run
+        counts["product_clusters"] = write_csv(unsegmented(FE.product_features(per_product)), f"{bi_dir}/product_clusters")
     if counts["fact_orders"] != fact_rows:
         raise RuntimeError(f"fact export wrote {counts['fact_orders']} rows, the fact has {fact_rows}")
     order = [*REPORTS, "abc_classification", "product_clusters", "fact_orders"]

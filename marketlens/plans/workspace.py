@@ -12,8 +12,13 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# For each open block of temporary_tables, the folders written in it.
+_written: list[list[str]] = []
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,7 +44,25 @@ def job_dir(spark: SparkSession, input_root: str, name: str) -> str:
     return f"{checkpoint_root(spark)}/marketlens/{tag}/{name}"
 
 
-def materialize(df, spark: SparkSession, input_root: str, name: str):
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the intermediates that :func:`materialize` writes inside the block when it ends.
+
+    Results must be written, or collected, within the block. Only folders made
+    in this block are removed, also if it fails.
+    """
+    _written.append([])
+    try:
+        yield
+    finally:
+        for folder in _written.pop():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(
+    df: DataFrame, spark: SparkSession, input_root: str, name: str, partition_by: tuple[str, ...] = ()
+) -> DataFrame:
     """Write ``df`` as Parquet under the job folder and return it read back.
 
     Used where one intermediate feeds several branches of a plan (for
@@ -47,8 +70,10 @@ def materialize(df, spark: SparkSession, input_root: str, name: str):
     assignment): it is computed once, survives the loss of executors, and the
     lineage of later stages starts at the written table. Each call writes a
     new folder, so a result still being read is never overwritten by a
-    later call.
+    later call. Inside :func:`temporary_tables` the folder is removed at the end.
     """
     path = job_dir(spark, input_root, f"tables/{name}-{uuid.uuid4().hex[:16]}")
-    df.write.mode("overwrite").parquet(path)
+    if _written:
+        _written[-1].append(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path)

@@ -70,8 +70,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def write_parquet(df: DataFrame, path: str) -> int:
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet at ``path``, replacing it; return the rows written."""
     obs = Observation(f"rows_{uuid.uuid4().hex}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("overwrite").partitionBy(*(partition_by or [])).parquet(path)
     return int(obs.get["rows"])

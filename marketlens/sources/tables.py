@@ -10,6 +10,7 @@ reported in one error.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -86,17 +87,20 @@ def load_tables(
     footers are read here; the data stays lazy.
     """
     names = list(names)
-    columns: dict[str, list[str]] = {}
-    missing: list[str] = []
-    for name in names:
-        schema = None if check else TABLE_SCHEMAS[name]
+
+    def columns_of(name: str) -> list[str] | None:
+        """The columns that the files have; None without files."""
         try:
-            columns[name] = list(_open(spark, name, table_path(root, name, fmt), fmt, schema).columns)
+            return _open(spark, name, table_path(root, name, fmt), fmt, None if check else TABLE_SCHEMAS[name]).columns
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                missing.append(name)
-            else:
-                raise
+                return None
+            raise
+
+    # Reading a header is a small job of its own; side by side they take as long as one.
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        columns = dict(zip(names, pool.map(columns_of, names)))
+    missing = [name for name in names if columns[name] is None]
     if missing:
         raise MissingTablesError(missing, root)
     for name in names:
