@@ -10,14 +10,18 @@ ever formed: the silhouette uses the identity
     mean_y in D ||x - y||^2 = ||x||^2 - 2 x . mean(D) + mean_y in D ||y||^2,
 
 so each point needs only per-cluster counts, sums and sums of squares.
-Fitting uses ``pyspark.ml.clustering.KMeans`` on a cached, deterministically
-arranged copy of the points.
+A single fit uses ``pyspark.ml.clustering.KMeans`` on a cached, deterministically
+arranged copy of the points. To compare several k, :func:`fit_together` moves the
+centres of all of them in the same passes over the points.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -227,31 +231,118 @@ def evaluate_models(prepared: DataFrame, models: dict) -> dict[int, tuple]:
         assigned.unpersist()
 
 
-def select_k(
-    points: DataFrame,
-    k_values=range(2, 9),
-    seed: int = 42,
-    max_iter: int = 100,
-    parallelism: int = 8,
-):
+@dataclass(frozen=True)
+class FittedCentres:
+    """The centres of a fit, read like those of an MLlib model."""
+
+    centres: np.ndarray
+
+    def clusterCenters(self) -> list[np.ndarray]:
+        return list(self.centres)
+
+
+def _sums_by_centre(prepared: DataFrame, centres: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each set of centres, the number of points nearest to each centre and the sum of their features.
+
+    One pass over the points for all sets, without a shuffle: each task adds up its
+    points and returns a row per centre, which the driver adds up in order.
+    """
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {k: np.zeros((len(c), WIDTH + 1)) for k, c in centres.items()}
+        for batch in batches:
+            points = batch.column(0).flatten().to_numpy().reshape(-1, WIDTH)
+            for k, c in centres.items():
+                nearest = ((c**2).sum(1) - 2 * points @ c.T).argmin(1)  # a point's own length doesn't matter
+                for j, weights in enumerate([None, *points.T]):
+                    sums[k][:, j] += np.bincount(nearest, weights, minlength=len(c))
+        rows = [(k, i, row.tolist()) for k, table in sums.items() for i, row in enumerate(table) if row[0]]
+        columns = [list(column) for column in zip(*rows)] or [[], [], []]
+        types = (pa.int32(), pa.int32(), pa.list_(pa.float64()))
+        arrays = [pa.array(column, kind) for column, kind in zip(columns, types)]
+        yield pa.RecordBatch.from_arrays(arrays, ["k", "cluster", "sums"])
+
+    rows = prepared.select("features").mapInArrow(partial, "k int, cluster int, sums array<double>")
+    found = {k: np.zeros((len(c), WIDTH + 1)) for k, c in centres.items()}
+    for k, cluster, sums in rows.collect():  # a few dozen rows from each task
+        found[k][cluster] += sums
+    return {k: (table[:, 0], table[:, 1:]) for k, table in found.items()}
+
+
+def _candidates(prepared: DataFrame, n: int, seed: int, rounds: int = 3) -> np.ndarray:
+    """About ``n`` points per round, drawn the likelier the further they lie from those drawn before."""
+    drawn = prepared.orderBy(F.xxhash64("product_id", F.lit(seed)), "product_id").select("features").limit(1)
+    found = np.array([r["features"] for r in drawn.collect()]).reshape(-1, WIDTH)
+    for number in range(rounds if len(found) else 0):
+        centres = centres_frame(prepared.sparkSession, found)
+        distances = F.transform("_centres", lambda c: _sq_dist(F.col("features"), c["centre"]))
+        far = prepared.select("product_id", "features").crossJoin(F.broadcast(_centre_array(centres)))
+        far = far.select("product_id", "features", F.array_min(distances).alias("_d"))
+        total = far.agg(F.sum("_d")).first()[0]
+        if not total:
+            break
+        chance = F.pmod(F.xxhash64("product_id", F.lit(seed + number + 1)), F.lit(1 << 30)) / float(1 << 30)
+        more = far.where(chance < F.col("_d") * (n / total)).orderBy("product_id").select("features").collect()
+        found = np.concatenate([found, np.array([r["features"] for r in more]).reshape(-1, WIDTH)])
+    return np.unique(found, axis=0)
+
+
+def _first_centres(candidates: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """At most ``k`` of the weighted candidates, spread like the points they stand for (k-means++)."""
+    source = np.random.default_rng(seed)
+    chosen: list[int] = []
+    chance = weights.astype(float)
+    while len(chosen) < k and chance.sum() > 0:
+        chosen.append(int(source.choice(len(candidates), p=chance / chance.sum())))
+        gaps = ((candidates[:, None, :] - candidates[chosen][None]) ** 2).sum(-1).min(1)
+        chance = weights * gaps
+    return candidates[chosen]
+
+
+def fit_together(
+    prepared: DataFrame, k_values: Iterable[int], seed: int = 42, max_iter: int = 100, tolerance: float = 1e-4
+) -> dict[int, FittedCentres]:
+    """K-Means for several k at once: every iteration is one pass over the points for all of them.
+
+    So the number of passes is that of the slowest fit, however many k there
+    are. A fit is done when no centre moves by more than ``tolerance``. First
+    centres are drawn from candidates that all k share. With fewer distinct points
+    than k there are fewer centres.
+    """
+    ks = list(k_values)
+    candidates = _candidates(prepared, 2 * max(ks), seed)
+    weights = _sums_by_centre(prepared, {0: candidates})[0][0] if len(candidates) else np.zeros(0)
+    fits = {k: _first_centres(candidates, weights, k, seed) for k in ks}
+    moving = {k: centres for k, centres in fits.items() if len(centres)}
+    for _ in range(max_iter):
+        if not moving:
+            break
+        for k, (n, sums) in _sums_by_centre(prepared, moving).items():
+            moved = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], fits[k])
+            step = np.sqrt(((moved - fits[k]) ** 2).sum(1).max())
+            fits[k] = moved
+            if step <= tolerance:
+                del moving[k]
+            else:
+                moving[k] = moved
+    return {k: FittedCentres(centres) for k, centres in fits.items()}
+
+
+def select_k(points: DataFrame, k_values=range(2, 9), seed: int = 42, max_iter: int = 100):
     """Fit every k on one cached, arranged copy of the points; pick the best silhouette.
 
     Returns ``(scores, best_model, prepared)``: ``scores`` is a DataFrame of
     ``k, silhouette, wssse, is_best`` (one row per k; a k with fewer than two
     non-empty clusters has NULL silhouette and is never best; the smaller k
-    wins ties). Fits run concurrently as independent Spark jobs, like
-    cross-validation with ``parallelism``, and are scored together in one
-    pass. The caller unpersists ``prepared``.
+    wins ties). All k are fitted and scored in shared passes. The caller
+    unpersists ``prepared``.
     """
     spark = points.sparkSession
     prepared = arranged(points).persist()
-    # Fill the cache once before the concurrent fits, so they do not all compute it.
-    prepared.count()
     ks = list(k_values)
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
-        models = dict(zip(ks, pool.map(lambda k: fit_kmeans(prepared, k, seed, max_iter), ks)))
+    models = fit_together(prepared, ks, seed, max_iter)
     scores = evaluate_models(prepared, models)
-    results = [(k, *scores[k], models[k]) for k in ks]
+    results = [(k, *scores.get(k, (None, None)), models[k]) for k in ks]
     scored = [r for r in results if r[1] is not None]
     best = max(scored, key=lambda r: (r[1], -r[0])) if scored else None
     rows = [(int(k), s, float(w) if w is not None else None, best is not None and k == best[0])

@@ -154,9 +154,8 @@ def segment_products(
     Writes ``out_dir/product_clusters`` and returns ``(segments, scores)``:
     the segments read back from that folder (so the result no longer
     depends on the cached fit input) and the per-k scores. The fitted model is
-    saved in ``out_dir/kmeans_model``, and in ``out_dir/segment_model`` what
-    :func:`assign_segments` needs: label and centre of each segment and the
-    scaling of the features. Where no k gives two clusters, as with very few
+    saved in ``out_dir/segment_model`` with all that :func:`assign_segments`
+    needs: label and centre of each segment and the scaling of the features. Where no k gives two clusters, as with very few
     products, there are no segments and the segment model is empty.
     """
     features = FE.product_features(fact)
@@ -167,7 +166,6 @@ def segment_products(
         if model is None:
             spark.createDataFrame([], SEGMENT_MODEL).write.mode("overwrite").parquet(f"{out_dir}/segment_model")
             return spark.createDataFrame([], unsegmented(features).schema), scores
-        model.write().overwrite().save(f"{out_dir}/kmeans_model")
         assigned = KM.fitted_assignment(prepared, model).select("product_id", "cluster")
         clustered = features.join(assigned, "product_id", "inner")
         labels = KM.label_clusters(clustered).select("product_id", "cluster_label")

@@ -125,7 +125,7 @@ def test_planted_clusters_are_found_and_labelled(spark):
     centres = [np.full(6, -6.0), np.zeros(6), np.full(6, 6.0)]
     pts = np.vstack([c + rnd.normal(scale=0.1, size=(30, 6)) for c in centres])
     points = _points(spark, pts)
-    scores, model, prepared = KM.select_k(points, k_values=range(2, 6), parallelism=2)
+    scores, model, prepared = KM.select_k(points, k_values=range(2, 6))
     try:
         best = [r.k for r in scores.collect() if r.is_best]
         assert best == [3]
