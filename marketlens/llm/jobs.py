@@ -68,8 +68,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores every document for toxicity, with a fifth of them held out from learning."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(documents, labels.where(~held_out()))
-    scored = model.score(documents).select("doc_id", held_out().alias("held_out"), "score")
+    scored = toxicity.score_documents(documents, labels.where(~held_out()))
+    scored = scored.select("doc_id", held_out().alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

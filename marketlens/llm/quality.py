@@ -25,6 +25,7 @@ WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 
 #: Frequent short words of English, French, German and Spanish, which running text can't do without.
+#: Text without them may be good text in another language.
 FUNCTION_WORDS = frozenset(
     """a and are as at be by for from in is it of on that the this to was with
     au avec ce dans de des du elle en est et il la le les ne pas pour que qui sur un une
@@ -48,14 +49,14 @@ STATISTICS = (
 
 #: Each rule: a share of two statistics, the most that speaks for good text, and the least that
 #: speaks for bad text. Between them the rule abstains. Where the first bound is the larger one,
-#: much is good and little is bad.
+#: much is good and little is bad. Without a second bound a rule only ever speaks for good text.
 RULES = {
     "symbols": ("n_symbols", "n_words", 0.02, 0.10),
     "capitals": ("n_capitals", "word_chars", 0.10, 0.30),
     "loud_marks": ("n_loud_marks", "n_words", 0.05, 0.20),
     "repeated_words": ("n_repeat_words", "n_words", 0.15, 0.45),
     "stuttered_words": ("n_stuttered", "n_words", 0.05, 0.20),
-    "function_words": ("n_function_words", "n_words", 0.12, 0.04),
+    "function_words": ("n_function_words", "n_words", 0.12, None),
     "repeated_lines": ("n_dup_lines", "n_lines", 0.15, 0.50),
 }
 
@@ -116,7 +117,10 @@ def votes(counts: Column) -> list[Column]:
     columns = []
     for part, whole, good, bad in RULES.values():
         share = counts[part] / F.nullif(counts[whole], F.lit(0))
-        is_good, is_bad = (share <= good, share >= bad) if good < bad else (share >= good, share <= bad)
+        if bad is None:
+            is_good, is_bad = share >= good, F.lit(False)
+        else:
+            is_good, is_bad = (share <= good, share >= bad) if good < bad else (share >= good, share <= bad)
         columns.append(F.when(is_good, 1).when(is_bad, -1).otherwise(0))
     return columns
 
@@ -157,7 +161,11 @@ def fit_votes(counted: DataFrame, counts: str = "counts") -> np.ndarray:
     if not rows:
         return np.zeros((len(RULES) + 1, 3))
     table = np.array([tuple(row) for row in rows], float)
-    return estimate(table[:, :-1].astype(int), table[:, -1])
+    odds = estimate(table[:, :-1].astype(int), table[:, -1])
+    for rule, (_, _, _, bad) in enumerate(RULES.values()):
+        if bad is None:  # what such a rule doesn't praise isn't worse for it
+            odds[rule, 1] = 0
+    return odds
 
 
 def good_probability(counts: Column, odds: np.ndarray) -> Column:

@@ -139,25 +139,20 @@ def keep_one_per_group(
 ) -> DataFrame:
     """One document of each group of near duplicates, with all its columns.
 
-    The one with the smallest doc_id stays. Of a group in which no document has
-    an id, any one does.
+    The one with the smallest doc_id stays; of different texts with this id, the
+    one with the smallest hash. NULL comes after all other ids.
     """
+    text_hash = F.xxhash64("text")
     hashed = materialized(
-        documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
-    )
-    groups = fingerprint_groups(hashed, max_distance)
-    staying = groups.where("component_id IS NOT NULL").select(F.col("component_id").alias("doc_id")).distinct()
-    named = documents.join(staying, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    nameless = groups.where("component_id IS NULL").select(
-        F.col("fingerprint").alias("_fingerprint"), F.col("root").alias("_root")
-    )
-    others = (
-        documents.where("doc_id IS NULL")
-        .withColumn("_fingerprint", fingerprint(F.col("text"), shingle_words))
-        .join(nameless, "_fingerprint")
-        .dropDuplicates(["_root"])
+        documents.select("doc_id", text_hash.alias("text_hash"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     )
-    return named.select(documents.columns).unionByName(others.select(documents.columns))
+    groups = fingerprint_groups(hashed, max_distance).select("fingerprint", "root")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")).alias("first")
+    staying = hashed.join(groups, "fingerprint").groupBy("root").agg(first)
+    staying = staying.select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_text"))
+    keyed = documents.withColumn("_hash", text_hash)
+    chosen = keyed["doc_id"].eqNullSafe(staying["_id"]) & (keyed["_hash"] == staying["_text"])
+    return keyed.join(staying, chosen, "left_semi").dropDuplicates(["doc_id", "_hash"]).select(documents.columns)
 
 
 def as_hex(fingerprint: Column) -> Column:

@@ -16,20 +16,21 @@ words add up to, relative to the length; and the mean over its most toxic
 phrases. A logistic curve, fitted on labelled documents that the models have
 not seen, turns them into a probability.
 
-Counts are exact and stay in Spark tables that grow with the text: characters
-by the up to seven bytes before them, words by the word before them. Documents
-are joined with the toxic words and phrases only. A filter of fixed size keeps
-most other words out of that join; what it lets through by chance finds no
-partner there.
+Counts are exact and stay in Spark tables that grow with the text. The different
+words are counted once, and everything else follows from this table: the
+characters by the up to seven bytes before them, and the score of every word.
+Words with the same start share most of their contexts, so they are kept together.
+Documents are joined with the toxic words and phrases only. A filter of fixed
+size keeps most other words out of that join; what it lets through by chance
+finds no partner there.
 """
 
 from __future__ import annotations
 
-import hashlib
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from hashlib import md5
 from itertools import compress
 
 import numpy as np
@@ -46,7 +47,10 @@ CONTEXT_BYTES, DISCOUNT = 7, 0.75
 MOST_TOXIC = 3
 
 #: A word tells of toxic text from the first score on, and clearly from the second.
-TELLING, CLEARLY = 0.5, 1.0
+TELLING, CLEARLY = 0.75, 1.0
+
+#: First bytes of a word that decide where it is counted and scored.
+START_BYTES = 3
 
 #: A phrase does from this score on, in standard deviations; by chance few of millions reach it.
 TELLING_PHRASE = 4.5
@@ -55,12 +59,12 @@ TELLING_PHRASE = 4.5
 MAX_CURVE = 400_000
 
 #: Different words that a task counts before it hands them on.
-MAX_COUNTED = 400_000
+MAX_COUNTED = 250_000
 
 #: Words that are scored together.
-BLOCK_WORDS = 200_000
+BLOCK_WORDS = 150_000
 
-#: Labels and scores of texts are sent to all tasks up to this number, about 100 bytes each.
+#: Labels, toxic words and scores of texts are sent to all tasks up to this number, about 100 bytes each.
 MAX_SENT = 200_000
 
 #: Bits of a place in the filter for toxic words and phrases.
@@ -97,21 +101,19 @@ def character_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return grams.view(np.int64), np.cumsum(ends) - ends
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """Characters in their contexts (gram) with their numbers in ordinary and toxic text.
+def count_words(texts: DataFrame) -> DataFrame:
+    """The different words with their numbers in ordinary and toxic text: (start, expression, ordinary, toxic).
 
     `texts` has the columns text and class: 0 without a label, 1 ordinary, 2 toxic.
     """
 
-    def summed(counts: list[Counter]) -> Iterator[pa.RecordBatch]:
+    def rows(counts: list[Counter]) -> Iterator[pa.RecordBatch]:
         for number, counter in enumerate(counts):
             if counter:
-                grams, word = character_grams(list(counter))
-                times = np.fromiter(counter.values(), np.int64, len(counter))[word]
-                different, place = np.unique(grams, return_inverse=True)
-                total = np.bincount(place, times).astype(np.int64)
-                columns = [different, total * (number == 1), total * (number == 2)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "ordinary", "toxic"])
+                times = pa.array(list(counter.values()), pa.int64())
+                none = pa.array(np.zeros(len(counter), np.int64))
+                columns = [pa.array(list(counter), pa.binary()), times if number == 1 else none, times if number == 2 else none]
+                yield pa.RecordBatch.from_arrays(columns, ["expression", "ordinary", "toxic"])
             counter.clear()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,10 +122,26 @@ def count_grams(texts: DataFrame) -> DataFrame:
             for text, number in zip(batch.column(0), batch.column(1).to_pylist()):
                 counts[number].update(words_of(text.as_py()))
                 if sum(map(len, counts)) > MAX_COUNTED:
-                    yield from summed(counts)
-        yield from summed(counts)
+                    yield from rows(counts)
+        yield from rows(counts)
+
+    words = texts.select("text", "class").mapInArrow(count, "expression binary, ordinary bigint, toxic bigint")
+    words = words.withColumn("start", F.substring("expression", 1, START_BYTES)).repartition("start")
+    return words.groupBy("start", "expression").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+
+def count_grams(words: DataFrame) -> DataFrame:
+    """Characters in their contexts (gram) with their numbers in ordinary and toxic text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                grams, word = character_grams(batch.column(0).to_pylist())
+                different, place = np.unique(grams, return_inverse=True)
+                sums = [np.bincount(place, batch.column(i).to_numpy()[word]).astype(np.int64) for i in (1, 2)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (different, *sums)], ["gram", "ordinary", "toxic"])
 
-    grams = texts.select("text", "class").mapInArrow(count, "gram bigint, ordinary bigint, toxic bigint")
+    grams = words.select("expression", "ordinary", "toxic").mapInArrow(count, "gram bigint, ordinary bigint, toxic bigint")
     return grams.groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
@@ -241,22 +259,12 @@ def toxic_phrases(texts: DataFrame, toxic_share: float) -> DataFrame:
     return counted.select("expression", F.sqrt(2 * evidence).alias("score")).where(F.col("score") >= TELLING_PHRASE)
 
 
-def toxic_words(texts: DataFrame, ratios: DataFrame) -> DataFrame:
-    """The different words of texts that tell of toxic text: (expression, score).
+def toxic_words(words: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Those of the different words that tell of toxic text: (expression, score).
 
     Words are scored in blocks, so that each block looks up a gram once for all its words.
     """
 
-    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: set[bytes] = set()
-        for batch in batches:
-            for text in batch.column(0):
-                words.update(words_of(text.as_py()))
-                if len(words) > MAX_COUNTED:
-                    yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary())], ["expression"])
-                    words.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary())], ["expression"])
-
     def grams_of(words: pa.Table) -> pa.Table:
         grams = np.unique(character_grams(words["expression"].to_pylist())[0])
         return pa.table({"block": np.full(len(grams), words["block"][0].as_py()), "gram": grams})
@@ -273,9 +281,8 @@ def toxic_words(texts: DataFrame, ratios: DataFrame) -> DataFrame:
         telling = scores >= TELLING
         return pa.table({"expression": words["expression"].filter(pa.array(telling)), "score": scores[telling]})
 
-    words = materialized(texts.select("text").mapInArrow(different, "expression binary").distinct())
     n_blocks = words.count() // BLOCK_WORDS + 1
-    words = words.select((F.crc32("expression") % n_blocks).alias("block"), "expression")
+    words = words.select((F.crc32("start") % n_blocks).alias("block"), "expression")
     grams = words.groupBy("block").applyInArrow(grams_of, "block bigint, gram bigint")
     ratio = F.coalesce(F.col("ratios")[F.col("gram").bitwiseAND(255)], "unseen")
     known = grams.withColumn("context", F.shiftrightunsigned("gram", 8)).join(ratios, "context")
@@ -283,13 +290,11 @@ def toxic_words(texts: DataFrame, ratios: DataFrame) -> DataFrame:
     return words.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(scored, "expression binary, score double")
 
 
-def text_scores(texts: DataFrame, ratios: DataFrame, phrases: DataFrame) -> DataFrame:
+def text_scores(texts: DataFrame, toxic: DataFrame) -> DataFrame:
     """Scores of the different texts that have toxic words or phrases: (key, most, above, together).
 
-    `key` is the MD5 digest of the text.
+    `toxic` has the columns expression, score and phrase. `key` is the MD5 digest of the text.
     """
-    toxic = toxic_words(texts, ratios).withColumn("phrase", F.lit(False))
-    toxic = materialized(toxic.unionByName(phrases.withColumn("phrase", F.lit(True))))
     packed = packed_filter(toxic)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -302,59 +307,42 @@ def text_scores(texts: DataFrame, ratios: DataFrame, phrases: DataFrame) -> Data
                 counts.update(phrases_of(words))
                 here = passing(counts, wanted)
                 if here:
-                    keys += [hashlib.md5(text.encode()).hexdigest()] * len(here)
+                    keys += [md5(text.encode()).digest()] * len(here)
                     sizes += [len(words)] * len(here)
                     expressions += [expression for expression, _ in here]
                     times += [n for _, n in here]
-            columns = [pa.array(keys, pa.string()), pa.array(sizes, pa.int64()), pa.array(expressions, pa.binary())]
+            columns = [pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), pa.array(expressions, pa.binary())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(times, pa.int64())], ["key", "n_words", "expression", "times"])
 
-    rows = texts.select("text").mapInArrow(found, "key string, n_words bigint, expression binary, times bigint")
-    rows = rows.distinct().join(toxic, "expression")  # copies of a text are scored once
+    rows = texts.select("text").mapInArrow(found, "key binary, n_words bigint, expression binary, times bigint")
+    rows = rows.join(F.broadcast(toxic) if toxic.count() <= MAX_SENT else toxic, "expression")
+    # As sets, so that copies of a text count once.
+    texts = rows.groupBy("key").agg(
+        F.first("n_words").alias("n_words"), F.collect_set(F.struct("score", "times", "phrase", "expression")).alias("found")
+    )
 
     def mean_of_most(phrase: bool) -> Column:
-        repeated = F.expr(f"array_repeat(score, cast(least(times, {MOST_TOXIC}) as int))")
-        scores = F.flatten(F.collect_list(F.when(F.col("phrase") == phrase, repeated)))
-        most = F.slice(F.sort_array(scores, asc=False), 1, MOST_TOXIC)
-        return F.aggregate(most, F.lit(0.0), lambda a, b: a + b) / MOST_TOXIC
+        of_kind = F.filter("found", lambda one: one["phrase"] == phrase)
+        scores = F.flatten(F.transform(of_kind, lambda one: F.array_repeat(one["score"], F.least(one["times"], F.lit(MOST_TOXIC)).cast("int"))))
+        return added(F.slice(F.sort_array(scores, asc=False), 1, MOST_TOXIC)) / MOST_TOXIC
+
+    def added(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
-    clearly = F.when(~F.col("phrase"), F.col("times") * F.greatest(F.col("score") - CLEARLY, F.lit(0.0)))
-    return rows.groupBy("key").agg(
+    clearly = F.filter("found", lambda one: ~one["phrase"] & (one["score"] > CLEARLY))
+    above = added(F.transform(clearly, lambda one: one["times"] * (one["score"] - CLEARLY)))
+    return texts.select(
+        "key",
         mean_of_most(False).alias("most"),
-        (F.coalesce(F.sum(clearly), F.lit(0.0)) / F.sqrt(F.first("n_words") + 9)).alias("above"),
+        (above / F.sqrt(F.col("n_words") + 9)).alias("above"),
         mean_of_most(True).alias("together"),
     )
 
 
-def with_text_scores(documents: DataFrame, ratios: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Documents with their three scores in a column _scores; zeros without toxic words or phrases."""
-    scores = materialized(text_scores(documents, ratios, phrases))
-    scores = scores.select(F.col("key").alias("_key"), F.array("most", "above", "together").alias("_scores"))
-    if scores.count() <= MAX_SENT:
-        scores = F.broadcast(scores)
-    joined = documents.withColumn("_key", F.md5("text")).join(scores, "_key", "left").drop("_key")
-    return joined.withColumn("_scores", F.coalesce("_scores", F.array(*[F.lit(0.0)] * 3)))
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """Tables of ratios and phrases, and a logistic curve over a document's scores."""
-
-    ratios: DataFrame | None
-    phrases: DataFrame | None
-    weights: np.ndarray
-
-    def score(self, documents: DataFrame) -> DataFrame:
-        """Adds a column score, the probability that a document's text is toxic.
-
-        NULL and empty texts are scored like wordless ones.
-        """
-        if self.ratios is None:
-            return documents.withColumn("score", F.lit(0.5))
-        *weights, intercept = self.weights.tolist()
-        sums = sum((F.col("_scores")[i] * weight for i, weight in enumerate(weights)), F.lit(intercept))
-        scored = with_text_scores(documents, self.ratios, self.phrases)
-        return scored.withColumn("score", 1 / (1 + F.exp(-sums))).drop("_scores")
+def fitted_curve(scores: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Weights of the three scores and the intercept; phrases that tell nothing about unseen text get none."""
+    weights = fit_curve(scores, toxic)
+    return weights if weights[2] >= 0 else fit_curve(scores * [1, 1, 0], toxic)
 
 
 def fit_curve(scores: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -378,12 +366,15 @@ def fit_curve(scores: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
-    """Learns from all documents (doc_id, text) and from labels (doc_id, `label` 0 or 1).
+def score_documents(documents: DataFrame, labels: DataFrame, label: str = "toxic", output: str = "score") -> DataFrame:
+    """Adds a column `output`, the probability that a document's text is toxic.
 
-    Of contradicting labels of a document the toxic one counts; rows with a
-    NULL id or label are passed over. Every fourth labelled document fits the
-    curve, the others the class models. Without labels every score is 0.5.
+    Learns from all documents (doc_id, text) and from labels (doc_id, `label` 0
+    or 1). Of contradicting labels of a document the toxic one counts; rows with
+    a NULL id or label are passed over. Every fourth labelled document fits the
+    curve, the others the class models. Without labels of both kinds every
+    score is 0.5. NULL and empty texts are scored like texts without toxic words,
+    and copies of a text alike. A column named `output` is replaced.
     """
     order = F.xxhash64("doc_id")
     known = (
@@ -395,22 +386,29 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic") -> Toxici
     known = materialized(known)
     if known.count() <= MAX_SENT:
         known = F.broadcast(known)
-    texts = documents.select("doc_id", "text")
     number = F.when(F.col("_curve") | F.col("_toxic").isNull(), 0).otherwise(F.col("_toxic") + 1)
-    classes = texts.join(known, "doc_id", "left").select("text", number.cast("int").alias("class"))
-    grams = materialized(count_grams(classes))
-    words = grams.where(F.col("gram").bitwiseAND(255) == 0)  # each word has one end
+    classes = documents.select("doc_id", "text").join(known, "doc_id", "left").select("text", number.cast("int").alias("class"))
+    words = materialized(count_words(classes))
     ordinary, toxic = words.agg(F.sum("ordinary"), F.sum("toxic")).first()
     if not (ordinary and toxic):
-        return ToxicityModel(None, None, np.zeros(4))
-    ratios = materialized(gram_ratios(grams))
-    phrases = materialized(toxic_phrases(classes, toxic / (ordinary + toxic)))
+        return documents.withColumn(output, F.lit(0.5))
+    grams = materialized(count_grams(words))
+    telling = toxic_words(words, materialized(gram_ratios(grams))).withColumn("phrase", F.lit(False))
+    phrases = toxic_phrases(classes, toxic / (ordinary + toxic)).withColumn("phrase", F.lit(True))
+    telling = materialized(telling.unionByName(phrases))
+
+    scores = materialized(text_scores(documents, telling))
+    scores = scores.select(F.col("key").alias("_key"), F.array("most", "above", "together").alias("_scores"))
+    if scores.count() <= MAX_SENT:
+        scores = F.broadcast(scores)
+
+    def with_scores(rows: DataFrame) -> DataFrame:
+        joined = rows.withColumn("_key", F.unhex(F.md5("text"))).join(scores, "_key", "left").drop("_key")
+        return joined.withColumn("_scores", F.coalesce("_scores", F.array(*[F.lit(0.0)] * 3)))
 
     curve = known.where("_curve").orderBy(order, "doc_id").limit(MAX_CURVE).select("doc_id", "_toxic")
-    curve = materialized(curve)  # at most MAX_CURVE rows
-    held = with_text_scores(texts.join(F.broadcast(curve), "doc_id"), ratios, phrases).select("_scores", "_toxic").toArrow()
-    scores, is_toxic = np.array(held["_scores"].to_pylist(), float).reshape(-1, 3), held["_toxic"].to_numpy() > 0
-    weights = fit_curve(scores, is_toxic)
-    if weights[2] < 0:  # phrases that are no more frequent in unseen toxic text tell nothing
-        weights = fit_curve(scores * [1, 1, 0], is_toxic)
-    return ToxicityModel(ratios, phrases, weights)
+    held = documents.select("doc_id", "text").join(F.broadcast(materialized(curve)), "doc_id")  # at most MAX_CURVE rows
+    held = with_scores(held).select("_scores", "_toxic").toArrow()
+    *weights, intercept = fitted_curve(np.array(held["_scores"].to_pylist(), float).reshape(-1, 3), held["_toxic"].to_numpy() > 0).tolist()
+    sums = sum((F.col("_scores")[i] * weight for i, weight in enumerate(weights)), F.lit(intercept))
+    return with_scores(documents).withColumn(output, 1 / (1 + F.exp(-sums))).drop("_scores")
