@@ -1,7 +1,10 @@
 """Prepares the documents table for training a language model.
 
 Each stage works on all documents that the one before has kept. `run` writes
-what a stage returns and reads it back for the next one.
+what a stage returns and reads it back for the next one. All stages but the last
+keep all columns, whatever their names. A NULL text counts as empty; the quality
+rules reject it, as they do every text of fewer than 50 words. Repeated rows are
+near duplicates of each other. An empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -24,8 +27,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rejects documents that are more likely toxic than not."""
-    model = toxicity.fit(docs, table(spark, sf_dir, "labels").where(~held_out()))
-    return model.score(docs).where("score < 0.5").drop("score")
+    labels = table(spark, sf_dir, "labels").where(~held_out())
+    return toxicity.score_documents(docs, labels, output="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
