@@ -19,7 +19,6 @@ not seen, turns them into a probability.
 Counts are exact and stay in Spark tables that grow with the text. The different
 words are counted once, and everything else follows from this table: the
 characters by the up to seven bytes before them, and the score of every word.
-Words with the same start share most of their contexts, so they are kept together.
 Documents are joined with the toxic words and phrases only. A filter of fixed
 size keeps most other words out of that join; what it lets through by chance
 finds no partner there.
@@ -49,12 +48,12 @@ MOST_TOXIC = 3
 #: A word tells of toxic text from the first score on, and clearly from the second.
 TELLING, CLEARLY = 0.75, 1.0
 
-#: First bytes of a word that decide where it is counted and scored.
-START_BYTES = 3
-
 #: A phrase does from this score on, in standard deviations; by chance few of millions reach it.
 TELLING_PHRASE = 4.5
 
+#: A phrase is looked at if at least one in so many toxic texts has it, which bounds the number of phrases.
+PHRASE_TEXTS = 250
+
 #: At most so many documents fit the weights of the curve. The models learn from all others.
 MAX_CURVE = 400_000
 
@@ -62,7 +61,7 @@ MAX_CURVE = 400_000
 MAX_COUNTED = 250_000
 
 #: Words that are scored together.
-BLOCK_WORDS = 150_000
+BLOCK_WORDS = 100_000
 
 #: Labels, toxic words and scores of texts are sent to all tasks up to this number, about 100 bytes each.
 MAX_SENT = 200_000
@@ -102,7 +101,7 @@ def character_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """The different words with their numbers in ordinary and toxic text: (start, expression, ordinary, toxic).
+    """The different words with their numbers in ordinary and toxic text: (expression, ordinary, toxic).
 
     `texts` has the columns text and class: 0 without a label, 1 ordinary, 2 toxic.
     """
@@ -126,8 +125,7 @@ def count_words(texts: DataFrame) -> DataFrame:
         yield from rows(counts)
 
     words = texts.select("text", "class").mapInArrow(count, "expression binary, ordinary bigint, toxic bigint")
-    words = words.withColumn("start", F.substring("expression", 1, START_BYTES)).repartition("start")
-    return words.groupBy("start", "expression").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    return words.groupBy("expression").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
 def count_grams(words: DataFrame) -> DataFrame:
@@ -248,6 +246,7 @@ def toxic_phrases(texts: DataFrame, toxic_share: float) -> DataFrame:
     """
     # What is too rare to reach the score even if ordinary text never has it needn't be looked up there.
     least = TELLING_PHRASE**2 / (-2 * np.log(toxic_share))
+    least = max(least, texts.where("class = 2").count() / PHRASE_TEXTS)
     toxic = materialized(count_phrases(texts.where("class = 2"), "toxic").where(F.col("toxic") >= float(least)))
     ordinary = count_phrases(texts.where("class = 1"), "ordinary", packed_filter(toxic))
     counted = toxic.join(ordinary, "expression", "left").fillna(0, ["ordinary"])
@@ -282,7 +281,7 @@ def toxic_words(words: DataFrame, ratios: DataFrame) -> DataFrame:
         return pa.table({"expression": words["expression"].filter(pa.array(telling)), "score": scores[telling]})
 
     n_blocks = words.count() // BLOCK_WORDS + 1
-    words = words.select((F.crc32("start") % n_blocks).alias("block"), "expression")
+    words = words.select((F.crc32("expression") % n_blocks).alias("block"), "expression")
     grams = words.groupBy("block").applyInArrow(grams_of, "block bigint, gram bigint")
     ratio = F.coalesce(F.col("ratios")[F.col("gram").bitwiseAND(255)], "unseen")
     known = grams.withColumn("context", F.shiftrightunsigned("gram", 8)).join(ratios, "context")
