@@ -2,9 +2,8 @@
 
 Inputs are product features (:func:`marketlens.operators.features.product_features`)
 with a ``cluster`` column. Exact quartiles are found without holding any
-group in one task: values are ranked per (cluster, metric) with the bucketed
-ranking of :mod:`marketlens.operators.ranking`, and the few needed positions
-per group are looked up through a broadcast of the (bounded) target table.
+group in one task: a histogram finds the few buckets of values that hold the
+quartiles of a (cluster, metric), and only their values are put in order.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import cents, money_sum, round_half_up_ratio
-from marketlens.operators.ranking import rank_values
+from marketlens.operators.ranking import value_bucket
 
 # Product metrics shown as box plots per cluster.
 BOX_METRICS: tuple[str, ...] = (
@@ -72,19 +71,18 @@ def _metric_values(clustered: DataFrame, metrics=BOX_METRICS) -> DataFrame:
     return long.filter(F.col("v").isNotNull())
 
 
-def _whiskers(values: DataFrame, quartiles: DataFrame, weight: str | None = None) -> DataFrame:
+def _whiskers(values: DataFrame, quartiles: DataFrame) -> DataFrame:
     """Whiskers and outlier counts from per-group quartiles (broadcast: one row per group)."""
     iqr = F.col("q3") - F.col("q1")
     fenced = quartiles.withColumns(
         {"_lo": F.col("q1") - F.lit(1.5) * iqr, "_hi": F.col("q3") + F.lit(1.5) * iqr}
     )
     j = values.join(F.broadcast(fenced), ["cluster", "metric"], "inner")
-    w = F.col(weight) if weight else F.lit(1)
     outside = (F.col("v") < F.col("_lo")) | (F.col("v") > F.col("_hi"))
     agg = j.groupBy("cluster", "metric").agg(
         F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= F.col("_hi"), F.col("v"))).alias("upper_whisker"),
-        F.sum(F.when(outside, w).otherwise(F.lit(0))).cast("bigint").alias("outliers"),
+        F.count_if(outside).alias("outliers"),
     )
     return quartiles.join(agg, ["cluster", "metric"], "inner").select(
         F.col("cluster").cast("int").alias("cluster"), "metric", "q1", "median", "q3",
@@ -92,60 +90,57 @@ def _whiskers(values: DataFrame, quartiles: DataFrame, weight: str | None = None
     ).orderBy("cluster", "metric")
 
 
+def _quartiles(values: DataFrame, steps_per_decade: int) -> DataFrame:
+    """Exact quartiles per (cluster, metric) by distributed selection.
+
+    A histogram over buckets that are ordered like the values tells which
+    buckets hold the positions around each quartile. Only their values are
+    counted one by one and put in order, all others never are.
+    """
+    group = ["cluster", "metric"]
+    bucketed = values.withColumn("_b", value_bucket(F.col("v"), steps_per_decade))
+    histogram = bucketed.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per group and non-empty bucket: bounded by the number of possible buckets.
+    of_group = Window.partitionBy(*group)
+    histogram = histogram.select(
+        *group,
+        "_b",
+        "_n",
+        (F.sum("_n").over(of_group.orderBy("_b")) - F.col("_n")).alias("_before"),
+        (F.sum("_n").over(of_group) - 1).alias("_last"),
+    )
+    position = [
+        F.struct(F.lit(q).alias("q"), (F.col("_last") * F.lit(p)).alias("pos"), at(F.col("_last") * F.lit(p)).alias("_at"))
+        for q, p in QUARTILES
+        for at in (F.floor, F.ceil)
+    ]
+    targets = histogram.select(*group, "_b", "_n", "_before", F.inline(F.array(*position)))
+    targets = targets.where((F.col("_at") >= F.col("_before")) & (F.col("_at") < F.col("_before") + F.col("_n"))).drop("_n")
+    # At most six rows per group.
+    buckets = F.broadcast(targets.select(*group, "_b", "_before").distinct())
+    inside = bucketed.join(buckets, [*group, "_b"]).groupBy(*group, "_b", "_before", "v").agg(F.count(F.lit(1)).alias("_n"))
+    up_to = F.col("_before") + F.sum("_n").over(Window.partitionBy(*group, "_b").orderBy("v"))
+    inside = inside.withColumn("_up_to", up_to).drop("_before")
+    found = inside.join(F.broadcast(targets), [*group, "_b"]).where(
+        (F.col("_at") < F.col("_up_to")) & (F.col("_at") >= F.col("_up_to") - F.col("_n"))
+    )
+    per_q = found.groupBy(*group, "q").agg(
+        F.first("pos").alias("pos"), F.min_by("v", "_at").alias("_lo_v"), F.max_by("v", "_at").alias("_hi_v")
+    )
+    value = F.col("_lo_v") + (F.col("pos") - F.floor("pos")) * (F.col("_hi_v") - F.col("_lo_v"))
+    return per_q.groupBy(*group).agg(*[F.max(F.when(F.col("q") == name, value)).alias(name) for name, _ in QUARTILES])
+
+
 def cluster_box_stats(clustered: DataFrame, metrics=BOX_METRICS, steps_per_decade: int = 2000) -> DataFrame:
     """Exact box-plot numbers per (cluster, metric): quartiles, whiskers and outlier count.
 
     Quantile p is the linear interpolation at position (n - 1) p of the
     group's sorted values; whiskers are the furthest values within 1.5 IQR of
-    the box; outliers are the values beyond. Metrics such as mean prices are
-    not whole cents, so the value buckets are finer than for revenue ranking
-    (``steps_per_decade``), which keeps each sorted bucket small.
+    the box; outliers are the values beyond. ``steps_per_decade`` only sets how
+    many different values a bucket of the selection can hold.
     """
     values = _metric_values(clustered, metrics)
-    ranked = rank_values(
-        values, "v", steps_per_decade=steps_per_decade, by=["cluster", "metric"], ascending=True
-    ).select(
-        "cluster", "metric", "v", "_n",
-        (F.col("gap_rank") - 1).alias("_start"),
-        (F.col("gap_rank") - 2 + F.col("_n")).alias("_end"),
-        F.col("_n_all").alias("_size"),
-    )
-    groups = ranked.groupBy("cluster", "metric").agg(F.max("_size").alias("_size"))
-    targets = groups.select(
-        "cluster", "metric",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("q"), F.lit(p).alias("p"),
-                             ((F.col("_size") - 1).cast("double") * F.lit(p)).alias("pos"))
-                    for name, p in QUARTILES
-                ]
-            )
-        ).alias("t"),
-    ).select("cluster", "metric", "t.q", "t.p", "t.pos")
-    positions = targets.select(
-        F.col("cluster").alias("_pc"), F.col("metric").alias("_pm"), "q", "pos",
-        F.explode(F.array(F.floor("pos").cast("bigint"), F.ceil("pos").cast("bigint"))).alias("_at"),
-    ).dropDuplicates(["_pc", "_pm", "q", "_at"])
-    found = ranked.join(
-        F.broadcast(positions),
-        (F.col("cluster") == F.col("_pc"))
-        & (F.col("metric") == F.col("_pm"))
-        & (F.col("_at") >= F.col("_start"))
-        & (F.col("_at") <= F.col("_end")),
-        "inner",
-    ).select("cluster", "metric", "q", "pos", "_at", "v")
-    per_q = found.groupBy("cluster", "metric", "q").agg(
-        F.first("pos").alias("pos"),
-        F.min_by("v", "_at").alias("_lo_v"),
-        F.max_by("v", "_at").alias("_hi_v"),
-    )
-    value = F.col("_lo_v") + (F.col("pos") - F.floor("pos")) * (F.col("_hi_v") - F.col("_lo_v"))
-    quartiles = per_q.groupBy("cluster", "metric").agg(
-        *[F.max(F.when(F.col("q") == name, value)).alias(name) for name, _ in QUARTILES]
-    )
-    distinct_values = ranked.select("cluster", "metric", "v", "_n")
-    return _whiskers(distinct_values, quartiles, weight="_n")
+    return _whiskers(values, _quartiles(values, steps_per_decade))
 
 
 def approx_cluster_box_stats(clustered: DataFrame, metrics=BOX_METRICS, accuracy: int = 10000) -> DataFrame:
