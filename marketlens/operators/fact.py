@@ -95,21 +95,23 @@ def hot_products(items: DataFrame) -> DataFrame:
         F.expr(f"approx_top_k(product_id, {HOT_PRODUCTS}, {SKETCHED_IDS})").alias("top"), F.count("product_id").alias("n")
     )
     top = sketch.select(F.inline("top"), "n")
-    return top.where(F.col("count") * HOT_PRODUCTS > F.col("n")).select(F.col("item").alias("product_id"))
+    hot = F.col("item").isNotNull() & (F.col("count") * HOT_PRODUCTS > F.col("n"))
+    return top.where(hot).select(F.col("item").alias("product_id"))
 
 
 def join_products(items: DataFrame, products_clean: DataFrame) -> DataFrame:
     """Items with the attributes of cleaned products (left join), however many items one product has.
 
-    Hot products' attributes are broadcast. Their items pass the shuffle join of
-    the others on keys of their own, which spread them over all tasks and match nothing.
+    Hot products' attributes are broadcast. Their items, and those without a product
+    id, pass the shuffle join of the others on keys of their own, which spread them
+    over all tasks and match nothing.
     """
     names = [c for c in products_clean.columns if c != "product_id"]
     attributes = F.struct(*names)
     hot = products_clean.join(F.broadcast(hot_products(items)), "product_id", "left_semi")
     spread = F.concat(F.lit("hot "), F.xxhash64(*items.columns).cast("string"))
     keyed = items.join(F.broadcast(hot.select("product_id", attributes.alias("_hot"))), "product_id", "left").withColumn(
-        "_key", F.when(F.col("_hot").isNull(), F.col("product_id")).otherwise(spread)
+        "_key", F.coalesce(F.when(F.col("_hot").isNull(), F.col("product_id")), spread)
     )
     others = products_clean.select(F.col("product_id").alias("_key"), attributes.alias("_other"))
     found = F.coalesce("_hot", "_other")
