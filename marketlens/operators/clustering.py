@@ -300,12 +300,13 @@ def _first_centres(candidates: np.ndarray, weights: np.ndarray, k: int, seed: in
 
 
 def fit_together(
-    prepared: DataFrame, k_values: Iterable[int], seed: int = 42, max_iter: int = 100, tolerance: float = 1e-4
+    prepared: DataFrame, k_values: Iterable[int], seed: int = 42, max_iter: int = 100, tolerance: float = 1e-3
 ) -> dict[int, FittedCentres]:
     """K-Means for several k at once: every iteration is one pass over the points for all of them.
 
     So the number of passes is that of the slowest fit, however many k there
-    are. A fit is done when no centre moves by more than ``tolerance``. First
+    are. A fit is done when no centre moves by more than ``tolerance``, for standardized
+    features a thousandth of their deviation. First
     centres are drawn from candidates that all k share. With fewer distinct points
     than k there are fewer centres.
     """
