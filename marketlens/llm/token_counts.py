@@ -21,8 +21,9 @@ from pyspark.sql.functions import arrow_udf
 #: Bytes of text given to the tokenizer at once.
 BATCH_BYTES = 1 << 20
 
-#: Segments whose counts are remembered per Python worker.
-REMEMBERED = 1_000_000
+#: Segments whose counts are remembered per Python worker, and the longest of them. Text without
+#: spaces is one segment and hardly ever comes again.
+REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 40
 
 #: A piece that would reach across a boundary, and the sign for a space.
 _ACROSS, _SPACE = re.compile("[^▁]▁"), "▁"
@@ -60,7 +61,7 @@ class TokenCounter:
         size = 0
         for segment in segments:
             batch.append(segment)
-            size += len(segment)
+            size += len(segment.encode())
             if size >= self.batch_bytes:
                 self._encode(batch)
                 batch, size = [], 0
@@ -78,8 +79,13 @@ class TokenCounter:
         except KeyError:
             if len(known) > REMEMBERED:
                 known.clear()
-            self.learn({segment for segment in segments if segment not in known})
-            return sum(map(known.__getitem__, segments))
+            new = {segment for segment in segments if segment not in known}
+            self.learn(new)
+            total = sum(map(known.__getitem__, segments))
+            for segment in new:
+                if len(segment) > LONGEST_REMEMBERED:
+                    del known[segment]
+            return total
 
 
 def n_tokens(text: Column, model_path: str | None = None) -> Column:
