@@ -154,7 +154,13 @@ def prove(leaves: DataFrame) -> DataFrame:
     root = of_all[-1].select("tree", "place", F.expr("CAST(array() AS array<string>)").alias("proof"))
     above = outer_proofs(of_all, root).join(subroots, ["tree", "place"])
     above = above.crossJoin(F.broadcast(of_all[-1].select(F.col("node").alias("root"))))  # one row
-    above = above.select(F.col("source_tree").alias("tree"), F.lit(0).cast("long").alias("place"), "proof", F.col("node").alias("subroot"), "root")
+    above = above.select(
+        F.col("source_tree").alias("tree"),
+        F.lit(0).cast("long").alias("place"),
+        "proof",
+        F.col("node").alias("subroot"),
+        "root",
+    )
     above = materialized(above)
 
     def proved(block: pd.DataFrame, outer: pd.DataFrame) -> pd.DataFrame:

@@ -322,7 +322,11 @@ def text_scores(texts: DataFrame, toxic: DataFrame) -> DataFrame:
 
     def mean_of_most(phrase: bool) -> Column:
         of_kind = F.filter("found", lambda one: one["phrase"] == phrase)
-        scores = F.flatten(F.transform(of_kind, lambda one: F.array_repeat(one["score"], F.least(one["times"], F.lit(MOST_TOXIC)).cast("int"))))
+
+        def repeated(one: Column) -> Column:
+            return F.array_repeat(one["score"], F.least(one["times"], F.lit(MOST_TOXIC)).cast("int"))
+
+        scores = F.flatten(F.transform(of_kind, repeated))
         return added(F.slice(F.sort_array(scores, asc=False), 1, MOST_TOXIC)) / MOST_TOXIC
 
     def added(values: Column) -> Column:
@@ -408,6 +412,7 @@ def score_documents(documents: DataFrame, labels: DataFrame, label: str = "toxic
     curve = known.where("_curve").orderBy(order, "doc_id").limit(MAX_CURVE).select("doc_id", "_toxic")
     held = documents.select("doc_id", "text").join(F.broadcast(materialized(curve)), "doc_id")  # at most MAX_CURVE rows
     held = with_scores(held).select("_scores", "_toxic").toArrow()
-    *weights, intercept = fitted_curve(np.array(held["_scores"].to_pylist(), float).reshape(-1, 3), held["_toxic"].to_numpy() > 0).tolist()
+    held_scores = np.array(held["_scores"].to_pylist(), float).reshape(-1, 3)
+    *weights, intercept = fitted_curve(held_scores, held["_toxic"].to_numpy() > 0).tolist()
     sums = sum((F.col("_scores")[i] * weight for i, weight in enumerate(weights)), F.lit(intercept))
     return with_scores(documents).withColumn(output, 1 / (1 + F.exp(-sums))).drop("_scores")

@@ -5,7 +5,6 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.llm import jobs, merkle, spelling, url_filters
 
