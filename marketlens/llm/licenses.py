@@ -22,15 +22,25 @@ PHRASES = {
     "general public license": "gpl",
 }
 
-#: Opening words of license notices and the license that they tell of.
+#: Passages of license notices, from their openings, conditions and disclaimers, and the license that they tell of.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software"
     " and associated documentation files": "mit",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial"
+    " portions of the software": "mit",
     "licensed under the apache license version 2 0": "apache",
+    "unless required by applicable law or agreed to in writing software distributed under the license is"
+    " distributed on an as is basis": "apache",
     "licensed under the gnu general public license": "gpl",
     "this program is free software you can redistribute it and or modify it under the terms of the"
     " gnu general public license": "gpl",
+    "this program is distributed in the hope that it will be useful but without any warranty without even the"
+    " implied warranty of merchantability or fitness for a particular purpose": "gpl",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the"
+    " following disclaimer": "bsd",
+    "this software is provided by the copyright holders and contributors as is and any express or implied"
+    " warranties": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "licensed under cc by nc": "cc-by-nc",
     "licensed under cc by sa": "cc-by-sa",
@@ -79,25 +89,30 @@ def find_licenses(
     """
     of_text = documents.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words")
-    )
-    grams = F.transform(
-        F.sequence(F.lit(0), F.size("words") - GRAM_WORDS),
-        lambda at: F.xxhash64(F.get(F.col("words"), at), F.get(F.col("words"), at + 1)),
-    )
-    none = F.array(F.lit(None).cast("long"))
-    # Place 0 is a row for the document itself; it matches no template.
+    ).withColumn("n_words", F.size("words"))
+
+    def gram(at: Column) -> Column:
+        pair = [F.get(F.col("words"), at + shift) for shift in range(GRAM_WORDS)]
+        return F.struct(F.xxhash64(*pair).alias("hash"), F.array(*pair).alias("found"))
+
+    grams = F.transform(F.sequence(F.lit(0), F.size("words") - GRAM_WORDS), gram)
+    none = F.array(F.lit(None).cast("struct<hash: bigint, found: array<string>>"))
+    # Place 0 is a row for the document itself; it matches no template. Rows hold their own words
+    # and not the whole text's, so the work grows with the length of a text and not with its square.
     placed = of_text.select(
-        "*", F.posexplode(F.when(F.size("words") < GRAM_WORDS, none).otherwise(F.concat(none, grams)))
-    ).withColumnsRenamed({"pos": "place", "col": "hash"})
+        "doc_id",
+        "text_hash",
+        "n_words",
+        F.posexplode(F.when(F.col("n_words") < GRAM_WORDS, none).otherwise(F.concat(none, grams))).alias("place", "at"),
+    ).select("doc_id", "text_hash", "n_words", "place", "at.*")
     templates = F.broadcast(template_grams(documents.sparkSession, phrases, notices))
-    same_words = F.slice("words", F.col("place"), GRAM_WORDS) == F.col("gram")
     shared = (
         placed.join(templates, "hash", "left")
-        .where((F.col("place") == 0) | same_words)
+        .where((F.col("place") == 0) | (F.col("found") == F.col("gram")))
         .select(
             "doc_id",
             "text_hash",
-            F.size("words").alias("n_words"),
+            "n_words",
             "kind",
             "number",
             "label",
