@@ -16,9 +16,11 @@ from marketlens.operators import cleaning as C
 from marketlens.operators import clustering as KM
 from marketlens.operators import fact as Fa
 from marketlens.operators import features as FE
+from marketlens.operators import follow_up as FU
 from marketlens.operators import logistics as L
 from marketlens.operators import profiling as P
 from marketlens.operators import ranking as K
+from marketlens.operators import raw_checks as RC
 from marketlens.operators import reports as R
 from marketlens.operators import segments as S
 from marketlens.operators.sums import product_sums, report_sums
@@ -315,11 +317,45 @@ def inventory_report(spark: SparkSession, root: str) -> DataFrame:
     return L.inventory_report(materialize(counts, spark, root, "counts"), fact(spark, root), _abc(spark, root))
 
 
+def reorder_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Stock at which to reorder each product in the warehouses, next to the level set now."""
+    inventory = tables(spark, root, "inventory")["inventory"]
+    demand = materialize(L.daily_demand(fact(spark, root)), spark, root, "demand")
+    return L.reorder_levels(inventory, SS.current_counts(inventory), demand)
+
+
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Units per category for the next three months, and for the last three as a check."""
     return L.demand_forecast(product_fact(spark, root))
 
 
+# ---------------------------------------------------------------- following up
+
+def late_delivery_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Late deliveries per seller by cause, with the median hours of handling and carriage."""
+    stages = FU.delivered_stages(fact(spark, root))
+    return FU.late_delivery_causes(materialize(stages, spark, root, "delivered_stages"))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers of each first month who buy again later, and their revenue."""
+    return FU.customer_retention(fact(spark, root))
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose payments don't match the value of their items."""
+    raw = tables(spark, root, "shop_orders", "order_items", "order_payments")
+    return FU.payment_reconciliation(C.dedup_orders(raw["shop_orders"]), raw["order_items"], raw["order_payments"])
+
+
+def raw_data_check(spark: SparkSession, root: str) -> DataFrame:
+    """Check the raw tables, write failing rows to a quarantine and count them per rule."""
+    raw = tables(spark, root, *RC.CHECKED_TABLES, "customers", "category_translation", "sellers")
+    with temporary_tables(spark):
+        unknown = materialize(RC.unknown_ids(raw), spark, root, "unknown_ids")
+        return PL.check_raw_data(spark, raw, unknown, job_dir(spark, root, "quarantine"))
+
+
 # ---------------------------------------------------------------- ranking
 
 def _abc(spark: SparkSession, root: str) -> DataFrame:

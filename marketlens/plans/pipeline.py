@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import cents
@@ -23,6 +23,7 @@ from marketlens.operators import fact as Fa
 from marketlens.operators import features as FE
 from marketlens.operators import profiling as P
 from marketlens.operators import ranking as K
+from marketlens.operators import raw_checks as RC
 from marketlens.operators import reports as R
 from marketlens.operators.sums import item_sums, of_grain, report_sums, with_attributes
 from marketlens.sources.sinks import read_csv, write_csv, write_parquet
@@ -271,6 +272,25 @@ def clean_dataset(spark: SparkSession, root: str, out_dir: str, fmt: str = "parq
     return _summary(spark, rows, "table_name string, row_count bigint")
 
 
+def check_raw_data(spark: SparkSession, raw: dict[str, DataFrame], unknown: DataFrame, out_dir: str) -> DataFrame:
+    """Check the raw tables and write failing rows, whole and with ``failed_columns``, to a folder per table.
+
+    ``unknown`` is :func:`~marketlens.operators.raw_checks.unknown_ids`, written
+    before. Each table is read once more: rows are counted while the failing ones
+    are written. An earlier quarantine in ``out_dir`` is replaced. Returns
+    ``table_name, column_name, failed_rows, total_rows`` per check.
+    """
+    results = []
+    for table in RC.CHECKED_TABLES:
+        rows, columns = RC.checked_rows(table, raw[table], unknown)
+        counts = Observation()
+        failures = [F.count_if(F.array_contains("failed_columns", column)).alias(column) for column in columns]
+        counted = rows.observe(counts, F.count(F.lit(1)).alias("_rows"), *failures)
+        counted.where(F.size("failed_columns") > 0).write.mode("overwrite").parquet(f"{out_dir}/{table}")
+        results += [(table, column, counts.get[column], counts.get["_rows"]) for column in columns]
+    return _summary(spark, results, "table_name string, column_name string, failed_rows bigint, total_rows bigint")
+
+
 def full_report_run(
     spark: SparkSession, root: str, out_dir: str, fmt: str = "parquet", parallelism: int = 4
 ) -> DataFrame:
