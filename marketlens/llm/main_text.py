@@ -6,10 +6,11 @@ the template, inside articles too, and what varies is content. A constant
 heading belongs to the text that follows it. Copies of a page count once.
 
 A page whose tree is rare on its host, say with one more list than the others,
-is aligned with the host's most frequent templates by simple tree matching: the
-largest number of elements that can be paired without crossing, parents with
-parents. What is constant in the paired elements of the nearest template is
-template here, too. If less than half of a page's elements can be paired, its
+is aligned with the host's templates by simple tree matching: the largest number
+of elements that can be paired without crossing, parents with parents. What is
+constant in the paired elements of the nearest template is template here, too.
+Trees of any size are aligned, once for all pages that share them, and no
+template is passed over unless it has too few elements in common to be the nearest. If less than half of a page's elements can be paired, its
 template is the text that any of the host's templates or nearly all of its pages
 have in an element of the same name. Elements that are menus, adverts,
 forms and the like by their name are left out everywhere. Only where a page has
@@ -28,11 +29,14 @@ import html
 import json
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate, product
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -45,11 +49,8 @@ CONSTANT_SHARE, LEAST_PAGES = 0.9, 3
 #: Templates are sent to all tasks up to this number, about 1 kB each.
 MAX_SENT_TEMPLATES = 20_000
 
-#: Templates of a host that a rare tree is aligned with, the most frequent ones.
-ALIGNED_TEMPLATES = 5
-
-#: Larger or deeper trees are not aligned; matching takes the product of two trees' sizes.
-MAX_ALIGNED, MAX_DEPTH = 400, 60
+#: Rare trees and templates of a host that one group aligns; larger hosts have more groups.
+ALIGNED_TOGETHER = 500
 
 #: Elements that make up the tree.
 CONTAINERS = frozenset(
@@ -184,81 +185,178 @@ def outline(root: Element) -> tuple[str, set[tuple[int, int]]]:
 
 
 def tree_of(root: Element) -> str:
-    """A page's tree as JSON, a pair of depth and label per element; empty if it is too large to align."""
+    """A page's tree as JSON, a pair of depth and label per element."""
     nodes, waiting = [], [(root, 0)]
     while waiting:
         element, depth = waiting.pop()
         nodes.append((depth, element.label))
-        if len(nodes) > MAX_ALIGNED or depth > MAX_DEPTH:
-            return ""
         waiting += [(child, depth + 1) for child in reversed(element.children)]
     return json.dumps(nodes)
 
 
+class Subtrees:
+    """Different subtrees by number: equal ones share a number, which is above those of their children."""
+
+    def __init__(self) -> None:
+        self.numbers: dict[tuple[str, tuple[int, ...]], int] = {}
+        self.labels: list[str] = []
+        self.children: list[tuple[int, ...]] = []
+        self.sizes: list[int] = []
+        self.most: dict[tuple[int, int], int] = {}
+
+    def add(self, tree: str) -> int:
+        """The number of a whole tree, given as JSON."""
+        found: dict[int, list[int]] = {}  # by depth, subtrees whose parent is yet to come
+        for depth, label in reversed(json.loads(tree)):
+            children = tuple(reversed(found.pop(depth + 1, [])))
+            number = self.numbers.setdefault((label, children), len(self.labels))
+            if number == len(self.labels):
+                self.labels.append(label)
+                self.children.append(children)
+                self.sizes.append(1 + sum(self.sizes[child] for child in children))
+            found.setdefault(depth, []).append(number)
+        return found[0][0]
+
+    def paired(self, a: int, b: int) -> int:
+        """The largest number of elements of two subtrees that can be paired, once `compare` has seen them."""
+        return self.sizes[a] if a == b else self.most.get((a, b), 0)
+
+    def compare(self, a: int, b: int) -> None:
+        """Finds the largest numbers for two subtrees and for all below them that can be paired."""
+        needed, waiting = set(), [(a, b)]
+        while waiting:
+            a, b = waiting.pop()
+            if a != b and self.labels[a] == self.labels[b] and (a, b) not in needed:
+                needed.add((a, b))
+                waiting += product(set(self.children[a]), set(self.children[b]))
+        for a, b in sorted(needed):  # children first
+            self.most[a, b] = 1 + int(self.most_paired(self.children[a], self.children[b])[-1])
+
+    def most_paired(self, ours: tuple[int, ...], theirs: tuple[int, ...]) -> np.ndarray:
+        """How many elements can be paired between a row of subtrees and each beginning of another."""
+        best = np.zeros(len(theirs) + 1, np.int64)
+        if ours and theirs:
+            kinds, kind = np.unique(theirs, return_inverse=True)
+            pairs = {one: np.array([self.paired(one, other) for other in kinds.tolist()]) for one in set(ours)}
+            for one in ours:
+                best[1:] = np.maximum(best[1:], best[:-1] + pairs[one][kind])
+                best = np.maximum.accumulate(best)
+        return best
+
+    def pairs(self, ours: tuple[int, ...], theirs: tuple[int, ...]) -> Iterator[tuple[int, int]]:
+        """Which subtrees of two rows to pair for the largest number, by halving the first row (Hirschberg)."""
+        waiting = [(0, len(ours), 0, len(theirs))]
+        while waiting:
+            a, b, c, d = waiting.pop()
+            while a < b and c < d and ours[a] == theirs[c]:  # nothing pairs better than equal subtrees
+                yield a, c
+                a, c = a + 1, c + 1
+            if a == b or c == d:
+                continue
+            if b - a == 1:
+                nearest = max(range(c, d), key=lambda other: self.paired(ours[a], theirs[other]))
+                if self.paired(ours[a], theirs[nearest]):
+                    yield a, nearest
+                continue
+            half = (a + b) // 2
+            before = self.most_paired(ours[a:half], theirs[c:d])
+            after = self.most_paired(ours[half:b][::-1], theirs[c:d][::-1])[::-1]
+            cut = c + int((before + after).argmax())
+            waiting += [(a, half, c, cut), (half, b, cut, d)]
+
+
 def align(page: str, template: str) -> dict[int, int]:
     """Simple tree matching: places of the page's elements with those of the template that they are paired with."""
-
-    def read(tree: str) -> tuple[list[str], list[list[int]]]:
-        nodes = json.loads(tree)
-        children: list[list[int]] = [[] for _ in nodes]
-        path: list[int] = []
-        for place, (depth, _) in enumerate(nodes):
-            del path[depth:]
-            if path:
-                children[path[-1]].append(place)
-            path.append(place)
-        return [label for _, label in nodes], children
-
-    (our_labels, ours), (their_labels, theirs) = read(page), read(template)
-
-    def match(a: int, b: int) -> tuple[int, tuple]:
-        """How many elements can be paired below and with two elements, and the pairs as nested tuples."""
-        if our_labels[a] != their_labels[b]:
-            return 0, ()
-        best: list[tuple[int, tuple]] = [(0, ())] * (len(theirs[b]) + 1)
-        for child in ours[a]:
-            row = [best[0]]
-            for column, other in enumerate(theirs[b]):
-                n, pairs = match(child, other)
-                both = (best[column][0] + n, (best[column][1], pairs)) if n else best[column]
-                row.append(max(both, row[column], best[column + 1], key=lambda found: found[0]))
-            best = row
-        return best[-1][0] + 1, ((a, b), best[-1][1])
-
-    paired, waiting = {}, [match(0, 0)[1]]
+    trees = Subtrees()
+    ours, theirs = trees.add(page), trees.add(template)
+    trees.compare(ours, theirs)
+    paired, waiting = {}, [(0, ours, 0, theirs)] if trees.paired(ours, theirs) else []
     while waiting:
-        pairs = waiting.pop()
-        if pairs and isinstance(pairs[0], int):
-            paired[pairs[0]] = pairs[1]
-        else:
-            waiting += pairs
+        place, ours, other, theirs = waiting.pop()
+        paired[place] = other
+        below, below_other = trees.children[ours], trees.children[theirs]
+        places = list(accumulate((trees.sizes[child] for child in below), initial=place + 1))
+        others = list(accumulate((trees.sizes[child] for child in below_other), initial=other + 1))
+        waiting += [(places[i], below[i], others[j], below_other[j]) for i, j in trees.pairs(below, below_other)]
     return paired
 
 
-def aligned_template(root: Element, templates: list[dict] | None) -> set[tuple[int, int]] | None:
-    """Places and checksums of template text on a page with a rare tree, from the nearest of its host's templates."""
-    tree = tree_of(root) if templates else ""
-    if not tree:
-        return None
-    paired, nearest = max(((align(tree, one["tree"]), one) for one in templates), key=lambda found: len(found[0]))
-    if 2 * len(paired) < len(json.loads(tree)):
-        return None
-    fixed = {(block["place"], block["checksum"]) for block in nearest["fixed"]}
-    checksums = {checksum for _, checksum in fixed}
-    return {(place, checksum) for place, other in paired.items() for checksum in checksums if (other, checksum) in fixed}
+def nearest_templates(rare: pa.Table, templates: pa.Table) -> Iterator[tuple[int, int, dict[int, int]]]:
+    """For each rare tree that a template shares at least half of its elements with, the nearest one and the pairs.
 
+    Trees share no more elements than they have with the same depth and label,
+    so templates are aligned in the order of that number, until none can be nearer.
+    """
+    elements = defaultdict(lambda: np.zeros(len(templates), np.int64))
+    trees = templates["tree"].to_pylist()
+    for number, tree in enumerate(trees):
+        for element, n in Counter(map(tuple, json.loads(tree))).items():
+            elements[element][number] = n
+    for row, tree in enumerate(rare["tree"].to_pylist()):
+        ours = Counter(map(tuple, json.loads(tree)))
+        shared = sum(np.minimum(elements[element], n) for element, n in ours.items() if element in elements)
+        nearest, best = -1, {}
+        for number in np.argsort(-shared, kind="stable").tolist() if np.any(shared) else []:
+            if shared[number] <= len(best) or 2 * shared[number] < ours.total():
+                break
+            paired = align(tree, trees[number])
+            if len(paired) > len(best):
+                nearest, best = number, paired
+        if best and 2 * len(best) >= ours.total():
+            yield row, nearest, best
+
+
+def align_rare_trees(trees: DataFrame, templates: DataFrame) -> DataFrame:
+    """Template text of trees that have no template: (host, layout, fixed), from the nearest template of the host.
+
+    `trees` has the columns host, layout and tree, `templates` also n_pages and fixed.
+    """
+    block = pa.list_(pa.struct([("place", pa.int32()), ("checksum", pa.int64())]))
+    names = ["host", "layout", "n_paired", "n_pages", "template", "fixed"]
+    types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), block]
 
-def content(
-    page: str | None, fixed: list[dict] | None, common: list[int] | None = None, templates: list[dict] | None = None
-) -> str:
+    def aligned(rare: pa.Table, known: pa.Table) -> pa.Table:
+        rows = []
+        for row, nearest, paired in nearest_templates(rare, known) if len(rare) and len(known) else []:
+            fixed = defaultdict(list)
+            for one in known["fixed"][nearest].as_py():
+                fixed[one["place"]].append(one["checksum"])
+            text = [{"place": place, "checksum": number} for place, other in paired.items() for number in fixed.get(other, [])]
+            found = [rare["host"][row].as_py(), rare["layout"][row].as_py(), len(paired)]
+            rows.append([*found, known["n_pages"][nearest].as_py(), known["layout"][nearest].as_py(), text])
+        columns = zip(*rows) if rows else [[]] * len(names)
+        return pa.table([pa.array(list(column), kind) for column, kind in zip(columns, types)], names)
+
+    def n_groups(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("host").agg(F.ceil(F.count("*") / ALIGNED_TOGETHER).alias(name))
+
+    def group(name: str) -> Column:
+        return F.pmod(F.xxhash64("layout"), F.col(name))
+
+    def every_group(name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1))
+
+    known = templates.where("layout != ''").select("host", "layout", "tree", "n_pages", "fixed")
+    rare = trees.join(known.select("host", "layout"), ["host", "layout"], "left_anti")
+    groups = n_groups(rare, "n_rare").join(n_groups(known, "n_known"), "host")
+    rare = rare.join(groups, "host").withColumn("ours", group("n_rare")).withColumn("theirs", every_group("n_known"))
+    known = known.join(groups, "host").withColumn("theirs", group("n_known")).withColumn("ours", every_group("n_rare"))
+    keys = ["host", "ours", "theirs"]
+    schema = "host string, layout string, n_paired long, n_pages long, template string, fixed array<struct<place: int, checksum: bigint>>"
+    rare, known = (rows.drop("n_rare", "n_known") for rows in (rare, known))
+    known = known.toDF(*known.columns)  # columns of its own, as both sides come from one table
+    found = rare.groupBy(*keys).cogroup(known.groupBy(*keys)).applyInArrow(aligned, schema)
+    return found.groupBy("host", "layout").agg(F.max_by("fixed", F.struct("n_paired", "n_pages", "template")).alias("fixed"))
+
+
+def content(page: str | None, fixed: list[dict] | None, common: list[int] | None = None) -> str:
     """The text in a page's slots, one line per block.
 
-    `fixed` are the places and checksums of the template's text. A page without
-    a template of its own has None. It is aligned with `templates`, frequent ones
-    of its host (tree, fixed), or compared with `common`, the checksums of all.
+    `fixed` are the places and checksums of the template's text. A page that no
+    template is like has None and is compared with `common`, the checksums of all.
     """
     root = parse(page)
-    template = {(block["place"], block["checksum"]) for block in fixed} if fixed is not None else aligned_template(root, templates)
+    template = {(block["place"], block["checksum"]) for block in fixed} if fixed is not None else None
     anywhere = set(common or ()) if template is None else set()
     found: list[tuple[bool, str]] = []
     place = -1
@@ -287,11 +385,12 @@ def content(
 
 
 def induce_templates(pages: DataFrame) -> DataFrame:
-    """Templates of hosts: (host, layout, tree, n_pages, fixed) from pages (host, html).
+    """Templates of hosts: (host, layout, fixed) from pages (host, html).
 
     One for each tree of elements that enough different pages of a host have,
-    with the places and checksums of its text, and one with an empty layout for
-    all pages of the host, where every place is 0.
+    with the places and checksums of its text, one for each rare tree that is
+    like one of these, and one with an empty layout for all pages of the host,
+    where every place is 0.
     """
 
     @arrow_udf("struct<layout: string, tree: string, blocks: array<struct<place: int, checksum: bigint>>>")
@@ -322,13 +421,14 @@ def induce_templates(pages: DataFrame) -> DataFrame:
     counts = materialized(counts.where(F.col("n") >= LEAST_PAGES))
     layouts = counts.where("place < 0").select("host", "layout", F.col("n").alias("n_pages"))
     fixed = F.when(F.col("place") >= 0, F.struct("place", "checksum"))
-    return (
+    templates = materialized(
         counts.join(layouts, ["host", "layout"])
         .where(F.col("n") >= CONSTANT_SHARE * F.col("n_pages"))
         .groupBy("host", "layout")
         .agg(F.max("n_pages").alias("n_pages"), F.collect_list(fixed).alias("fixed"))
         .join(trees, ["host", "layout"], "left")
     )
+    return templates.select("host", "layout", "fixed").unionByName(align_rare_trees(trees, templates))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -342,8 +442,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         return pa.array([outline(parse(text.as_py()))[0] for text in texts], pa.string())
 
     @arrow_udf("string")
-    def extracted(texts: pa.Array, fixed: pa.Array, common: pa.Array, frequent: pa.Array) -> pa.Array:
-        rows = zip(texts, fixed.to_pylist(), common.to_pylist(), frequent.to_pylist())
+    def extracted(texts: pa.Array, fixed: pa.Array, common: pa.Array) -> pa.Array:
+        rows = zip(texts, fixed.to_pylist(), common.to_pylist())
         return pa.array([content(text.as_py(), *template) for text, *template in rows], pa.string())
 
     with_host = pages.withColumn("_host", F.try_parse_url("url", F.lit("HOST")))
@@ -351,20 +451,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     own = templates.where("layout != ''").select(
         F.col("host").alias("_host"), F.col("layout").alias("_layout"), F.col("fixed").alias("_own")
     )
-    of_host = Window.partitionBy("host").orderBy(F.coalesce("tree", F.lit("")) == "", F.desc("n_pages"), "layout")
-    ranked = templates.withColumn("rank", F.row_number().over(of_host))
-    frequent = F.when((F.col("tree") != "") & (F.col("rank") <= ALIGNED_TEMPLATES), F.struct("tree", "fixed"))
-    common = ranked.groupBy(F.col("host").alias("_host")).agg(
-        F.array_distinct(F.flatten(F.collect_list("fixed.checksum"))).alias("_common"), F.collect_list(frequent).alias("_frequent")
+    common = templates.groupBy(F.col("host").alias("_host")).agg(
+        F.array_distinct(F.flatten(F.collect_list("fixed.checksum"))).alias("_common")
     )
     if templates.count() <= MAX_SENT_TEMPLATES:
         own, common = F.broadcast(own), F.broadcast(common)
-    rare = F.col("_own").isNull()
-    text: Column = extracted("html", "_own", F.when(rare, F.col("_common")), F.when(rare, F.col("_frequent")))
+    text: Column = extracted("html", "_own", F.when(F.col("_own").isNull(), F.col("_common")))
     return (
         with_host.withColumn("_layout", layout("html"))
         .join(own, ["_host", "_layout"], "left")
         .join(common, "_host", "left")
         .withColumn("text", text)
-        .drop("_host", "_layout", "_own", "_common", "_frequent")
+        .drop("_host", "_layout", "_own", "_common")
     )

@@ -5,7 +5,6 @@ import hashlib
 import json
 import os
 import random
-import re
 
 import numpy as np
 import pytest
@@ -387,6 +386,26 @@ def test_a_page_with_more_lists_is_aligned_with_its_hosts_template(spark):
     assert texts[6] == "Story 6\nPoint 6 0\nPoint 6 1\nPoint 6 2\nSold out"
 
 
+@pytest.mark.parametrize("n_lists, depth", [(900, 1), (2, 90)])
+def test_large_and_deep_trees_are_aligned(spark, n_lists, depth):
+    def page(i, extra=""):
+        listed = "".join(f"<ul><li>Point {i} {n}</li></ul>" for n in range(n_lists))
+        return f"<body><div>Printed on recycled paper</div>{'<section>' * depth}<p>Story {i}</p>{listed}{extra}{'</section>' * depth}<div>{'Sold out' if extra else i}</div></body>"
+
+    # As the template's text isn't bound to a place where a page isn't aligned, only alignment keeps the last line.
+    sold_out = "<body><div>Sold out</div><table><tr><td>{}</td></tr></table></body>"
+    texts = texts_of(spark, [*map(page, range(4)), page(4, "<dl></dl>"), *map(sold_out.format, range(4))])
+    assert texts[4] == "\n".join(["Story 4", *(f"Point 4 {n}" for n in range(n_lists)), "Sold out"])
+
+
+def test_a_rare_tree_is_aligned_with_the_nearest_of_many_templates(spark):
+    layouts = [f"<body><div>Sold out</div>{'<ol></ol>' * n}<section><p>Story {{0}}</p></section></body>" for n in range(7)]
+    pages = [layout.format(i) for n, layout in enumerate(layouts) for i in range(10 - n)]
+    layout = "<body>{1}<table><tr><td>Table {0}</td></tr></table><figure></figure><div>{2}</div></body>"
+    pages += [layout.format(i, "", i) for i in range(3)]
+    assert texts_of(spark, [*pages, layout.format(9, "<dl></dl>", "Sold out")])[-1] == "Table 9\nSold out"
+
+
 def largest_matching(a, b):
     """Simple tree matching by trying every choice; a tree is a label with its children."""
     if a[0] != b[0]:
