@@ -29,6 +29,9 @@ BLANK_LINE = BREAK + BREAK
 #: Payloads of fewer bytes are always written in full.
 MIN_REVISIT_BYTES = 0
 
+#: Places of the filter for repeated payloads, one bit each.
+FILTER_PLACES = 1 << 27
+
 #: Up to this number of rejected candidates their places are sent to all tasks.
 MAX_SENT_REJECTS = 100_000
 
@@ -46,6 +49,24 @@ def _header(*fields: tuple[str, Column]) -> Column:
     return F.concat_ws(BREAK, *(F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields))
 
 
+def _with_first_id(pages: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Adds first_id, the first page with the same payload, or NULL where no other page has it.
+
+    `repeated` has the columns digest and first_id. Only pages that have a copy are
+    shuffled with their payload, and few others: a filter of at most 16 MB, sent to
+    all tasks, lets all the rest stay where they are.
+    """
+    place = F.pmod(F.xxhash64("digest"), F.lit(FILTER_PLACES))
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    taken = repeated.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("taken"))
+    byte = F.conv(F.hex(F.substring("taken", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    may_repeat = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    pages = pages.withColumn("part", part).join(F.broadcast(taken), "part", "left").withColumn("may_repeat", may_repeat)
+    pages = pages.drop("part", "taken")
+    copies = pages.where("may_repeat").join(repeated, "digest", "left")
+    return pages.where("NOT may_repeat").unionByName(copies, allowMissingColumns=True).drop("may_repeat")
+
+
 def write_archives(
     pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", min_revisit_bytes: int = MIN_REVISIT_BYTES
 ) -> None:
@@ -68,7 +89,7 @@ def write_archives(
         .drop("n")
     )
     first_id = F.when(F.col("page_id") != F.col("first_id"), F.col("first_id"))
-    records = pages.join(repeated, "digest", "left").withColumn("refers_to", first_id)
+    records = _with_first_id(pages, repeated).withColumn("refers_to", first_id)
     is_revisit = F.col("refers_to").isNotNull()
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),

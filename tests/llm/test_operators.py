@@ -5,6 +5,7 @@ import hashlib
 import json
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -312,6 +313,19 @@ def test_archives_read_back_exactly(spark, tmp_path, part_bytes):
         assert row.payload is None if row.refers_to else bytes(row.payload) == payload
 
 
+def test_pages_without_a_copy_are_archived_where_they_are(spark, tmp_path):
+    # Every 50th page is made up to have one of two payloads.
+    pages = [(i, "u", f"copy {i // 50 % 2}" if i % 50 == 0 else f"page {i}") for i in range(400)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(frame, str(tmp_path / "archives"))
+    files = [re.findall(r"urn:page:(\d+)>\r\nWARC-Date", path.read_bytes().decode()) for path in (tmp_path / "archives").glob("part-*")]
+    alone = [str(i) for i in range(400) if i % 50]
+    assert alone in [[i for i in file if i in alone] for file in files]
+    assert sorted(sum(files, [])) == sorted(str(i) for i in range(400))
+    rows = warc.archived_pages(warc.read_archives(spark, str(tmp_path / "archives"))).where("refers_to IS NOT NULL")
+    assert {row.page_id: row.refers_to for row in rows.collect()} == {100: 0, 150: 50, 200: 0, 250: 50, 300: 0, 350: 50}
+
+
 def test_main_text_keeps_the_article_only(spark):
     def page(body, tagline="Daily news"):
         return (
