@@ -17,7 +17,7 @@ centres of all of them in the same passes over the points.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,25 +82,23 @@ def assign_nearest(points: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
-def _cluster_stats(assigned: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Per cluster: size, element-wise sum and sum of squared norms; one row per ``by`` group."""
+def _cluster_stats(assigned: DataFrame) -> DataFrame:
+    """Per cluster: size, element-wise sum and sum of squared norms, all in one row."""
     norm2 = _sq_dist(F.col("features"), F.array(*[F.lit(0.0)] * WIDTH))
-    per = assigned.groupBy(*by, "cluster").agg(
+    per = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n"),
         F.array(*[F.sum(F.col("features")[j]) for j in range(WIDTH)]).alias("s"),
         F.sum(norm2).alias("q"),
     )
-    return per.groupBy(*by).agg(F.collect_list(F.struct("cluster", "n", "s", "q")).alias("_stats"))
+    return per.agg(F.collect_list(F.struct("cluster", "n", "s", "q")).alias("_stats"))
 
 
-def silhouette_scores(assigned: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def silhouette_scores(assigned: DataFrame) -> DataFrame:
     """Adds ``silhouette``: the per-point silhouette with squared Euclidean distance.
 
     a = mean squared distance to the other members of its cluster, b = the
     smallest mean squared distance to another non-empty cluster; a point alone
-    in its cluster scores 0. With ``by``, each group of rows (for example one
-    fit per value of k) is a separate clustering; its per-cluster table, k
-    rows, is broadcast.
+    in its cluster scores 0. The per-cluster table, k rows, is broadcast.
     """
     x = F.col("features")
     xx = _sq_dist(x, F.array(*[F.lit(0.0)] * WIDTH))
@@ -126,10 +124,9 @@ def silhouette_scores(assigned: DataFrame, by: tuple[str, ...] = ()) -> DataFram
         .when(F.col("_a") > F.col("_b"), F.col("_b") / F.col("_a") - F.lit(1.0))
         .otherwise(F.lit(0.0))
     )
-    stats = F.broadcast(_cluster_stats(assigned, by))
-    joined = assigned.join(stats, list(by), "inner") if by else assigned.crossJoin(stats)
     return (
-        joined.withColumn("_xx", xx)
+        assigned.crossJoin(F.broadcast(_cluster_stats(assigned)))
+        .withColumn("_xx", xx)
         .withColumns({"_a": F.when(own["n"] > 1, a), "_b": b})
         .withColumn("silhouette", s)
         .drop("_stats", "_xx", "_a", "_b")
@@ -187,8 +184,15 @@ def model_centres(spark: SparkSession, model) -> DataFrame:
 
 def fitted_assignment(prepared: DataFrame, model) -> DataFrame:
     """``product_id, features, cluster`` under a fitted model's centres (nearest, lower index on ties)."""
-    spark = prepared.sparkSession
-    return assign_nearest(prepared.select("product_id", "features"), model_centres(spark, model))
+    centres = np.array(model.clusterCenters()).reshape(-1, WIDTH)
+
+    def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nearest = _squared_distances(_features(batch), centres).argmin(0)
+            yield batch.append_column("cluster", pa.array(nearest, pa.int32()))
+
+    points = prepared.select("product_id", "features")
+    return points.mapInArrow(assigned, "product_id string, features array<double>, cluster int")
 
 
 def kmeans_clusters(prepared: DataFrame, model) -> DataFrame:
@@ -198,37 +202,96 @@ def kmeans_clusters(prepared: DataFrame, model) -> DataFrame:
     return sizes.join(F.broadcast(model_centres(spark, model)), "cluster").orderBy("cluster")
 
 
-def evaluate_models(prepared: DataFrame, models: dict) -> dict[int, tuple]:
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """From every point (column) to every centre (row), summed in element order like :func:`_sq_dist`."""
+    return sum((points[:, j] - centres[:, j, None]) ** 2 for j in range(WIDTH))
+
+
+def blocks(prepared: DataFrame) -> DataFrame:
+    """The features of many points per row, as bytes that tasks read as one array.
+
+    A pass over them costs next to nothing per point but the arithmetic. Rows
+    and partitions keep their order.
+    """
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([_features(batch).tobytes()], pa.binary())], ["block"])
+
+    return prepared.select("features").mapInArrow(packed, "block binary")
+
+
+def _features(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("features").flatten().to_numpy().reshape(-1, WIDTH)
+
+
+def _tables_by_k(
+    points: DataFrame, sizes: dict[int, tuple[int, int]], table: Callable[[int, np.ndarray], np.ndarray]
+) -> dict[int, np.ndarray]:
+    """For each k the sum of ``table(k, points)`` over all :func:`blocks`, from one pass without a shuffle.
+
+    ``sizes`` are the tables' shapes. Each task adds up its points and returns a small
+    table per k; the driver adds them up in order.
+    """
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {k: np.zeros(size) for k, size in sizes.items()}
+        for batch in batches:
+            for block in batch.column("block"):
+                vectors = np.frombuffer(block.as_buffer()).reshape(-1, WIDTH)
+                for k in sums:
+                    sums[k] += table(k, vectors)
+        tables = pa.array([t.ravel().tolist() for t in sums.values()], pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), tables], ["k", "sums"])
+
+    found = {k: np.zeros(size) for k, size in sizes.items()}
+    for k, sums in points.mapInArrow(partial, "k int, sums array<double>").collect():
+        found[k] += np.reshape(sums, sizes[k])
+    return found
+
+
+def _added_up(nearest: np.ndarray, n: int, columns: Iterable[np.ndarray | None]) -> np.ndarray:
+    """Per centre (row) the sum of each column over its points; None counts them."""
+    return np.stack([np.bincount(nearest, column, minlength=n) for column in columns], axis=1)
+
+
+def evaluate_models(points: DataFrame, models: dict) -> dict[int, tuple]:
     """Silhouette and squared error of several fits at once: ``{k: (silhouette, wssse)}``.
 
-    The centres of all fits (a few dozen rows) are broadcast as one array per
-    k; every point is assigned under each fit, and one grouped pass scores
-    them all, instead of one set of jobs per fit.
+    ``points`` are :func:`blocks`. One pass adds up the points of every cluster of
+    every fit, a second one scores each point with these sums as
+    :func:`silhouette_scores` does.
     """
-    spark = prepared.sparkSession
-    rows = [(int(k), i, [float(v) for v in c]) for k, m in models.items() for i, c in enumerate(m.clusterCenters())]
-    centres = spark.createDataFrame(rows, "k int, cluster int, centre array<double>")
-    arrays = centres.groupBy("k").agg(F.array_sort(F.collect_list(F.struct("cluster", "centre"))).alias("_centres"))
-    nearest = F.array_min(
-        F.transform(
-            F.col("_centres"),
-            lambda c: F.struct(_sq_dist(F.col("features"), c["centre"]).alias("d"), c["cluster"].alias("i")),
-        )
-    )
-    assigned = (
-        prepared.select("product_id", "features")
-        .crossJoin(F.broadcast(arrays))
-        .select("k", "product_id", "features", nearest["i"].alias("cluster"), nearest["d"].alias("_d"))
-        .persist()
-    )
-    try:
-        scored = silhouette_scores(assigned, by=("k",)).groupBy("k").agg(
-            F.when(F.countDistinct("cluster") >= 2, F.avg("silhouette")).alias("silhouette"),
-            F.sum("_d").alias("wssse"),
-        )
-        return {r["k"]: (r["silhouette"], r["wssse"]) for r in scored.collect()}
-    finally:
-        assigned.unpersist()
+    centres = {int(k): np.array(m.clusterCenters()).reshape(-1, WIDTH) for k, m in models.items()}
+    centres = {k: c for k, c in centres.items() if len(c)}
+
+    def clusters(k: int, x: np.ndarray) -> np.ndarray:
+        distances = _squared_distances(x, centres[k])
+        return _added_up(distances.argmin(0), len(centres[k]), [None, *x.T, (x**2).sum(1), distances.min(0)])
+
+    stats = _tables_by_k(points, {k: (len(c), WIDTH + 3) for k, c in centres.items()}, clusters)
+
+    def scores(k: int, x: np.ndarray) -> np.ndarray:
+        nearest = _squared_distances(x, centres[k]).argmin(0)
+        n, sums, squares = stats[k][:, :1], stats[k][:, 1:-2], stats[k][:, -2:-1]
+        # Sum over the members y of a cluster of ||x - y||^2 = n ||x||^2 - 2 x . S + Q.
+        spread = n * (x**2).sum(1) - 2 * sums @ x.T + squares
+        each = np.arange(len(x))
+        size = n[nearest, 0]
+        own = spread[nearest, each] / np.maximum(size - 1, 1)
+        others = np.where(n > 0, spread / np.maximum(n, 1), np.inf)
+        others[nearest, each] = np.inf
+        other = others.min(0)
+        larger = np.maximum(own, other)
+        score = np.divide(other - own, larger, out=np.zeros(len(x)), where=(size > 1) & (larger > 0))
+        return score.sum(keepdims=True)
+
+    scored = [k for k, table in stats.items() if (table[:, 0] > 0).sum() >= 2]
+    totals = _tables_by_k(points, {k: (1,) for k in scored}, scores) if scored else {}
+    return {
+        k: (float(totals[k][0] / table[:, 0].sum()) if k in totals else None, float(table[:, -1].sum()))
+        for k, table in stats.items()
+    }
 
 
 @dataclass(frozen=True)
@@ -241,31 +304,17 @@ class FittedCentres:
         return list(self.centres)
 
 
-def _sums_by_centre(prepared: DataFrame, centres: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each set of centres, the number of points nearest to each centre and the sum of their features.
+def _sums_by_centre(
+    points: DataFrame, centres: dict[int, np.ndarray]
+) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each set of centres, the number of points nearest to each centre and the sum of their features."""
 
-    One pass over the points for all sets, without a shuffle: each task adds up its
-    points and returns a row per centre, which the driver adds up in order.
-    """
+    def sums(k: int, x: np.ndarray) -> np.ndarray:
+        c = centres[k]
+        nearest = ((c**2).sum(1)[:, None] - 2 * c @ x.T).argmin(0)  # a point's own length doesn't matter
+        return _added_up(nearest, len(c), [None, *x.T])
 
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {k: np.zeros((len(c), WIDTH + 1)) for k, c in centres.items()}
-        for batch in batches:
-            points = batch.column(0).flatten().to_numpy().reshape(-1, WIDTH)
-            for k, c in centres.items():
-                nearest = ((c**2).sum(1) - 2 * points @ c.T).argmin(1)  # a point's own length doesn't matter
-                for j, weights in enumerate([None, *points.T]):
-                    sums[k][:, j] += np.bincount(nearest, weights, minlength=len(c))
-        rows = [(k, i, row.tolist()) for k, table in sums.items() for i, row in enumerate(table) if row[0]]
-        columns = [list(column) for column in zip(*rows)] or [[], [], []]
-        types = (pa.int32(), pa.int32(), pa.list_(pa.float64()))
-        arrays = [pa.array(column, kind) for column, kind in zip(columns, types)]
-        yield pa.RecordBatch.from_arrays(arrays, ["k", "cluster", "sums"])
-
-    rows = prepared.select("features").mapInArrow(partial, "k int, cluster int, sums array<double>")
-    found = {k: np.zeros((len(c), WIDTH + 1)) for k, c in centres.items()}
-    for k, cluster, sums in rows.collect():  # a few dozen rows from each task
-        found[k][cluster] += sums
+    found = _tables_by_k(points, {k: (len(c), WIDTH + 1) for k, c in centres.items()}, sums)
     return {k: (table[:, 0], table[:, 1:]) for k, table in found.items()}
 
 
@@ -274,15 +323,20 @@ def _candidates(prepared: DataFrame, n: int, seed: int, rounds: int = 3) -> np.n
     drawn = prepared.orderBy(F.xxhash64("product_id", F.lit(seed)), "product_id").select("features").limit(1)
     found = np.array([r["features"] for r in drawn.collect()]).reshape(-1, WIDTH)
     for number in range(rounds if len(found) else 0):
-        centres = centres_frame(prepared.sparkSession, found)
-        distances = F.transform("_centres", lambda c: _sq_dist(F.col("features"), c["centre"]))
-        far = prepared.select("product_id", "features").crossJoin(F.broadcast(_centre_array(centres)))
-        far = far.select("product_id", "features", F.array_min(distances).alias("_d"))
+
+        def measured(batches: Iterator[pa.RecordBatch], centres: np.ndarray = found) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.append_column("_d", pa.array(_squared_distances(_features(batch), centres).min(0)))
+
+        chance = F.pmod(F.xxhash64("product_id", F.lit(seed + number + 1)), F.lit(1 << 30)) / float(1 << 30)
+        far = prepared.select("product_id", "features", chance.alias("_chance")).mapInArrow(
+            measured, "product_id string, features array<double>, _chance double, _d double"
+        )
         total = far.agg(F.sum("_d")).first()[0]
         if not total:
             break
-        chance = F.pmod(F.xxhash64("product_id", F.lit(seed + number + 1)), F.lit(1 << 30)) / float(1 << 30)
-        more = far.where(chance < F.col("_d") * (n / total)).orderBy("product_id").select("features").collect()
+        likely = F.col("_chance") < F.col("_d") * (n / total)
+        more = far.where(likely).orderBy("product_id").select("features").collect()
         found = np.concatenate([found, np.array([r["features"] for r in more]).reshape(-1, WIDTH)])
     return np.unique(found, axis=0)
 
@@ -300,11 +354,12 @@ def _first_centres(candidates: np.ndarray, weights: np.ndarray, k: int, seed: in
 
 
 def fit_together(
-    prepared: DataFrame, k_values: Iterable[int], seed: int = 42, max_iter: int = 100, tolerance: float = 1e-3
+    prepared: DataFrame, points: DataFrame, k_values: Iterable[int], seed: int = 42, max_iter: int = 100,
+    tolerance: float = 1e-3,
 ) -> dict[int, FittedCentres]:
     """K-Means for several k at once: every iteration is one pass over the points for all of them.
 
-    So the number of passes is that of the slowest fit, however many k there
+    ``points`` are the persisted :func:`blocks` of ``prepared``. So the number of passes is that of the slowest fit, however many k there
     are. A fit is done when no centre moves by more than ``tolerance``, for standardized
     features a thousandth of their deviation. First
     centres are drawn from candidates that all k share. With fewer distinct points
@@ -312,13 +367,13 @@ def fit_together(
     """
     ks = list(k_values)
     candidates = _candidates(prepared, 2 * max(ks), seed)
-    weights = _sums_by_centre(prepared, {0: candidates})[0][0] if len(candidates) else np.zeros(0)
+    weights = _sums_by_centre(points, {0: candidates})[0][0] if len(candidates) else np.zeros(0)
     fits = {k: _first_centres(candidates, weights, k, seed) for k in ks}
     moving = {k: centres for k, centres in fits.items() if len(centres)}
     for _ in range(max_iter):
         if not moving:
             break
-        for k, (n, sums) in _sums_by_centre(prepared, moving).items():
+        for k, (n, sums) in _sums_by_centre(points, moving).items():
             moved = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], fits[k])
             step = np.sqrt(((moved - fits[k]) ** 2).sum(1).max())
             fits[k] = moved
@@ -339,10 +394,14 @@ def select_k(points: DataFrame, k_values=range(2, 9), seed: int = 42, max_iter:
     unpersists ``prepared``.
     """
     spark = points.sparkSession
-    prepared = arranged(points).persist()
+    prepared = arranged(points).drop("_vec").persist()
+    packed = blocks(prepared).persist()
     ks = list(k_values)
-    models = fit_together(prepared, ks, seed, max_iter)
-    scores = evaluate_models(prepared, models)
+    try:
+        models = fit_together(prepared, packed, ks, seed, max_iter)
+        scores = evaluate_models(packed, models)
+    finally:
+        packed.unpersist()
     results = [(k, *scores.get(k, (None, None)), models[k]) for k in ks]
     scored = [r for r in results if r[1] is not None]
     best = max(scored, key=lambda r: (r[1], -r[0])) if scored else None

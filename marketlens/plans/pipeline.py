@@ -261,6 +261,16 @@ def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def write_cleaned(raw: dict[str, DataFrame], out_dir: str, parallelism: int = 4) -> dict[str, int]:
+    """Write the cleaned tables to a folder each, several at a time; the rows written by table.
+
+    While the last tasks of one table run, those of the next keep the cluster busy.
+    """
+    tables = clean_tables(raw)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return dict(zip(tables, pool.map(lambda name: write_parquet(tables[name], f"{out_dir}/{name}"), tables)))
+
+
 def clean_dataset(spark: SparkSession, root: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Read and check the nine raw tables, profile them, and write the eight cleaned tables.
 
@@ -268,8 +278,8 @@ def clean_dataset(spark: SparkSession, root: str, out_dir: str, fmt: str = "parq
     """
     raw = load_tables(spark, root, fmt)
     write_parquet(P.missing_values(raw), f"{out_dir}/profile/missing_values")
-    rows = [(name, write_parquet(df, f"{out_dir}/cleaned/{name}")) for name, df in clean_tables(raw).items()]
-    return _summary(spark, rows, "table_name string, row_count bigint")
+    rows = write_cleaned(raw, f"{out_dir}/cleaned")
+    return _summary(spark, list(rows.items()), "table_name string, row_count bigint")
 
 
 def check_raw_data(spark: SparkSession, raw: dict[str, DataFrame], unknown: DataFrame, out_dir: str) -> DataFrame:
@@ -301,8 +311,7 @@ def full_report_run(
     raw = load_tables(spark, root, fmt)
     write_parquet(P.missing_values(raw), f"{out_dir}/profile/missing_values")
     cleaned_dir = f"{out_dir}/cleaned"
-    for name, df in clean_tables(raw).items():
-        write_parquet(df, f"{cleaned_dir}/{name}")
+    write_cleaned(raw, cleaned_dir, parallelism)
     cleaned = {name: spark.read.parquet(f"{cleaned_dir}/{name}") for name in ("orders", "order_items", "products",
                                                                                   "sellers", "customers", "payments")}
     fact_raw = Fa.build_fact(
@@ -328,15 +337,19 @@ def full_report_run(
         K.abc_classification(R.product_revenue(per_product)), f"{bi_dir}/abc_classification"
     )
     writes["fact_orders"] = lambda: write_csv(fact.select(*present), f"{bi_dir}/fact_orders")
+
+    def write_segments() -> int:
+        segments, _ = segment_products(spark, per_product, bi_dir)
+        # With too few products for segments, replace those of an earlier run.
+        return segments.count() or write_csv(unsegmented(FE.product_features(per_product)), f"{bi_dir}/product_clusters")
+
     # The extracts are independent Spark jobs over the written fact; running
-    # them side by side keeps the cluster busy while small reports finish.
+    # them side by side keeps the cluster busy while small reports finish. The
+    # segments take many short jobs, so they start first.
+    writes = {"product_clusters": write_segments, **writes}
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         futures = {name: pool.submit(fn) for name, fn in writes.items()}
         counts = {name: f.result() for name, f in futures.items()}
-    segments, _ = segment_products(spark, per_product, bi_dir)
-    counts["product_clusters"] = segments.count()
-    if not counts["product_clusters"]:  # too few products for segments; replace those of an earlier run
-        counts["product_clusters"] = write_csv(unsegmented(FE.product_features(per_product)), f"{bi_dir}/product_clusters")
     if counts["fact_orders"] != fact_rows:
         raise RuntimeError(f"fact export wrote {counts['fact_orders']} rows, the fact has {fact_rows}")
     order = [*REPORTS, "abc_classification", "product_clusters", "fact_orders"]

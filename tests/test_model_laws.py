@@ -123,3 +123,27 @@ def test_batched_scores_equal_single_fit_scores(spark, odd):
         assert abs(best.wssse - err) <= 1e-9 * max(1.0, err)
     finally:
         prepared.unpersist()
+
+
+def test_fits_are_scored_on_blocks_of_points_like_one_by_one(spark):
+    from marketlens.operators import clustering as KM
+
+    source = np.random.default_rng(5)
+    vectors = np.vstack([source.normal(size=(700, KM.WIDTH)), np.full((1, KM.WIDTH), 50.0)])
+    rows = [(f"p{i:04}", [float(v) for v in x]) for i, x in enumerate(vectors)]
+    points = spark.createDataFrame(rows, "product_id string, features array<double>")
+    prepared = KM.arranged(points, partitions=3)
+    packed = KM.blocks(prepared)
+    assert packed.count() == 3, "a pass reads a row per block, not one per point"
+
+    far = vectors[-1]  # alone in its cluster
+    nowhere = np.full(KM.WIDTH, -900.0)  # nearest to no point
+    fits = {2: [vectors[0], far], 4: [vectors[0], far, nowhere, vectors[1]], 3: [vectors[0], nowhere, nowhere]}
+    scores = KM.evaluate_models(packed, {k: KM.FittedCentres(np.array(c)) for k, c in fits.items()})
+    for k, centres in fits.items():
+        frame = KM.centres_frame(spark, centres)
+        assigned = KM.assign_nearest(points, frame)
+        single = KM.silhouette(assigned).first()[0]
+        assert scores[k][0] == (None if single is None else pytest.approx(single, abs=1e-12))
+        assert scores[k][1] == pytest.approx(KM.wssse(assigned, frame).first()[0], rel=1e-12)
+    assert scores[3][0] is None
